@@ -5,6 +5,9 @@ import os
 
 import pytest
 
+from datataller.plans import churn as C
+from datataller.plans import customers as P
+from datataller.plans import messages as M
 from datataller.plans import readings as R
 from datataller.plans import sales as S
 from tests.oracle import assert_same, duck, rows_of_duck, rows_of_spark
@@ -34,6 +37,26 @@ CASES = {
                             "FROM (SELECT DISTINCT * FROM meter_readings)"),
 }
 
+CASES.update({
+    "customer_kpi_table": (P.customer_kpi_table_job, P.CUSTOMER_KPI_TABLE_SQL),
+    "customers_without_churn_record": (P.customers_without_churn_record_job, P.CUSTOMERS_WITHOUT_CHURN_RECORD_SQL),
+    "city_value_quartiles": (P.city_value_quartiles_job, P.CITY_VALUE_QUARTILES_SQL),
+    "customer_profile_report": (P.customer_profile_report_job, P.CUSTOMER_PROFILE_REPORT_SQL),
+    "churn_rate_by_tenure": (C.churn_rate_by_tenure_job, C.CHURN_RATE_BY_TENURE_SQL),
+    "holdout_split": (C.holdout_split_job, C.HOLDOUT_SPLIT_SQL),
+    "message_tokens": (M.message_tokens_job, M.MESSAGE_TOKENS_SQL),
+    "message_term_counts": (M.message_term_counts_job, M.MESSAGE_TERM_COUNTS_SQL),
+    "message_vocabulary": (M.message_vocabulary_job, M.MESSAGE_VOCABULARY_SQL),
+    "unlabelled_term_counts": (M.unlabelled_term_counts_job, M.UNLABELLED_TERM_COUNTS_SQL),
+    "message_class_model": (M.message_class_model_job, M.MESSAGE_CLASS_MODEL_SQL),
+    "message_holdout_predictions": (M.message_holdout_predictions_job, M.MESSAGE_HOLDOUT_PREDICTIONS_SQL),
+    "message_classifier_accuracy": (M.message_classifier_accuracy_job, M.MESSAGE_CLASSIFIER_ACCURACY_SQL),
+    "message_routing": (M.message_routing_job, M.MESSAGE_ROUTING_SQL),
+    "top_terms_by_category": (M.top_terms_by_category_job, M.TOP_TERMS_BY_CATEGORY_SQL),
+    "message_volume_by_channel": (M.message_volume_by_channel_job, M.MESSAGE_VOLUME_BY_CHANNEL_SQL),
+    "csv_round_trip": (M.csv_round_trip_job, M.CSV_ROUND_TRIP_SQL),
+})
+
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder(request, data_root):
