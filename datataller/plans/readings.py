@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from datataller.functions.text import MONTH_NAMES, is_exact_month_label, month_ordinal
 from datataller.operators.aggregates import approx_describe_numeric, describe_numeric
@@ -274,7 +275,7 @@ def customer_consumption_check_job(spark: SparkSession, base_dir: str) -> DataFr
 
 # ---------------------------------------------------------------- incremental load
 
-LOADED_SCHEMA = SCHEMAS["meter_readings"].add("read_month", "date")
+LOADED_SCHEMA = T.StructType(SCHEMAS["meter_readings"].fields + [T.StructField("read_month", T.DateType())])
 _PROGRESS_SCHEMA = "batch string"
 
 

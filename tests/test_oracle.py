@@ -7,9 +7,11 @@ import pytest
 
 from datataller.plans import churn as C
 from datataller.plans import customers as P
+from datataller.plans import etl as E
 from datataller.plans import messages as M
 from datataller.plans import readings as R
 from datataller.plans import sales as S
+from datataller.plans import weather as W
 from tests.oracle import assert_same, duck, rows_of_duck, rows_of_spark
 
 CASES = {
@@ -56,6 +58,14 @@ CASES.update({
     "message_volume_by_channel": (M.message_volume_by_channel_job, M.MESSAGE_VOLUME_BY_CHANNEL_SQL),
     "csv_round_trip": (M.csv_round_trip_job, M.CSV_ROUND_TRIP_SQL),
 })
+CASES.update({
+    "weather_ingest": (W.weather_ingest_job, W.WEATHER_INGEST_SQL),
+    "weather_daily_summary": (W.weather_daily_summary_job, W.WEATHER_DAILY_SUMMARY_SQL),
+    "weather_hourly_series": (W.weather_hourly_series_job, W.WEATHER_HOURLY_SERIES_SQL),
+    "weather_fetch_health": (W.weather_fetch_health_job, W.WEATHER_FETCH_HEALTH_SQL),
+    "current_weather_table": (W.current_weather_table_job, W.CURRENT_WEATHER_TABLE_SQL),
+    "consumption_etl": (E.consumption_etl_job, E.CONSUMPTION_ETL_SQL),
+})
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
