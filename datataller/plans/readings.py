@@ -323,6 +323,16 @@ def incremental_readings_load(spark: SparkSession, source: DataFrame, batch_key,
     return spark.read.schema(LOADED_SCHEMA).parquet(target)
 
 
+METER_READINGS_LOAD_SQL = """
+SELECT *, CAST(date_trunc('month', read_at) AS DATE) AS read_month FROM (SELECT DISTINCT * FROM meter_readings)
+"""
+
+DAILY_CONSUMPTION_SQL = """
+SELECT town, CAST(read_at AS DATE) AS day, count(*) AS readings, CAST(coalesce(sum(kwh), 0) AS BIGINT) AS kwh
+FROM (SELECT DISTINCT * FROM meter_readings) WHERE town IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def meter_readings_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the readings table in arrival-quarter batches into a fresh
     target partitioned by reading month."""

@@ -263,6 +263,13 @@ def sales_kpi_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return sales_kpi_report(sales(spark, base_dir))
 
 
+SALES_STREAM_KPIS_SQL = f"""
+WITH cur AS ({SALES_LATEST_VERSIONS_SQL})
+SELECT city, count(*) AS sales, CAST(coalesce(sum(amount), 0) AS BIGINT) AS total_amount
+FROM cur WHERE city IS NOT NULL GROUP BY city
+"""
+
+
 def warehouse_load(df: DataFrame, fact_table: str, summary_table: str,
                    location: str | None = None) -> DataFrame:
     """Replace ``fact_table`` (rows and schema) with every raw row, then
