@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from datataller.plans import charts as G
 from datataller.plans import churn as C
 from datataller.plans import customers as P
 from datataller.plans import etl as E
@@ -40,6 +41,11 @@ CASES = {
 }
 
 CASES.update({
+    "sales_by_city_series": (G.sales_by_city_series_job, G.SALES_BY_CITY_SERIES_SQL),
+    "daily_sales_series": (G.daily_sales_series_job, G.DAILY_SALES_SERIES_SQL),
+    "purchases_by_customer_series": (G.purchases_by_customer_series_job, G.PURCHASES_BY_CUSTOMER_SERIES_SQL),
+    "consumption_by_month_series": (G.consumption_by_month_series_job, G.CONSUMPTION_BY_MONTH_SERIES_SQL),
+    "sales_head_rows": (G.sales_head_rows_job, G.SALES_HEAD_ROWS_SQL),
     "customer_kpi_table": (P.customer_kpi_table_job, P.CUSTOMER_KPI_TABLE_SQL),
     "customers_without_churn_record": (P.customers_without_churn_record_job, P.CUSTOMERS_WITHOUT_CHURN_RECORD_SQL),
     "city_value_quartiles": (P.city_value_quartiles_job, P.CITY_VALUE_QUARTILES_SQL),
