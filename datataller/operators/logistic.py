@@ -45,7 +45,7 @@ def _sums(data: DataFrame, theta: np.ndarray, d: int) -> tuple[float, np.ndarray
 
 
 def logistic_fit(df: DataFrame, features: Sequence[str], label: str, c: float = 1.0,
-                 max_iter: int = 100, tol: float = 1e-12) -> DataFrame:
+                 max_iter: int = 100, tol: float = 1e-10) -> DataFrame:
     """Fit and return ``(feature, weight)`` rows, the last named
     ``intercept``.  ``label`` holds 0/1.  Raises ``ValueError`` when the
     training rows hold a single class."""
@@ -71,7 +71,8 @@ def logistic_fit(df: DataFrame, features: Sequence[str], label: str, c: float =
             hess = penalty + c * h
             step = np.linalg.solve(hess, -grad)
             decrement = float(-grad @ step)
-            if decrement / 2.0 <= tol * max(1.0, abs(f_cur)):
+            if np.abs(step).max() <= tol * (1.0 + np.abs(theta).max()):
+                theta = theta + step     # within rounding of the optimum
                 break
             s = 1.0
             while True:
