@@ -71,17 +71,25 @@ def logistic_fit(df: DataFrame, features: Sequence[str], label: str, c: float =
             hess = penalty + c * h
             step = np.linalg.solve(hess, -grad)
             decrement = float(-grad @ step)
-            if np.abs(step).max() <= tol * (1.0 + np.abs(theta).max()):
-                theta = theta + step     # within rounding of the optimum
+            if (decrement / 2.0 <= 1e-13 * max(1.0, abs(f_cur))
+                    or np.abs(step).max() <= tol * (1.0 + np.abs(theta).max())):
+                # The decrease left is below the rounding of the sums, so
+                # the quadratic model is exact here: take its last step.
+                theta = theta + step
                 break
-            s = 1.0
-            while True:
+            s, accepted = 1.0, False
+            while s >= 1e-10:
                 cand = theta + s * step
                 loss_c, g_c, h_c, _, _ = _sums(data, cand, d)
                 f_c = objective(loss_c, cand)
-                if f_c <= f_cur - 1e-4 * s * decrement or s < 1e-10:
+                if f_c <= f_cur - 1e-4 * s * decrement:
+                    accepted = True
                     break
                 s *= 0.5
+            if not accepted:
+                # No step lowers the objective beyond rounding noise (sums
+                # are added in partition order): theta is the optimum.
+                break
             theta, f_cur, g, h = cand, f_c, g_c, h_c
     finally:
         data.unpersist()
