@@ -7,9 +7,14 @@ Here the work is split:
 1. count rows per distinct value (partial aggregation before the shuffle);
 2. cut each group's value range into equal-width buckets and total the
    counts per bucket -- a table of at most ``groups x buckets`` rows;
-3. running totals over that small table give every bucket's first rank;
-4. only buckets that contain a wanted rank are ordered, one task per bucket;
-5. quantiles interpolate linearly at position ``(n - 1) p`` (0-based), so
+3. running totals over that small table give every bucket's first rank,
+   and only buckets holding a wanted rank are kept;
+4. each kept bucket is cut again into equal-width sub-buckets over its own
+   value range, so one outlier that squeezes nearly all values into one
+   first-level bucket still leaves them spread over many sub-buckets;
+5. only sub-buckets that contain a wanted rank are ordered, one window
+   partition per sub-bucket;
+6. quantiles interpolate linearly at position ``(n - 1) p`` (0-based), so
    1, 2, 4, 10 give 1.75, 3 and 5.5 for p = 0.25, 0.5, 0.75.
 """
 
@@ -21,6 +26,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _bucket_of(lo: str, hi: str, buckets: int) -> Column:
+    width = F.col(hi) - F.col(lo)
+    return F.when(width <= 0, F.lit(0)).otherwise(
+        F.least(F.floor((F.col("_v") - F.col(lo)) / width * buckets),
+                F.lit(buckets - 1))).cast("int")
+
+
+def _holds_a_rank(first: str, size: str) -> Column:
+    """True when a bucket covering ranks ``first .. first + size - 1`` holds
+    the lower or upper neighbour rank of any wanted position."""
+    def inside(rank: Column) -> Column:
+        return (rank >= F.col(first)) & (rank < F.col(first) + F.col(size))
+    return F.exists("_ranks", lambda r: inside(r["lo_rank"]) | inside(r["hi_rank"]))
+
+
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value: str | Column,
                     probs: Sequence[float], buckets: int = 4096,
                     prefix: str = "q") -> DataFrame:
@@ -37,12 +57,6 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value: str | Colum
     counts = vals.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
     ranges = counts.groupBy(*groups).agg(
         F.sum("_c").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-    width = F.col("_hi") - F.col("_lo")
-    bucketed = counts.join(ranges, groups, "inner")
-    bucketed = bucketed.withColumn(
-        "_b", F.when(width <= 0, F.lit(0)).otherwise(
-            F.least(F.floor((F.col("_v") - F.col("_lo")) / width * buckets),
-                    F.lit(buckets - 1))).cast("int"))
     targets = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(p)).alias("p"))
                         for i, p in enumerate(probs)])
     wanted_ranks = F.transform(targets, lambda t: F.struct(
@@ -50,22 +64,42 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value: str | Colum
         ((F.col("_n") - 1) * t["p"]).alias("pos"),
         F.floor((F.col("_n") - 1) * t["p"]).alias("lo_rank"),
         F.ceil((F.col("_n") - 1) * t["p"]).alias("hi_rank")))
+    before = Window.unboundedPreceding
+
+    # First level: equal-width buckets over each group's range.
+    bucketed = (counts.join(ranges, groups, "inner")
+                .withColumn("_b", _bucket_of("_lo", "_hi", buckets)))
     by_group = Window.partitionBy(*groups).orderBy("_b")
-    bucket_totals = (bucketed.groupBy(*groups, "_b", "_n").agg(F.sum("_c").alias("_bc"))
-                     .withColumn("_first", F.coalesce(F.sum("_bc").over(
-                         by_group.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-                     .withColumn("_ranks", wanted_ranks)
-                     .where(F.exists("_ranks", lambda r: (
-                         (r["lo_rank"] >= F.col("_first")) & (r["lo_rank"] < F.col("_first") + F.col("_bc")))
-                         | ((r["hi_rank"] >= F.col("_first")) & (r["hi_rank"] < F.col("_first") + F.col("_bc")))))
-                     .select(*groups, "_b", "_first", "_ranks"))
-    in_bucket = Window.partitionBy(*groups, "_b").orderBy("_v")
-    ranked = (bucketed.select(*groups, "_b", "_v", "_c")
-              .join(bucket_totals, groups + ["_b"], "inner")
-              .withColumn("_end", F.col("_first") + F.sum("_c").over(
-                  in_bucket.rowsBetween(Window.unboundedPreceding, 0)) - 1)
+    kept = (bucketed.groupBy(*groups, "_b", "_n").agg(F.sum("_c").alias("_bc"))
+            .withColumn("_first", F.coalesce(F.sum("_bc").over(by_group.rowsBetween(before, -1)),
+                                             F.lit(0)))
+            .withColumn("_ranks", wanted_ranks)
+            .where(_holds_a_rank("_first", "_bc"))
+            .select(*groups, "_b", "_first", "_ranks"))
+
+    # Second level: equal-width sub-buckets over each kept bucket's own range.
+    level1 = groups + ["_b"]
+    inside = (bucketed.select(*level1, "_v", "_c").join(kept, level1, "inner"))
+    sub_ranges = inside.groupBy(*level1).agg(F.min("_v").alias("_lo2"), F.max("_v").alias("_hi2"))
+    sub = (inside.join(sub_ranges, level1, "inner")
+           .withColumn("_b2", _bucket_of("_lo2", "_hi2", buckets))
+           .select(*level1, "_b2", "_v", "_c"))
+    by_bucket = Window.partitionBy(*level1).orderBy("_b2")
+    sub_kept = (sub.groupBy(*level1, "_b2").agg(F.sum("_c").alias("_bc2"))
+                .join(kept, level1, "inner")
+                .withColumn("_first2", F.col("_first") + F.coalesce(
+                    F.sum("_bc2").over(by_bucket.rowsBetween(before, -1)), F.lit(0)))
+                .where(_holds_a_rank("_first2", "_bc2"))
+                .select(*level1, "_b2", "_first2", "_ranks"))
+
+    level2 = level1 + ["_b2"]
+    in_sub = Window.partitionBy(*level2).orderBy("_v")
+    ranked = (sub.join(sub_kept, level2, "inner")
+              .withColumn("_end", F.col("_first2") + F.sum("_c").over(
+                  in_sub.rowsBetween(before, 0)) - 1)
               .withColumn("_start", F.col("_end") - F.col("_c") + 1)
               .select(*groups, "_v", "_start", "_end", F.explode("_ranks").alias("_r")))
+
     hits = ranked.select(
         *groups, F.col("_r.i").alias("_i"), F.col("_r.pos").alias("_pos"),
         F.when((F.col("_r.lo_rank") >= F.col("_start")) & (F.col("_r.lo_rank") <= F.col("_end")),

@@ -35,3 +35,17 @@ def test_describe_single_value_has_null_std(spark):
     rows = {r.field: r for r in describe_numeric(df).collect()}
     assert rows["a"]["count"] == 1 and rows["a"]["std"] is None and rows["a"]["q50"] == 5.0
     assert rows["b"]["count"] == 2 and rows["b"]["q25"] == 1.25
+
+
+@pytest.mark.parametrize("buckets", [2, 16])
+def test_outlier_squeezed_values_are_refined(spark, buckets):
+    # One huge value puts every other value into the first top-level bucket;
+    # the second level still has to order them correctly.
+    rng = np.random.default_rng(11)
+    vals = rng.normal(0.0, 1.0, size=500).round(3).tolist() + [1e12, -0.5, -0.5, 2.25]
+    df = spark.createDataFrame([(float(v),) for v in vals], "x double")
+    probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
+    row = exact_quantiles(df, [], "x", probs, buckets=buckets).collect()[0]
+    want = np.quantile(np.array(vals), probs)
+    assert row.n == len(vals)
+    assert [row[f"q{i}"] for i in range(len(probs))] == pytest.approx(want.tolist())
