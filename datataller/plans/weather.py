@@ -3,8 +3,8 @@ daily and hourly series, fetch health and a merged current-weather table.
 
 Replies are parsed with column expressions only (see
 ``functions.weather``), so bad replies become rows with an ``error`` and
-never stop a job.  The locations table is small and does not grow with the
-replies, so it is broadcast.
+never stop a job.  The locations table does not grow with the replies; it
+is broadcast once its row count is checked (``operators.joins``).
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from datataller.functions.weather import weather_fields
+from datataller.operators.joins import join_dimension
 from datataller.operators.ranking import latest_by_key
 from datataller.session import fresh_path
 from datataller.sources import versions
@@ -97,7 +98,7 @@ def weather_daily_summary(df: DataFrame, locs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("observations"), F.min("temperature").alias("min_temp"),
         F.max("temperature").alias("max_temp"), F.avg("temperature").alias("mean_temp"),
         F.max("windspeed").alias("max_wind"))
-    return (daily.join(F.broadcast(locs.select("location_id", "location_name")), "location_id", "left")
+    return (join_dimension(daily, locs.select("location_id", "location_name"), "location_id")
             .select("location_id", "location_name", "day", "observations", "min_temp",
                     "max_temp", "mean_temp", "max_wind"))
 
@@ -148,7 +149,7 @@ def weather_fetch_health(df: DataFrame, locs: DataFrame) -> DataFrame:
         F.count_if(F.col("status").isNull()).alias("no_reply"),
         F.count_if(F.col("status").isNotNull() & (F.col("status") != 200)).alias("http_error"),
         F.count_if((F.col("status") == 200) & ~good).alias("unreadable"))
-    return (daily.join(F.broadcast(locs.select("location_id", "location_name")), "location_id", "left")
+    return (join_dimension(daily, locs.select("location_id", "location_name"), "location_id")
             .select("location_id", "location_name", "day", "replies", "good", "no_reply",
                     "http_error", "unreadable"))
 
@@ -195,7 +196,7 @@ def current_weather(spark: SparkSession, table_log: str, locs: DataFrame) -> Dat
         T.StructField("fetched_at", T.TimestampNTZType())])
     log = versions.read_log(spark, table_log, schema).drop(versions.BATCH_COLUMN)
     best = latest_by_key(log, ["location_id"], OBSERVATION_ORDER)
-    return (best.join(F.broadcast(locs.select("location_id", "location_name")), "location_id", "left")
+    return (join_dimension(best, locs.select("location_id", "location_name"), "location_id")
             .select("location_id", "location_name", "observed_at", "temperature", "windspeed",
                     "winddirection", "response_id"))
 
