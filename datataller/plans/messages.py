@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,6 +121,13 @@ class MessageModel:
     vocab: DataFrame          # term, term_index, documents, occurrences
     counts: DataFrame         # message_id, term, n for all messages, vocabulary terms only
     model: NaiveBayesModel
+    cached: tuple = ()        # persisted tables behind the fields above
+
+    def release(self) -> None:
+        """Drop the cached token counts and vocabulary once the results
+        that use them have been written."""
+        for table in self.cached:
+            table.unpersist()
 
 
 def fit_message_model(df: DataFrame, alpha: float = 1.0) -> MessageModel:
@@ -127,14 +135,16 @@ def fit_message_model(df: DataFrame, alpha: float = 1.0) -> MessageModel:
     all labelled messages and fit naive Bayes on the training rows."""
     lab = labelled(df).select(ID, TEXT, LABEL)
     split = train_test_split(lab, ID, TEST_SIZE, SEED)
-    all_counts = term_counts(df, ID, TEXT)
+    # Token counts feed the vocabulary, the fit and every prediction, so they
+    # are kept (memory, then disk) instead of re-tokenising each time.
+    all_counts = term_counts(df, ID, TEXT).persist(StorageLevel.MEMORY_AND_DISK)
     lab_counts = all_counts.join(lab.select(ID), ID, "left_semi")
-    vocab = vocabulary_from_counts(lab_counts)
+    vocab = vocabulary_from_counts(lab_counts).persist(StorageLevel.MEMORY_AND_DISK)
     counts = all_counts.join(vocab.select("term"), "term", "left_semi")
     train = split.where(~F.col("is_test")).select(ID, LABEL)
     train_counts = counts.join(train.select(ID), ID, "left_semi")
     model = naive_bayes_fit(train, train_counts, vocab, ID, LABEL, alpha)
-    return MessageModel(split, vocab, counts, model)
+    return MessageModel(split, vocab, counts, model, (all_counts, vocab))
 
 
 def route_messages(fitted: MessageModel, docs: DataFrame) -> DataFrame:
