@@ -203,6 +203,11 @@ MESSAGE_HOLDOUT_PREDICTIONS_SQL = _scores_sql(
 SELECT b.message_id, s.category, b.predicted, b.score, b.predicted = s.category AS correct
 FROM best b JOIN split s USING (message_id)"""
 
+MESSAGE_CONFUSION_MATRIX_SQL = _scores_sql(
+    "SELECT message_id FROM split WHERE is_test") + """
+SELECT s.category, b.predicted, count(*) AS messages
+FROM best b JOIN split s USING (message_id) GROUP BY 1, 2"""
+
 MESSAGE_CLASSIFIER_ACCURACY_SQL = _scores_sql(
     "SELECT message_id FROM split WHERE is_test") + """
 SELECT (SELECT count(*) FROM split WHERE NOT is_test) AS train_rows,
@@ -233,6 +238,18 @@ def message_holdout_predictions_job(spark: SparkSession, base_dir: str) -> DataF
     return message_holdout_predictions(messages(spark, base_dir))
 
 
+def message_confusion_matrix(df: DataFrame, fitted: MessageModel | None = None) -> DataFrame:
+    """Hold-out messages per (true category, predicted category); pairs
+    that never occur are absent."""
+    preds = message_holdout_predictions(df, fitted)
+    return (preds.groupBy(LABEL, "predicted").agg(F.count(F.lit(1)).alias("messages"))
+            .select(LABEL, "predicted", F.col("messages").cast("bigint").alias("messages")))
+
+
+def message_confusion_matrix_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return message_confusion_matrix(messages(spark, base_dir))
+
+
 def message_classifier_accuracy(df: DataFrame, fitted: MessageModel | None = None) -> DataFrame:
     """One row: training rows, test rows, correct predictions, accuracy."""
     fitted = fitted or fit_message_model(df)

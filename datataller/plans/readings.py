@@ -9,11 +9,11 @@ and deduplication shuffles on ``reading_id``, which is not skewed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from datataller.functions.text import MONTH_NAMES, is_exact_month_label, month_ordinal
+from datataller.functions.text import MONTH_NAMES, is_exact_month_label, month_ordinal, strip_outer_space
 from datataller.operators.aggregates import approx_describe_numeric, describe_numeric
 from datataller.session import fresh_path
 from datataller.sources.tables import SCHEMAS, read_table
@@ -340,3 +340,86 @@ def meter_readings_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
     batch_key = F.date_trunc("quarter", F.col("received_at"))
     return incremental_readings_load(spark, readings(spark, base_dir), batch_key,
                                      f"{root}/readings", f"{root}/progress")
+
+
+# ------------------------------------------------------------ lateness and names
+
+# Lower edges, in hours after ``read_at``, of the arrival-lag buckets used to
+# size lateness allowances of the streaming jobs; arrivals before the reading
+# time form their own bucket.
+LAG_EDGES_HOURS = [0, 1, 6, 24, 72]
+
+
+def _lag_label(i: int) -> str:
+    lo = LAG_EDGES_HOURS[i]
+    return f"{lo}h+" if i + 1 == len(LAG_EDGES_HOURS) else f"{lo}-{LAG_EDGES_HOURS[i + 1]}h"
+
+
+def late_reading_lag_histogram(df: DataFrame) -> DataFrame:
+    """Per stored town value (NULL is its own group) and arrival-lag bucket:
+    distinct readings whose ``received_at`` falls in the bucket, with the
+    bucket's lower edge in hours (NULL for arrivals before the reading).
+    Arrivals are compared with ``read_at`` plus each edge as an interval, so
+    the lag is never rounded."""
+    bucket = F.lit(-1)
+    for i, edge in enumerate(LAG_EDGES_HOURS):
+        reached = F.col("received_at") >= F.col("read_at") + F.expr(f"INTERVAL {edge} HOURS")
+        bucket = F.when(reached, F.lit(i)).otherwise(bucket)
+    labels = F.array(*[F.lit(_lag_label(i)) for i in range(len(LAG_EDGES_HOURS))])
+    edges = F.array(*[F.lit(e) for e in LAG_EDGES_HOURS])
+    counted = (readings_dedup(df).groupBy("town", bucket.alias("_b"))
+               .agg(F.count(F.lit(1)).alias("readings")))
+    first = F.col("_b") >= 0
+    index = F.greatest(F.col("_b"), F.lit(0)) + 1
+    return counted.select(
+        "town",
+        F.when(first, F.element_at(labels, index)).otherwise(F.lit("before reading")).alias("lag_bucket"),
+        F.when(first, F.element_at(edges, index)).alias("from_hours"),
+        F.col("readings").cast("bigint").alias("readings"))
+
+
+LATE_READING_LAG_HISTOGRAM_SQL = "SELECT town, lag_bucket, from_hours, count(*) AS readings FROM (" \
+    "SELECT town, CASE WHEN received_at < read_at THEN 'before reading' " + " ".join(
+        f"WHEN received_at >= read_at + INTERVAL {LAG_EDGES_HOURS[i]} HOUR THEN '{_lag_label(i)}'"
+        for i in reversed(range(len(LAG_EDGES_HOURS)))) + " END AS lag_bucket, " \
+    "CASE WHEN received_at < read_at THEN NULL " + " ".join(
+        f"WHEN received_at >= read_at + INTERVAL {LAG_EDGES_HOURS[i]} HOUR THEN {LAG_EDGES_HOURS[i]}"
+        for i in reversed(range(len(LAG_EDGES_HOURS)))) + " END AS from_hours " \
+    "FROM (SELECT DISTINCT * FROM meter_readings)) GROUP BY 1, 2, 3"
+
+
+def late_reading_lag_histogram_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return late_reading_lag_histogram(readings(spark, base_dir))
+
+
+def name_key(c: str) -> Column:
+    """Grouping key of a free-typed place name: outer white space removed,
+    inner runs of white space made one blank, lower case."""
+    return F.lower(F.regexp_replace(strip_outer_space(c), r"\s+", " "))
+
+
+def town_name_variants(df: DataFrame, col: str = "town") -> DataFrame:
+    """Per normalised name: the distinct raw spellings it absorbs (sorted),
+    how many there are and the rows they cover.  Rows are first counted per
+    raw value, so a town holding many rows sends one partial row per task."""
+    per_raw = df.groupBy(col).agg(F.count(F.lit(1)).alias("_rows"))
+    return (per_raw.groupBy(name_key(col).alias("town_key"))
+            .agg(F.array_sort(F.collect_list(col)).alias("variants"),
+                 F.count(col).alias("variant_count"),
+                 F.sum("_rows").alias("rows"))
+            .select("town_key", "variants", F.col("variant_count").cast("bigint").alias("variant_count"),
+                    F.col("rows").cast("bigint").alias("rows")))
+
+
+TOWN_NAME_VARIANTS_SQL = r"""
+SELECT town_key, coalesce(list_sort(list(town) FILTER (WHERE town IS NOT NULL)), []::VARCHAR[]) AS variants,
+       count(town) AS variant_count, sum(n) AS rows
+FROM (SELECT town, lower(regexp_replace(regexp_replace(town, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g')) AS town_key,
+             count(*) AS n
+      FROM meter_readings GROUP BY 1, 2)
+GROUP BY 1
+"""
+
+
+def town_name_variants_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return town_name_variants(readings(spark, base_dir))

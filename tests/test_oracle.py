@@ -71,6 +71,9 @@ CASES.update({
     "weather_fetch_health": (W.weather_fetch_health_job, W.WEATHER_FETCH_HEALTH_SQL),
     "current_weather_table": (W.current_weather_table_job, W.CURRENT_WEATHER_TABLE_SQL),
     "consumption_etl": (E.consumption_etl_job, E.CONSUMPTION_ETL_SQL),
+    "late_reading_lag_histogram": (R.late_reading_lag_histogram_job, R.LATE_READING_LAG_HISTOGRAM_SQL),
+    "town_name_variants": (R.town_name_variants_job, R.TOWN_NAME_VARIANTS_SQL),
+    "message_confusion_matrix": (M.message_confusion_matrix_job, M.MESSAGE_CONFUSION_MATRIX_SQL),
 })
 
 
