@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from datataller.operators.logistic import logistic_fit, logistic_predict, weights_dict
+from datataller.operators.ranking import global_positions
 from datataller.operators.split import train_test_split
 from datataller.sources.tables import read_table
 
 FEATURES = ["age", "tenure_months", "service_usage", "monthly_payment"]
 LABEL = "churn"
 SEED, TEST_SIZE = 42, 0.3
+# Probability buckets that order the hold-out rows for the decile report.
+PROBABILITY_BUCKETS = 1 << 16
 
 
 def churn_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -77,6 +80,36 @@ def churn_scoring_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return churn_scoring(churn_records(spark, base_dir))
 
 
+def churn_probability_deciles(df: DataFrame, weights: DataFrame | None = None) -> DataFrame:
+    """Calibration of the churn model on the hold-out rows: test customers
+    ordered by predicted probability (ties by ``customer_id``) and cut into
+    ten equal-count deciles (decile ``d`` holds 0-based positions ``i`` with
+    ``floor(10 i / n) = d - 1``), each with its customers, churned customers,
+    observed churn rate and the mean, lowest and highest probability.
+
+    Positions come from probability buckets and their running sizes, so no
+    task orders more than one bucket of rows."""
+    test = churn_scoring(df, weights).where(F.col("is_test"))
+    bucket = F.floor(F.col("probability") * PROBABILITY_BUCKETS).cast("long")
+    ranked = global_positions(test, bucket, [F.col("probability"), F.col("customer_id")],
+                              out="_pos", bucket_bound=PROBABILITY_BUCKETS + 1)
+    decile = (F.floor((F.col("_pos") - 1) * 10 / F.col("_total")) + 1).cast("int")
+    return (ranked.groupBy(decile.alias("decile"))
+            .agg(F.count(F.lit(1)).alias("customers"),
+                 F.count_if(F.col("churn") == 1).alias("churned"),
+                 F.avg("probability").alias("mean_probability"),
+                 F.min("probability").alias("min_probability"),
+                 F.max("probability").alias("max_probability"))
+            .select("decile", F.col("customers").cast("bigint").alias("customers"),
+                    F.col("churned").cast("bigint").alias("churned"),
+                    (F.col("churned") / F.col("customers")).alias("churn_rate"),
+                    "mean_probability", "min_probability", "max_probability"))
+
+
+def churn_probability_deciles_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return churn_probability_deciles(churn_records(spark, base_dir))
+
+
 def churn_model_evaluation(df: DataFrame) -> DataFrame:
     """Train and test row counts and the hold-out accuracy."""
     scored = churn_scoring(df)

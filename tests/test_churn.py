@@ -46,3 +46,24 @@ def test_weights_and_accuracy(spark, data_root, sf):
     ev = churn.churn_model_evaluation(df).collect()[0]
     assert ev.test_rows == len(test) and ev.train_rows == len(train)
     assert ev.accuracy == pytest.approx(acc)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_probability_deciles_match_sorted_scores(spark, data_root, sf):
+    df = churn.churn_records(spark, os.path.join(data_root, sf))
+    weights = churn.churn_model_weights(df)
+    scored = churn.churn_scoring(df, weights).where("is_test").toPandas()
+    scored = scored.sort_values(["probability", "customer_id"]).reset_index(drop=True)
+    n = len(scored)
+    scored["decile"] = (np.arange(n) * 10) // n + 1
+    want = scored.groupby("decile").agg(customers=("churn", "size"), churned=("churn", "sum"),
+                                        mean_probability=("probability", "mean"),
+                                        min_probability=("probability", "min"),
+                                        max_probability=("probability", "max"))
+    got = churn.churn_probability_deciles(df, weights).toPandas().set_index("decile").sort_index()
+    assert list(got.index) == list(want.index)
+    assert got.customers.tolist() == want.customers.tolist()
+    assert got.churned.tolist() == want.churned.tolist()
+    assert got.churn_rate.tolist() == pytest.approx((want.churned / want.customers).tolist())
+    for c in ["mean_probability", "min_probability", "max_probability"]:
+        assert got[c].tolist() == pytest.approx(want[c].tolist())
