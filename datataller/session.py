@@ -9,8 +9,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (coalescing, skew-join
-# splitting, runtime broadcast choice), UTC session time and no web UI.
+# splitting, runtime broadcast choice), UTC session time, no web UI, and
+# streaming state in RocksDB (deduplication state of "count once however
+# late" streams grows with the keys seen and must not live on the JVM heap).
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
