@@ -1,4 +1,5 @@
-"""Exact quantiles without gathering a group into one buffer.
+"""Exact quantiles and order statistics without gathering a group into one
+buffer.
 
 Spark's ``percentile`` keeps every value of a group in one aggregation
 buffer, which does not survive a group holding a third of a large table.
@@ -16,11 +17,14 @@ Here the work is split:
    partition per sub-bucket;
 6. quantiles interpolate linearly at position ``(n - 1) p`` (0-based), so
    1, 2, 4, 10 give 1.75, 3 and 5.5 for p = 0.25, 0.5, 0.75.
+
+Steps 1-5 are :func:`values_at_ranks`, which also serves rank cut points
+such as decile boundaries.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,36 +39,26 @@ def _bucket_of(lo: str, hi: str, buckets: int) -> Column:
 
 def _holds_a_rank(first: str, size: str) -> Column:
     """True when a bucket covering ranks ``first .. first + size - 1`` holds
-    the lower or upper neighbour rank of any wanted position."""
-    def inside(rank: Column) -> Column:
-        return (rank >= F.col(first)) & (rank < F.col(first) + F.col(size))
-    return F.exists("_ranks", lambda r: inside(r["lo_rank"]) | inside(r["hi_rank"]))
+    any of the wanted ranks in ``_ranks``."""
+    return F.exists("_ranks", lambda r: (r >= F.col(first)) & (r < F.col(first) + F.col(size)))
 
 
-def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value: str | Column,
-                    probs: Sequence[float], buckets: int = 4096,
-                    prefix: str = "q") -> DataFrame:
-    """One row per group with ``n`` (non-null values) and ``{prefix}0..`` the
-    quantiles at ``probs``; groups without values are absent.  NaN counts as
-    missing."""
-    groups = list(group_cols)
-    v = F.col(value) if isinstance(value, str) else value
-    whole_table = not groups
-    if whole_table:
-        df, groups = df.withColumn("_all", F.lit(0)), ["_all"]
-    vals = (df.select(*groups, v.cast("double").alias("_v"))
-            .where(F.col("_v").isNotNull() & ~F.isnan("_v")))
-    counts = vals.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
+def values_at_ranks(counts: DataFrame, groups: Sequence[str],
+                    ranks: Callable[[Column], Column], buckets: int = 4096) -> DataFrame:
+    """Order statistics of grouped values.
+
+    ``counts`` holds ``groups``, ``_v`` (an orderable number, no NULLs) and
+    ``_c`` (rows holding that value, at least 1), one row per group and
+    value.  ``ranks(n)`` builds, from a group's row count ``n``, an array of
+    wanted 0-based ranks in ascending value order.  The result has one row
+    per group and wanted rank below ``n``: ``groups``, ``_n``, ``_i`` (index
+    into the rank array), ``_v`` (the value at that rank) and ``_below``
+    (rows of the group with a smaller value).
+    """
+    groups = list(groups)
+    before = Window.unboundedPreceding
     ranges = counts.groupBy(*groups).agg(
         F.sum("_c").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-    targets = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(p)).alias("p"))
-                        for i, p in enumerate(probs)])
-    wanted_ranks = F.transform(targets, lambda t: F.struct(
-        t["i"].alias("i"),
-        ((F.col("_n") - 1) * t["p"]).alias("pos"),
-        F.floor((F.col("_n") - 1) * t["p"]).alias("lo_rank"),
-        F.ceil((F.col("_n") - 1) * t["p"]).alias("hi_rank")))
-    before = Window.unboundedPreceding
 
     # First level: equal-width buckets over each group's range.
     bucketed = (counts.join(ranges, groups, "inner")
@@ -73,13 +67,13 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value: str | Colum
     kept = (bucketed.groupBy(*groups, "_b", "_n").agg(F.sum("_c").alias("_bc"))
             .withColumn("_first", F.coalesce(F.sum("_bc").over(by_group.rowsBetween(before, -1)),
                                              F.lit(0)))
-            .withColumn("_ranks", wanted_ranks)
+            .withColumn("_ranks", ranks(F.col("_n")).cast("array<bigint>"))
             .where(_holds_a_rank("_first", "_bc"))
-            .select(*groups, "_b", "_first", "_ranks"))
+            .select(*groups, "_b", "_n", "_first", "_ranks"))
 
     # Second level: equal-width sub-buckets over each kept bucket's own range.
     level1 = groups + ["_b"]
-    inside = (bucketed.select(*level1, "_v", "_c").join(kept, level1, "inner"))
+    inside = bucketed.select(*level1, "_v", "_c").join(kept.select(*level1), level1, "left_semi")
     sub_ranges = inside.groupBy(*level1).agg(F.min("_v").alias("_lo2"), F.max("_v").alias("_hi2"))
     sub = (inside.join(sub_ranges, level1, "inner")
            .withColumn("_b2", _bucket_of("_lo2", "_hi2", buckets))
@@ -90,29 +84,52 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value: str | Colum
                 .withColumn("_first2", F.col("_first") + F.coalesce(
                     F.sum("_bc2").over(by_bucket.rowsBetween(before, -1)), F.lit(0)))
                 .where(_holds_a_rank("_first2", "_bc2"))
-                .select(*level1, "_b2", "_first2", "_ranks"))
+                .select(*level1, "_b2", "_n", "_first2", "_ranks"))
 
+    # Only the kept sub-buckets are ordered value by value.
     level2 = level1 + ["_b2"]
     in_sub = Window.partitionBy(*level2).orderBy("_v")
     ranked = (sub.join(sub_kept, level2, "inner")
               .withColumn("_end", F.col("_first2") + F.sum("_c").over(
                   in_sub.rowsBetween(before, 0)) - 1)
-              .withColumn("_start", F.col("_end") - F.col("_c") + 1)
-              .select(*groups, "_v", "_start", "_end", F.explode("_ranks").alias("_r")))
-
-    hits = ranked.select(
-        *groups, F.col("_r.i").alias("_i"), F.col("_r.pos").alias("_pos"),
-        F.when((F.col("_r.lo_rank") >= F.col("_start")) & (F.col("_r.lo_rank") <= F.col("_end")),
-               F.col("_v")).alias("_lo_v"),
-        F.when((F.col("_r.hi_rank") >= F.col("_start")) & (F.col("_r.hi_rank") <= F.col("_end")),
-               F.col("_v")).alias("_hi_v"))
-    per_target = hits.groupBy(*groups, "_i").agg(
-        F.first("_pos").alias("_pos"), F.max("_lo_v").alias("_lo_v"), F.max("_hi_v").alias("_hi_v"))
-    frac = F.col("_pos") - F.floor("_pos")
-    per_target = per_target.withColumn(
-        "_q", F.col("_lo_v") + (F.col("_hi_v") - F.col("_lo_v")) * frac)
-    out = per_target.groupBy(*groups).agg(*[
-        F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(f"{prefix}{i}")
-        for i in range(len(probs))])
-    result = ranges.select(*groups, F.col("_n").alias("n")).join(out, groups, "left")
+              .withColumn("_start", F.col("_end") - F.col("_c") + 1))
+    return (ranked.select(*groups, "_n", "_v", "_start", "_end",
+                          F.posexplode("_ranks").alias("_i", "_r"))
+            .where((F.col("_r") >= F.col("_start")) & (F.col("_r") <= F.col("_end")))
+            .select(*groups, "_n", F.col("_i").cast("int").alias("_i"), "_v",
+                    F.col("_start").alias("_below")))
+
+
+def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value: str | Column,
+                    probs: Sequence[float], buckets: int = 4096,
+                    prefix: str = "q") -> DataFrame:
+    """One row per group with ``n`` (non-null values) and ``{prefix}0..`` the
+    quantiles at ``probs``; groups without values are absent.  NaN counts as
+    missing."""
+    groups = list(group_cols)
+    v = F.col(value) if isinstance(value, str) else value
+    whole_table = not groups
+    if whole_table:
+        df, groups = df.withColumn("_all", F.lit(0)), ["_all"]
+    vals = (df.select(*groups, v.cast("double").alias("_v"))
+            .where(F.col("_v").isNotNull() & ~F.isnan("_v")))
+    counts = vals.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
+
+    def position(n: Column, p: float) -> Column:
+        return (n - 1) * F.lit(float(p))
+
+    def neighbour_ranks(n: Column) -> Column:
+        # Ranks 2i and 2i + 1 are the lower and upper neighbours of target i.
+        return F.array(*[r for p in probs
+                         for r in (F.floor(position(n, p)), F.ceil(position(n, p)))])
+
+    hits = values_at_ranks(counts, groups, neighbour_ranks, buckets)
+    at = hits.groupBy(*groups, "_n").agg(*[
+        F.max(F.when(F.col("_i") == k, F.col("_v"))).alias(f"_r{k}") for k in range(2 * len(probs))])
+    quantiles = []
+    for i, p in enumerate(probs):
+        pos = position(F.col("_n"), p)
+        lo, hi = F.col(f"_r{2 * i}"), F.col(f"_r{2 * i + 1}")
+        quantiles.append((lo + (hi - lo) * (pos - F.floor(pos))).alias(f"{prefix}{i}"))
+    result = at.select(*groups, F.col("_n").alias("n"), *quantiles)
     return result.drop("_all") if whole_table else result

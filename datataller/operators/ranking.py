@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from datataller.operators.quantiles import values_at_ranks
+
 # Number of distinct values of :func:`hex_prefix_bucket` with 4 hex digits.
 HEX4_BUCKETS = 1 << 16
 
@@ -89,3 +91,48 @@ def head_rows(df: DataFrame, order_by: Sequence[Column | str], n: int = 5,
 def order_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows in ascending key order, applied once at the end of a report."""
     return df.orderBy(*keys)
+
+
+def equal_count_bins(df: DataFrame, value: str, tiebreak: str, bins: int,
+                     out: str = "bin") -> DataFrame:
+    """Add ``out``: the equal-count bin (1..``bins``) of each row in the order
+    ``(value, tiebreak)``.  The row at 0-based position ``i`` of ``n`` falls
+    in bin ``floor(bins * i / n) + 1``; rows equal in both columns share a
+    bin.  ``value`` and ``tiebreak`` must not be NULL.
+
+    No rows are sorted: the value holding each bin's first position is an
+    order statistic of the per-value counts, and the tiebreak value inside
+    that value's ties another one (see ``quantiles.values_at_ranks``).  The
+    at most ``bins - 1`` cut keys reach the driver and become one column
+    expression."""
+    def first_positions(n: Column) -> Column:
+        return F.array(*[F.floor((n * d + (bins - 1)) / bins) for d in range(1, bins)])
+
+    keyed = df.select(F.lit(0).alias("_all"), F.col(value).alias("_v"), F.col(tiebreak).alias("_tb"))
+    by_value = keyed.groupBy("_all", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    cut_values = (values_at_ranks(by_value, ["_all"], first_positions)
+                  .select(F.col("_i").alias("_d"), F.col("_v").alias("_cut_v"),
+                          (F.floor(((F.col("_i") + 1) * F.col("_n") + (bins - 1)) / bins)
+                           - F.col("_below")).alias("_tie_rank")))
+    # At most bins - 1 rows: taken to the driver and back as a small local
+    # table, so the second pass does not carry the first one's plan.
+    spark = df.sparkSession
+    cut_rows = cut_values.collect()
+    if not cut_rows:
+        return df.withColumn(out, F.lit(1))
+    value_type = keyed.schema["_v"].dataType.simpleString()
+    cut_table = spark.createDataFrame(
+        [(r._d, r._cut_v, r._tie_rank) for r in cut_rows],
+        f"_d int, _cut_v {value_type}, _tie_rank bigint")
+    ties = (keyed.join(F.broadcast(cut_table), keyed["_v"] == cut_table["_cut_v"], "inner")
+            .groupBy("_d", "_tie_rank", F.col("_tb").alias("_v"))
+            .agg(F.count(F.lit(1)).alias("_c")))
+    cut_ties = values_at_ranks(ties, ["_d", "_tie_rank"], lambda n: F.array(F.col("_tie_rank")))
+    tie_of = {r._d: r._v for r in cut_ties.select("_d", "_v").collect()}
+    cuts = [(r._cut_v, tie_of[r._d]) for r in cut_rows]
+    v, tb = F.col(value), F.col(tiebreak)
+    position = F.lit(1)
+    for cut_v, cut_tb in cuts:
+        reached = (v > F.lit(cut_v)) | ((v == F.lit(cut_v)) & (tb >= F.lit(cut_tb)))
+        position = position + F.when(reached, F.lit(1)).otherwise(F.lit(0))
+    return df.withColumn(out, position.cast("int"))

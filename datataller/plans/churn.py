@@ -7,15 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from datataller.operators.logistic import logistic_fit, logistic_predict, weights_dict
-from datataller.operators.ranking import global_positions
+from datataller.operators.ranking import equal_count_bins
 from datataller.operators.split import train_test_split
 from datataller.sources.tables import read_table
 
 FEATURES = ["age", "tenure_months", "service_usage", "monthly_payment"]
 LABEL = "churn"
 SEED, TEST_SIZE = 42, 0.3
-# Probability buckets that order the hold-out rows for the decile report.
-PROBABILITY_BUCKETS = 1 << 16
 
 
 def churn_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -87,14 +85,12 @@ def churn_probability_deciles(df: DataFrame, weights: DataFrame | None = None) -
     ``floor(10 i / n) = d - 1``), each with its customers, churned customers,
     observed churn rate and the mean, lowest and highest probability.
 
-    Positions come from probability buckets and their running sizes, so no
-    task orders more than one bucket of rows."""
+    Decile edges are exact order statistics of the probabilities (see
+    ``equal_count_bins``), so ties, however many, are never sorted in one
+    task."""
     test = churn_scoring(df, weights).where(F.col("is_test"))
-    bucket = F.floor(F.col("probability") * PROBABILITY_BUCKETS).cast("long")
-    ranked = global_positions(test, bucket, [F.col("probability"), F.col("customer_id")],
-                              out="_pos", bucket_bound=PROBABILITY_BUCKETS + 1)
-    decile = (F.floor((F.col("_pos") - 1) * 10 / F.col("_total")) + 1).cast("int")
-    return (ranked.groupBy(decile.alias("decile"))
+    ranked = equal_count_bins(test, "probability", "customer_id", 10, out="decile")
+    return (ranked.groupBy("decile")
             .agg(F.count(F.lit(1)).alias("customers"),
                  F.count_if(F.col("churn") == 1).alias("churned"),
                  F.avg("probability").alias("mean_probability"),

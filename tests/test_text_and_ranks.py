@@ -1,9 +1,12 @@
 import random
 
+import numpy as np
+import pytest
+
 from pyspark.sql import functions as F
 
 from datataller.functions.text import month_ordinal
-from datataller.operators.ranking import global_positions, text_prefix_bucket
+from datataller.operators.ranking import equal_count_bins, global_positions, text_prefix_bucket
 from datataller.operators.text import tokenize, vocabulary
 
 
@@ -40,3 +43,24 @@ def test_global_positions_match_sort(spark):
 def test_month_ordinal(spark):
     df = spark.createDataFrame([(" enero ",), ("DICIEMBRE",), ("Mayo",), ("Mayoo",), (None,)], "m string")
     assert [r[0] for r in df.select(month_ordinal("m")).collect()] == [1, 12, 5, None, None]
+
+
+@pytest.mark.parametrize("bins", [3, 10])
+def test_equal_count_bins_match_sorted_positions(spark, bins):
+    # A third of the rows share one value, so that tie straddles bin edges.
+    rng = np.random.default_rng(5)
+    n = 301
+    vals = [0.25] * (n // 3) + rng.integers(0, 40, size=n - n // 3).astype(float).tolist()
+    ids = rng.permutation(10 * n)[:n].tolist()
+    rows = [(int(i), float(v)) for i, v in zip(ids, vals)]
+    df = spark.createDataFrame(rows, "id long, v double")
+    got = {r.id: r.bin for r in equal_count_bins(df, "v", "id", bins).collect()}
+    ordered = sorted(rows, key=lambda r: (r[1], r[0]))
+    want = {r[0]: (bins * pos) // n + 1 for pos, r in enumerate(ordered)}
+    assert got == want
+
+
+def test_equal_count_bins_fewer_rows_than_bins(spark):
+    df = spark.createDataFrame([(1, 0.5), (2, 0.5), (3, 0.1)], "id long, v double")
+    got = {r.id: r.bin for r in equal_count_bins(df, "v", "id", 10).collect()}
+    assert got == {3: 1, 1: 4, 2: 7}
