@@ -11,10 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, licenses, packing, quality_rules, sharding, simhash
+from . import decontamination, licenses, packing, pseudonyms, quality_rules, sharding, simhash
 
 TOKENIZER = "byte_bpe_50k.json"
 SHARDS = 40
+# Sets the pseudonyms of the stored tables; pass another one where they must not be undone.
+PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY", "datataller")
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -59,3 +61,8 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     return quality_rules.judge_quality(table(spark, base_dir, "documents"))
+
+
+def pseudonymised_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents, with personal data replaced by keyed pseudonyms."""
+    return pseudonyms.pseudonymise(table(spark, base_dir, "documents"), PSEUDONYM_KEY)
