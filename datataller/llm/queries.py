@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, licenses, packing, pseudonyms, quality_rules, sharding, simhash
+from . import (decontamination, language, licenses, packing, pseudonyms, quality_classifier, quality_rules, sharding,
+               simhash)
 
 TOKENIZER = "byte_bpe_50k.json"
 SHARDS = 40
@@ -66,3 +67,25 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents, with personal data replaced by keyed pseudonyms."""
     return pseudonyms.pseudonymise(table(spark, base_dir, "documents"), PSEUDONYM_KEY)
+
+
+def _fold(folds: int) -> Column:
+    """Part of the documents that a row belongs to, for held-out measurements."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds, F.lit(0))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them."""
+    docs = table(spark, base_dir, "documents")
+    model = language.learn_languages(docs.where(_fold(4) != 2))
+    found = language.identify_languages(docs, model, with_spans=False)
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def document_quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labels of two thirds."""
+    docs = table(spark, base_dir, "documents")
+    model = quality_classifier.learn_quality(docs, table(spark, base_dir, "labels").where(_fold(3) != 1))
+    found = quality_classifier.score_quality(docs, model)
+    return found.select("doc_id", (_fold(3) == 1).alias("held_out"), "score",
+                        (F.col("score") >= 0.5).cast("int").alias("predicted"))
