@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from datataller.llm import (components, decontamination, language, licenses, packing, pseudonyms, quality_classifier,
-                            quality_rules, sharding, simhash)
+                            quality_rules, repeats, sharding, simhash)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 SYLLABLES = {"aa": "ka to mi re su lo ne".split(), "bb": "zir qua vex oth ump ild gro".split()}
@@ -262,3 +262,35 @@ def test_empty_tables_and_clashing_columns(spark, apply):
                                             "5 as distance", "6 as start", "7 as licence", "8 as part")
     assert apply(docs.where("false")).count() == 0
     assert apply(docs).count() >= 0
+
+
+def without_repeats_by_hand(texts):
+    seen, found = set(), []
+    for text in texts:
+        raw = (text or "").encode()
+        gone = bytearray(len(raw))
+        for start in range(len(raw) - 99):
+            if raw[start:start + 100] in seen:
+                gone[start:start + 100] = b"x" * 100
+            seen.add(raw[start:start + 100])
+        found.append((bytes(b for b, x in zip(raw, gone) if not x), sum(map(bool, gone)), len(re.findall(b"x+", gone))))
+    return found
+
+
+@pytest.mark.parametrize("batches", [1, 4])
+def test_repeated_passages_equal_brute_force(spark, batches):
+    passage, rng = made_up_text(77, 40), random.Random(8)
+    texts = [*ODD[:8], "ab" * 300, "a" * 100, "a" * 101, passage]
+    for seed in range(20):
+        words = made_up_text(seed % 12).split()
+        words[rng.randrange(120)] = "changed"
+        cut = rng.randrange(len(passage) // 2)
+        texts.append(" ".join(words[:60]) + passage[cut:cut + rng.randint(90, 200)] + " ".join(words[60:]))
+    index, found, size = repeats.PassageIndex(), {}, -(-len(texts) // batches)
+    docs = documents(spark, texts)
+    for number in range(batches):
+        batch = docs.where(f"doc_id >= {number * size} and doc_id < {(number + 1) * size}")
+        found |= {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in index.add(batch).collect()}
+    assert [found[i] for i in range(len(texts))] == without_repeats_by_hand(texts)
+    assert [size for size, _ in index.levels] == {1: [], 4: [2, 1]}[batches]
+    assert repeats.PassageIndex().add(docs.where("false")).count() == 0
