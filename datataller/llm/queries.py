@@ -16,8 +16,6 @@ from . import (decontamination, language, licenses, packing, pseudonyms, quality
 
 TOKENIZER = "byte_bpe_50k.json"
 SHARDS = 40
-# Deliveries that a whole table is added to the passage index in.
-PASSAGE_BATCHES = 2
 # Sets the pseudonyms of the stored tables; pass another one where they must not be undone.
 PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY", "datataller")
 
@@ -94,13 +92,7 @@ def document_quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
-    """What is left of every document without passages seen earlier."""
-    docs = table(spark, base_dir, "documents")
-    shares = [k / PASSAGE_BATCHES for k in range(1, PASSAGE_BATCHES)]
-    edges = docs.select(F.percentile_approx("doc_id", F.array(*map(F.lit, shares)))).first()[0] if shares else None
-    batch = sum(((F.coalesce("doc_id", F.lit((1 << 63) - 1)) > edge).cast("int") for edge in edges or []), F.lit(0))
-    index, found = repeats.PassageIndex(), None
-    for number in range(PASSAGE_BATCHES):
-        left = index.add(docs.where(batch == number))
-        found = left if found is None else found.union(left)
-    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    """What is left of every document without passages seen earlier.  The table is
+    the index's first batch; later deliveries would be added to it."""
+    left = repeats.PassageIndex().add(table(spark, base_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -20,7 +20,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from datataller.session import ship_package
@@ -135,40 +135,53 @@ def _by_text(windows: DataFrame) -> DataFrame:
         F.collect_list(F.struct(start, "windows")).alias("parts"))
 
 
-def _split_by(texts: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``texts`` that may be among ``keys``, and those that surely are not."""
-    key = F.xxhash64("doc", "twin")
-    sent = texts.sparkSession.sparkContext.broadcast(BitFilter.of(keys.select(key.alias("key")), "key"))
+def _may_be_in(column: Column, keys: BitFilter, spark: SparkSession) -> Column:
+    """Whether a long may be among ``keys``; only this column leaves the JVM."""
+    sent = spark.sparkContext.broadcast(keys)  # of fixed size
 
     @F.pandas_udf("boolean")
-    def may_be(values: pd.Series) -> pd.Series:
+    def passes(values: pd.Series) -> pd.Series:
         return pd.Series(sent.value.passes(values.to_numpy(dtype=np.int64)))
 
-    return texts.where(may_be(key)), texts.where(~may_be(key))
+    return passes(column)
+
+
+def _settled(df: DataFrame, name: str) -> DataFrame:
+    """``df`` stored and read back.  Its shuffle files stay on disk until the
+    driver's JVM collects their owners; the steps here write more than they keep, so
+    this asks for it."""
+    found = stored(df, name)
+    df.sparkSession.sparkContext._jvm.System.gc()
+    return found
+
+
+def _texts_among(texts: DataFrame, lists: DataFrame) -> Column:
+    """Condition that a text may have a row in ``lists``."""
+    key = F.xxhash64("doc", "twin")
+    return _may_be_in(key, BitFilter.of(lists.select(key.alias("key")), "key"), texts.sparkSession)
 
 
 def _windows_of(texts: DataFrame, checks: DataFrame) -> DataFrame:
-    """Digest and position of every window of the sections in ``checks``."""
-    lists = stored(_by_text(checks), "sections-to-compare")
-    some, _ = _split_by(texts, lists)
-    joined = some.select("doc", "twin", "bytes").join(lists, ["doc", "twin"]).select(
+    """The sections in ``checks`` with the digests of all their windows."""
+    lists = _settled(_by_text(checks), "sections-to-compare")
+    joined = texts.where(_texts_among(texts, lists)).select("doc", "twin", "bytes").join(lists, ["doc", "twin"]).select(
         "doc", "twin", "bytes", "parts.start", "parts.windows")
 
     def compute(batches):
         for batch in text_slices(batches, "bytes", SLICE_BYTES):
             raw, edges = _bytes_of(batch.column("bytes"))
             parts = [batch.column(name) for name in ("start", "windows")]
-            sizes = np.asarray(parts[0].value_lengths())
             starts, windows = (np.asarray(part.flatten()).astype(np.int64) for part in parts)
-            text = np.repeat(np.repeat(np.arange(batch.num_rows), sizes), windows)
-            firsts = np.repeat(np.cumsum(windows) - windows, windows)
-            at = np.repeat(starts, windows) + np.arange(len(text)) - firsts
-            digest = Digests(raw).of(edges[text] + at, LENGTH)
+            text = np.repeat(np.arange(batch.num_rows), np.asarray(parts[0].value_lengths()))
+            ends = np.cumsum(windows)
+            at = np.repeat(edges[text] + starts - ends + windows, windows) + np.arange(windows.sum())
+            digests = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()),
+                                               pa.array(Digests(raw).of(at, LENGTH).view(np.int64)))
             docs, twins = (np.asarray(batch.column(name))[text] for name in ("doc", "twin"))
-            yield pa.RecordBatch.from_arrays([pa.array(digest.view(np.int64)), pa.array(docs), pa.array((twins << 31) + at)],
-                                             ["window", "doc", "place"])
+            yield pa.RecordBatch.from_arrays([pa.array(docs), pa.array((twins << 31) + starts), digests],
+                                             ["doc", "place", "digests"])
 
-    return joined.mapInArrow(compute, "window long, doc long, place long")
+    return joined.mapInArrow(compute, "doc long, place long, digests array<long>")
 
 
 class PassageIndex:
@@ -193,7 +206,7 @@ class PassageIndex:
             size, level = 2 * size, level.union(self.levels.pop()[1])
         first = F.min(F.struct("doc", "place", "windows")).alias("first")
         level = level.groupBy("anchor", "section").agg(first).select("anchor", "section", "first.*")
-        self.levels.append((size, stored(level.sortWithinPartitions("anchor", "section"), "passage-level")))
+        self.levels.append((size, _settled(level.sortWithinPartitions("anchor", "section"), "passage-level")))
         self.last = None
 
     def add(self, docs: DataFrame) -> DataFrame:
@@ -218,33 +231,37 @@ class PassageIndex:
                 found = found.union(level)
             return found
 
-        # Anchors that occur twice; most do not, and a filter keeps them from the next shuffle.
-        anchors = with_levels(_sections_of(texts)).groupBy("anchor").agg(
-            F.min("section").alias("low"), F.max("section").alias("high"), F.count("*").alias("n"))
-        anchors = stored(anchors.where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("differ")), "anchors")
+        # Most anchors occur once; a filter keeps them from all later shuffles.
+        anchors = with_levels(_sections_of(texts)).groupBy("anchor").count().where("count > 1")
         wanted = BitFilter.of(anchors, "anchor")
-        found = stored(with_levels(_sections_of(texts, wanted)).join(anchors, "anchor"), "repeated-anchors")
-        firsts = found.groupBy("anchor", "section").agg(
-            F.min(_position()).alias("first"), F.first("windows").alias("windows"), F.max("differ").alias("differ"),
-            F.count("*").alias("n"))
-        firsts = stored(firsts, "first-sections")
+        found = with_levels(_sections_of(texts, wanted))
+        if self.levels:
+            found = found.where(_may_be_in(F.col("anchor"), wanted, texts.sparkSession))
+        found = _settled(found, "repeated-anchors")
+        firsts = _settled(found.groupBy("anchor", "section").agg(
+            F.min(_position()).alias("first"), F.first("windows").alias("windows"), F.count("*").alias("n")), "first-sections")
         whole = found.join(firsts.where("n > 1").select("anchor", "section", "first"), ["anchor", "section"]).where(
             _position() != F.col("first")).select("doc", "place", "windows")
 
-        checks = firsts.where("differ").select("first.*", "windows")
+        differing = firsts.groupBy("anchor").count().where("count > 1")
+        checks = firsts.join(differing, "anchor", "left_semi").select("first.*", "windows")
         every = texts if self.texts is None else self.texts.union(texts)
-        windows = stored(_windows_of(every, checks), "windows")
-        earliest = windows.groupBy("window").agg(F.min(_position()).alias("first"), F.count("*").alias("n")).where("n > 1")
-        single = windows.join(earliest, "window").where(_position() != F.col("first")).select(
+        windows = _settled(_windows_of(every, checks), "windows")
+        twice = windows.select(F.explode("digests").alias("window")).groupBy("window").count().where("count > 1")
+        repeated = _may_be_in(F.col("window"), BitFilter.of(twice, "window"), texts.sparkSession)
+        single = windows.select("doc", "place", F.posexplode("digests").alias("step", "window")).where(repeated)
+        single = _settled(single.select("window", "doc", (F.col("place") + F.col("step")).alias("place")), "repeated-windows")
+        earliest = single.groupBy("window").agg(F.min(_position()).alias("first"))
+        single = single.join(earliest, "window").where(_position() != F.col("first")).select(
             "doc", "place", F.lit(1).alias("windows"))
         return whole.union(single)
 
 
 def _without(texts: DataFrame, removed: DataFrame) -> DataFrame:
     """``texts`` without the bytes of the ``removed`` windows."""
-    lists = stored(_by_text(removed), "passages-to-remove")
-    some, others = _split_by(texts, lists)
-    joined = some.join(lists, ["doc", "twin"], "left").select("doc_id", "bytes", "parts.start", "parts.windows")
+    lists = _settled(_by_text(removed), "passages-to-remove")
+    among = _texts_among(texts, lists)
+    joined = texts.where(among).join(lists, ["doc", "twin"], "left").select("doc_id", "bytes", "parts.start", "parts.windows")
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
 
     def compute(batches):
@@ -265,6 +282,6 @@ def _without(texts: DataFrame, removed: DataFrame) -> DataFrame:
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     nothing = F.lit(0).cast("long")
-    whole = others.select("doc_id", F.octet_length("bytes").cast("long").alias("n_bytes"), nothing.alias("n_removed"),
+    whole = texts.where(~among).select("doc_id", F.octet_length("bytes").cast("long").alias("n_bytes"), nothing.alias("n_removed"),
                           nothing.alias("n_spans"), F.col("bytes").alias("kept"))
     return joined.mapInArrow(compute, schema).union(whole)
