@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from datataller.session import ship_package
 
-from .common import BitFilter, mix, stored, text_slices
+from .common import BitFilter, Scratch, mix, stored, text_slices
 
 LENGTH = 100
 ANCHOR = 32
@@ -146,24 +146,14 @@ def _may_be_in(column: Column, keys: BitFilter, spark: SparkSession) -> Column:
     return passes(column)
 
 
-def _settled(df: DataFrame, name: str) -> DataFrame:
-    """``df`` stored and read back.  Its shuffle files stay on disk until the
-    driver's JVM collects their owners; the steps here write more than they keep, so
-    this asks for it."""
-    found = stored(df, name)
-    df.sparkSession.sparkContext._jvm.System.gc()
-    return found
-
-
 def _texts_among(texts: DataFrame, lists: DataFrame) -> Column:
     """Condition that a text may have a row in ``lists``."""
     key = F.xxhash64("doc", "twin")
     return _may_be_in(key, BitFilter.of(lists.select(key.alias("key")), "key"), texts.sparkSession)
 
 
-def _windows_of(texts: DataFrame, checks: DataFrame) -> DataFrame:
-    """The sections in ``checks`` with the digests of all their windows."""
-    lists = _settled(_by_text(checks), "sections-to-compare")
+def _windows_of(texts: DataFrame, lists: DataFrame) -> DataFrame:
+    """The sections in ``lists`` with the digests of all their windows."""
     joined = texts.where(_texts_among(texts, lists)).select("doc", "twin", "bytes").join(lists, ["doc", "twin"]).select(
         "doc", "twin", "bytes", "parts.start", "parts.windows")
 
@@ -206,7 +196,7 @@ class PassageIndex:
             size, level = 2 * size, level.union(self.levels.pop()[1])
         first = F.min(F.struct("doc", "place", "windows")).alias("first")
         level = level.groupBy("anchor", "section").agg(first).select("anchor", "section", "first.*")
-        self.levels.append((size, _settled(level.sortWithinPartitions("anchor", "section"), "passage-level")))
+        self.levels.append((size, stored(level.sortWithinPartitions("anchor", "section"), "passage-level")))
         self.last = None
 
     def add(self, docs: DataFrame) -> DataFrame:
@@ -237,29 +227,36 @@ class PassageIndex:
         found = with_levels(_sections_of(texts, wanted))
         if self.levels:
             found = found.where(_may_be_in(F.col("anchor"), wanted, texts.sparkSession))
-        found = _settled(found, "repeated-anchors")
-        firsts = _settled(found.groupBy("anchor", "section").agg(
+        scratch = Scratch()
+        found = scratch.store(found, "repeated-anchors")
+        firsts = scratch.store(found.groupBy("anchor", "section").agg(
             F.min(_position()).alias("first"), F.first("windows").alias("windows"), F.count("*").alias("n")), "first-sections")
-        whole = found.join(firsts.where("n > 1").select("anchor", "section", "first"), ["anchor", "section"]).where(
-            _position() != F.col("first")).select("doc", "place", "windows")
+        whole = stored(found.join(firsts.where("n > 1").select("anchor", "section", "first"), ["anchor", "section"]).where(
+            _position() != F.col("first")).select("doc", "place", "windows"), "repeated-sections")
+        scratch.drop(found)
 
         differing = firsts.groupBy("anchor").count().where("count > 1")
         checks = firsts.join(differing, "anchor", "left_semi").select("first.*", "windows")
+        lists = scratch.store(_by_text(checks), "sections-to-compare")
+        scratch.drop(firsts)
         every = texts if self.texts is None else self.texts.union(texts)
-        windows = _settled(_windows_of(every, checks), "windows")
+        windows = scratch.store(_windows_of(every, lists), "windows")
+        scratch.drop(lists)
         twice = windows.select(F.explode("digests").alias("window")).groupBy("window").count().where("count > 1")
         repeated = _may_be_in(F.col("window"), BitFilter.of(twice, "window"), texts.sparkSession)
         single = windows.select("doc", "place", F.posexplode("digests").alias("step", "window")).where(repeated)
-        single = _settled(single.select("window", "doc", (F.col("place") + F.col("step")).alias("place")), "repeated-windows")
+        single = scratch.store(single.select("window", "doc", (F.col("place") + F.col("step")).alias("place")), "repeated-windows")
+        scratch.drop(windows)
         earliest = single.groupBy("window").agg(F.min(_position()).alias("first"))
-        single = single.join(earliest, "window").where(_position() != F.col("first")).select(
-            "doc", "place", F.lit(1).alias("windows"))
-        return whole.union(single)
+        later = stored(single.join(earliest, "window").where(_position() != F.col("first")).select(
+            "doc", "place", F.lit(1).alias("windows")), "later-windows")
+        scratch.drop(single)
+        return whole.union(later)
 
 
 def _without(texts: DataFrame, removed: DataFrame) -> DataFrame:
     """``texts`` without the bytes of the ``removed`` windows."""
-    lists = _settled(_by_text(removed), "passages-to-remove")
+    lists = stored(_by_text(removed), "passages-to-remove")
     among = _texts_among(texts, lists)
     joined = texts.where(among).join(lists, ["doc", "twin"], "left").select("doc_id", "bytes", "parts.start", "parts.windows")
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
