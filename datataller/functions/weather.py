@@ -28,6 +28,8 @@ def weather_fields(status: Column | str, body: Column | str) -> Column:
     body = F.col(body) if isinstance(body, str) else body
     cw = F.from_json(body, _REPLY_SCHEMA).getField("current_weather")
     top_keys = F.json_object_keys(body)
+    # As the only element of a list, an object can have nothing after it.
+    alone = F.size(F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")) == 1
     missing = [F.when(~F.map_contains_key(cw, k), F.lit(k)) for k in REQUIRED_KEYS]
     missing_list = F.concat_ws(",", *missing)
     time_value = F.to_timestamp_ntz(cw.getItem("time"), F.lit(TIME_PATTERN))
@@ -42,7 +44,7 @@ def weather_fields(status: Column | str, body: Column | str) -> Column:
         F.when(status.isNull(), F.lit("no reply"))
         .when(status != 200, F.concat(F.lit("http status "), status.cast("string")))
         .when(body.isNull() | (F.trim(body) == ""), F.lit("empty body"))
-        .when(top_keys.isNull(), F.lit("malformed json"))
+        .when(top_keys.isNull() | ~F.coalesce(alone, F.lit(False)), F.lit("malformed json"))
         .when(~F.array_contains(top_keys, "current_weather"),
               F.lit("missing key current_weather"))
         .when(cw.isNull(), F.lit("current_weather is not an object"))
