@@ -1,7 +1,9 @@
 """Run one job: ``python -m datataller <job> <base_dir> <output_dir>``.
 
 The job reads the raw tables from ``base_dir`` (one Parquet per table) and
-its result is written as Parquet into ``output_dir`` (replaced).
+its result is written as Parquet into ``output_dir`` (replaced).  Jobs that also
+write CSV files, warehouse tables or a model take their places as options, for
+example ``--set csv_dir=/data/clean`` or ``--set fact_table=sales``.
 """
 
 from __future__ import annotations
@@ -29,9 +31,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("base_dir", help="folder with one Parquet file per raw table")
     parser.add_argument("output_dir", help="where the job's result is written as Parquet")
     parser.add_argument("--master", default=None)
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", dest="options",
+                        help="an option of the job: csv_dir, fact_table, summary_table, location, model_path")
     args = parser.parse_args(argv)
+    options = dict(option.split("=", 1) for option in args.options)
+    unknown = set(options) - set(inspect.signature(jobs[args.job]).parameters)
+    if unknown:
+        parser.error(f"{args.job} has no option {', '.join(sorted(unknown))}")
     spark = build_session(master=args.master, app_name=f"datataller-{args.job}")
-    jobs[args.job](spark, args.base_dir).write.mode("overwrite").parquet(args.output_dir)
+    jobs[args.job](spark, args.base_dir, **options).write.mode("overwrite").parquet(args.output_dir)
 
 
 if __name__ == "__main__":

@@ -33,9 +33,10 @@ WHERE customer_id IS NOT NULL AND age IS NOT NULL AND NOT isnan(age)
 """
 
 
-def consumption_etl_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def consumption_etl_job(spark: SparkSession, base_dir: str, csv_dir: str | None = None) -> DataFrame:
+    """``csv_dir``: where the CSV files go; a new folder by default."""
     return consumption_etl(read_table(spark, base_dir, "customer_usage"),
-                           fresh_path(spark, "consumption_etl"))
+                           csv_dir or fresh_path(spark, "consumption_etl"))
 
 
 def read_usage_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -309,8 +309,16 @@ def classify_text(docs: DataFrame, vocab: DataFrame, model: NaiveBayesModel) ->
             .select(ID, F.col("predicted").alias(LABEL)))
 
 
-def message_routing_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return message_routing(messages(spark, base_dir)).routes
+def message_routing_job(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Routes of the unlabelled messages.  The model and, in ``accuracy``, its
+    hold-out accuracy are stored under ``model_path`` (a new folder by default)."""
+    model_path = model_path or fresh_path(spark, "message_model")
+    result = message_routing(messages(spark, base_dir), model_path)
+    result.accuracy.write.mode("overwrite").parquet(f"{model_path}/accuracy")
+    routes = fresh_path(spark, "message_routes")
+    result.routes.write.parquet(routes)
+    result.fitted.release()
+    return spark.read.parquet(routes)
 
 
 # ------------------------------------------------------------------ reports

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from datataller.functions.text import MONTH_NAMES, is_exact_month_label, month_ordinal, strip_outer_space
 from datataller.operators.aggregates import approx_describe_numeric, describe_numeric
 from datataller.session import fresh_path
+from datataller.sources.versions import read_if_present
 from datataller.sources.tables import SCHEMAS, read_table
 
 READING_COLUMNS = [f.name for f in SCHEMAS["meter_readings"].fields]
@@ -276,15 +277,7 @@ def customer_consumption_check_job(spark: SparkSession, base_dir: str) -> DataFr
 # ---------------------------------------------------------------- incremental load
 
 LOADED_SCHEMA = T.StructType(SCHEMAS["meter_readings"].fields + [T.StructField("read_month", T.DateType())])
-_PROGRESS_SCHEMA = "batch string"
-
-
-def _read_loaded(spark: SparkSession, target: str, months: list) -> DataFrame | None:
-    try:
-        loaded = spark.read.schema(LOADED_SCHEMA).parquet(target)
-    except Exception:
-        return None
-    return loaded.where(F.col("read_month").isin(months)).select("read_month", "reading_id")
+_PROGRESS_SCHEMA = "batch string, rows long, digest decimal(38,0)"
 
 
 def load_readings_batch(spark: SparkSession, batch: DataFrame, target: str) -> None:
@@ -296,8 +289,12 @@ def load_readings_batch(spark: SparkSession, batch: DataFrame, target: str) -> N
     months = [r.read_month for r in batch.select("read_month").distinct().collect()]
     if not months:
         return
-    loaded = _read_loaded(spark, target, months)
-    new = batch if loaded is None else batch.join(loaded, ["read_month", "reading_id"], "left_anti")
+    loaded = read_if_present(spark, target, LOADED_SCHEMA)
+    if loaded is None:
+        new = batch
+    else:
+        held = loaded.where(F.col("read_month").isin(months)).select("read_month", "reading_id")
+        new = batch.join(held, ["read_month", "reading_id"], "left_anti")
     (new.select(*READING_COLUMNS, "read_month")
      .write.mode("append").partitionBy("read_month").parquet(target))
 
@@ -305,21 +302,28 @@ def load_readings_batch(spark: SparkSession, batch: DataFrame, target: str) -> N
 def incremental_readings_load(spark: SparkSession, source: DataFrame, batch_key, target: str,
                               progress: str) -> DataFrame:
     """Load ``source`` batch by batch (``batch_key``: a column expression such
-    as the arrival day), oldest first.  Each finished batch is recorded in
-    ``progress``; a restart skips recorded batches, and a batch interrupted
-    after its data was written adds nothing twice because loading only
-    appends readings not yet in the target.  Returns the loaded table."""
+    as the arrival day), oldest first, and return the loaded table.
+
+    ``progress`` records how many readings each finished batch had and a digest of
+    their ids.  A later run skips a batch only while both are unchanged, so
+    readings that arrive later in a loaded period are found.  A batch interrupted
+    after its data was written adds nothing twice, as only readings that the target
+    lacks are appended.
+    """
     keyed = source.withColumn("_batch", batch_key.cast("string"))
-    try:
-        done = {r.batch for r in spark.read.schema(_PROGRESS_SCHEMA).parquet(progress).collect()}
-    except Exception:
-        done = set()
-    pending = sorted(r._batch for r in keyed.select("_batch").distinct().collect()
-                     if r._batch not in done)
-    for key in pending:
-        load_readings_batch(spark, keyed.where(F.col("_batch") == key).drop("_batch"), target)
-        spark.createDataFrame([(key,)], _PROGRESS_SCHEMA).coalesce(1) \
-            .write.mode("append").parquet(progress)
+    seen = keyed.groupBy("_batch").agg(
+        F.count("*").alias("rows"), F.sum(F.xxhash64("reading_id").cast("decimal(38,0)")).alias("digest"),
+        F.min("received_at").alias("first"), F.max("received_at").alias("last")).collect()
+    recorded = read_if_present(spark, progress, _PROGRESS_SCHEMA)
+    done = {tuple(r) for r in recorded.collect()} if recorded is not None else set()
+    for r in sorted((r for r in seen if (r["_batch"], r["rows"], r["digest"]) not in done), key=lambda r: r["first"]):
+        # The range of arrival times reaches the scan; the key itself does not.
+        batch = keyed.where(F.col("received_at").between(F.lit(r["first"]).cast("timestamp_ntz"),
+                                                         F.lit(r["last"]).cast("timestamp_ntz"))
+                            & (F.col("_batch") == r["_batch"])).drop("_batch")
+        load_readings_batch(spark, batch, target)
+        (spark.createDataFrame([(r["_batch"], r["rows"], r["digest"])], _PROGRESS_SCHEMA).coalesce(1)
+         .write.mode("append").parquet(progress))
     return spark.read.schema(LOADED_SCHEMA).parquet(target)
 
 

@@ -229,23 +229,20 @@ def sales_preview_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sales_kpi_report(df: DataFrame) -> DataFrame:
     """Long report ``(section, key, value)``: total sales, distinct active
-    customers, sales per city and per day.  One scan feeds all four
-    sections through grouping sets; the customer level yields the distinct
-    names, which are then counted."""
-    g = (df.groupingSets([[], ["city"], ["sale_date"], ["customer_name"]],
-                         "city", "sale_date", "customer_name")
+    customers, sales per city and per day.  The raw rows are summed once by city
+    and day, which yields three sections; a second scan of one column counts
+    the customers."""
+    daily = df.groupBy("city", "sale_date").agg(_amount_sum().alias("amount"))
+    g = (daily.groupingSets([[], ["city"], ["sale_date"]], "city", "sale_date")
          .agg(_amount_sum().alias("value"), F.grouping_id().alias("_gid")))
-    sections = g.where((F.col("_gid") == 7) | ((F.col("_gid") == 3) & F.col("city").isNotNull())
-                       | (F.col("_gid") == 5)).select(
-        F.when(F.col("_gid") == 7, "total_sales").when(F.col("_gid") == 3, "sales_by_city")
+    sections = g.where((F.col("_gid") != 1) | F.col("city").isNotNull()).select(
+        F.when(F.col("_gid") == 3, "total_sales").when(F.col("_gid") == 1, "sales_by_city")
         .otherwise("sales_by_date").alias("section"),
-        F.when(F.col("_gid") == 3, F.col("city"))
-        .when(F.col("_gid") == 5, F.date_format("sale_date", "yyyy-MM-dd")).alias("key"),
+        F.when(F.col("_gid") == 1, F.col("city"))
+        .when(F.col("_gid") == 2, F.date_format("sale_date", "yyyy-MM-dd")).alias("key"),
         "value")
-    active = (g.where((F.col("_gid") == 6) & F.col("customer_name").isNotNull())
-              .agg(F.count(F.lit(1)).alias("value"))
-              .select(F.lit("active_customers").alias("section"), F.lit(None).cast("string").alias("key"),
-                      "value"))
+    active = df.agg(F.count_distinct("customer_name").alias("value")).select(
+        F.lit("active_customers").alias("section"), F.lit(None).cast("string").alias("key"), "value")
     return sections.unionByName(active).select("section", "key", F.col("value").cast("bigint"))
 
 
@@ -297,40 +294,32 @@ FROM retail_sales WHERE city IS NOT NULL GROUP BY city
 """
 
 
-def warehouse_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return warehouse_load(sales(spark, base_dir), "sales_fact", "sales_city_summary",
-                          fresh_path(spark, "warehouse"))
+def warehouse_load_job(spark: SparkSession, base_dir: str, fact_table: str = "sales_fact",
+                       summary_table: str = "sales_city_summary", location: str | None = None) -> DataFrame:
+    """``location``: folder for both tables' files; a new one by default."""
+    return warehouse_load(sales(spark, base_dir), fact_table, summary_table,
+                          location or fresh_path(spark, "warehouse"))
 
 
 # ------------------------------------------------------------------ fact merge
 
-def reduce_batch(batch: DataFrame) -> DataFrame:
-    """A batch's own latest version of each sale (re-deliveries collapse)."""
-    return sales_latest_versions(batch)
-
-
-def merge_sales_batches(source: DataFrame, batch: F.Column, fact_log: str) -> None:
-    """Merge the batches of ``source`` (one per value of ``batch``, e.g. the
-    load day) into the fact log.  Each batch is reduced to its latest
-    version per sale and replaces only its own partition, so replays and
-    out-of-order runs give the same table."""
-    keyed = source.withColumn("_b", batch.cast("string"))
-    reduced = latest_by_key(keyed, ["_b", "sale_id"], ["loaded_at"])
-    versions.write_batches(reduced.select(*SALE_COLUMNS, F.col("_b").alias(versions.BATCH_COLUMN)),
-                           fact_log, versions.BATCH_COLUMN)
+def merge_sales_delivery(source: DataFrame, fact_log: str, delivery: str | None = None) -> None:
+    """Merge one delivery of raw sales into the fact log, reduced to its latest
+    version of each sale.  Deliveries may overlap, repeat and come in any order;
+    the log's partitions tell which ones have been merged."""
+    versions.write_delivery(sales_latest_versions(source).select(*SALE_COLUMNS), fact_log, delivery)
 
 
 def current_facts(spark: SparkSession, fact_log: str) -> DataFrame:
     """The fact table: per sale the version with the latest ``loaded_at``
-    over all merged batches."""
+    over all merged deliveries."""
     log = versions.read_log(spark, fact_log, SCHEMAS["retail_sales"]).drop(versions.BATCH_COLUMN)
     return sales_latest_versions(log)
 
 
-def sales_fact_upsert(source: DataFrame, fact_log: str, batch: F.Column | None = None) -> DataFrame:
-    """Merge ``source`` in load-day batches and return the resulting facts."""
-    batch = batch if batch is not None else F.to_date("loaded_at")
-    merge_sales_batches(source, batch, fact_log)
+def sales_fact_upsert(source: DataFrame, fact_log: str, delivery: str | None = None) -> DataFrame:
+    """Merge ``source`` as one delivery and return the resulting facts."""
+    merge_sales_delivery(source, fact_log, delivery)
     return current_facts(source.sparkSession, fact_log)
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from datataller.functions.weather import weather_fields
-from datataller.operators.joins import join_dimension
 from datataller.operators.ranking import latest_by_key
 from datataller.session import fresh_path
 from datataller.sources import versions
@@ -79,8 +78,9 @@ FROM (SELECT *, CASE WHEN status = 200 AND body IS NOT NULL AND trim(body) <> ''
 """
 
 
-def weather_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return weather_ingest(responses(spark, base_dir), fresh_path(spark, "weather_ingest"))
+def weather_ingest_job(spark: SparkSession, base_dir: str, csv_dir: str | None = None) -> DataFrame:
+    """``csv_dir``: where the CSV files go; a new folder by default."""
+    return weather_ingest(responses(spark, base_dir), csv_dir or fresh_path(spark, "weather_ingest"))
 
 
 def kept_observations(ingested: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ def weather_daily_summary(df: DataFrame, locs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("observations"), F.min("temperature").alias("min_temp"),
         F.max("temperature").alias("max_temp"), F.avg("temperature").alias("mean_temp"),
         F.max("windspeed").alias("max_wind"))
-    return (join_dimension(daily, locs.select("location_id", "location_name"), "location_id")
+    return (daily.join(locs.select("location_id", "location_name"), "location_id", "left")
             .select("location_id", "location_name", "day", "observations", "min_temp",
                     "max_temp", "mean_temp", "max_wind"))
 
@@ -149,7 +149,7 @@ def weather_fetch_health(df: DataFrame, locs: DataFrame) -> DataFrame:
         F.count_if(F.col("status").isNull()).alias("no_reply"),
         F.count_if(F.col("status").isNotNull() & (F.col("status") != 200)).alias("http_error"),
         F.count_if((F.col("status") == 200) & ~good).alias("unreadable"))
-    return (join_dimension(daily, locs.select("location_id", "location_name"), "location_id")
+    return (daily.join(locs.select("location_id", "location_name"), "location_id", "left")
             .select("location_id", "location_name", "day", "replies", "good", "no_reply",
                     "http_error", "unreadable"))
 
@@ -174,20 +174,17 @@ CURRENT_COLUMNS = ["location_id", "observed_at", "temperature", "windspeed", "wi
                    "response_id", "fetched_at"]
 
 
-def merge_current_weather(batch: DataFrame, table_log: str, batch_id: F.Column) -> None:
-    """Merge arriving replies: each batch keeps its best good observation per
+def merge_current_weather(replies: DataFrame, table_log: str, delivery: str | None = None) -> None:
+    """Merge arriving replies: each delivery keeps its best good observation per
     location (latest observation, then latest fetch, then largest response
-    id) in its own log partition; bad replies change nothing."""
-    best = latest_by_key(parse_replies(batch).where(F.col("error").isNull())
-                         .withColumn("_b", batch_id.cast("string")),
-                         ["_b", "location_id"], OBSERVATION_ORDER)
-    versions.write_batches(best.select(*CURRENT_COLUMNS, F.col("_b").alias(versions.BATCH_COLUMN)),
-                           table_log, versions.BATCH_COLUMN)
+    id); bad replies change nothing."""
+    best = latest_by_key(parse_replies(replies).where(F.col("error").isNull()), ["location_id"], OBSERVATION_ORDER)
+    versions.write_delivery(best.select(*CURRENT_COLUMNS), table_log, delivery)
 
 
 def current_weather(spark: SparkSession, table_log: str, locs: DataFrame) -> DataFrame:
     """The current-weather table: the best observation per location over all
-    merged batches, so older observations never replace newer ones."""
+    merged deliveries, so older observations never replace newer ones."""
     from pyspark.sql import types as T
     schema = T.StructType([
         T.StructField("location_id", T.LongType()), T.StructField("observed_at", T.TimestampNTZType()),
@@ -196,14 +193,14 @@ def current_weather(spark: SparkSession, table_log: str, locs: DataFrame) -> Dat
         T.StructField("fetched_at", T.TimestampNTZType())])
     log = versions.read_log(spark, table_log, schema).drop(versions.BATCH_COLUMN)
     best = latest_by_key(log, ["location_id"], OBSERVATION_ORDER)
-    return (join_dimension(best, locs.select("location_id", "location_name"), "location_id")
+    return (best.join(locs.select("location_id", "location_name"), "location_id", "left")
             .select("location_id", "location_name", "observed_at", "temperature", "windspeed",
                     "winddirection", "response_id"))
 
 
 def current_weather_table(df: DataFrame, locs: DataFrame, table_log: str) -> DataFrame:
-    """Merge the replies in fetch-day batches and return the table."""
-    merge_current_weather(df, table_log, F.to_date("fetched_at"))
+    """Merge the replies as one delivery and return the table."""
+    merge_current_weather(df, table_log)
     return current_weather(df.sparkSession, table_log, locs)
 
 

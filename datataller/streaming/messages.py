@@ -16,7 +16,7 @@ ROUTE_SCHEMA = T.StructType([T.StructField("message_id", T.LongType()),
 
 
 def route_stream(spark: SparkSession, landing: str, checkpoint: str, output: str, model_path: str,
-                 files_per_batch: int | None = 1, once: bool = True):
+                 files_per_batch: int | None = None, once: bool = True):
     """Classify each arriving unlabelled message once with the model saved
     at ``model_path`` (loaded once, never refitted).  Routes of a batch
     replace that batch's partition of ``output``."""

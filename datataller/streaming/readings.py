@@ -16,7 +16,7 @@ DAILY_SCHEMA = T.StructType([T.StructField("town", T.StringType()), T.StructFiel
 
 
 def daily_consumption_stream(spark: SparkSession, landing: str, checkpoint: str, output: str,
-                             files_per_batch: int | None = 1, once: bool = True):
+                             files_per_batch: int | None = None, once: bool = True):
     """Daily readings and kWh per town, each ``reading_id`` counted once
     however late or often it arrives (deduplication state lives in the
     checkpoint).  Updated day totals of each micro-batch are written to the
@@ -46,7 +46,7 @@ def daily_consumption(spark: SparkSession, output: str) -> DataFrame:
 
 
 def hourly_consumption_stream(spark: SparkSession, landing: str, checkpoint: str, output: str,
-                              lateness: str = "6 hours", files_per_batch: int | None = 1,
+                              lateness: str = "6 hours", files_per_batch: int | None = None,
                               once: bool = True):
     """Hourly readings and kWh per town with event-time windows on
     ``read_at``.  A window is emitted once the watermark (latest reading

@@ -26,18 +26,14 @@ DELTA_SCHEMA = T.StructType([T.StructField("city", T.StringType()),
 
 def _deltas(spark: SparkSession, batch: DataFrame, batch_id: int, version_log: str) -> tuple[DataFrame, DataFrame]:
     current = latest_by_key(batch, ["sale_id"], ["loaded_at"])
-    try:
-        stored = (versions.read_log(spark, version_log, SCHEMAS["retail_sales"])
-                  .where(batch_number() < batch_id).drop(versions.BATCH_COLUMN)
-                  .join(current.select("sale_id"), "sale_id", "left_semi"))
-        previous = latest_by_key(stored, ["sale_id"], ["loaded_at"])
-    except Exception:
-        previous = None
-    if previous is None:
+    log = versions.read_if_present(spark, version_log, versions.log_schema(SCHEMAS["retail_sales"]))
+    if log is None:
         winners = current
         retract = spark.createDataFrame([], "city string, amount long")
     else:
-        prev = previous.select("sale_id", F.col("loaded_at").alias("_prev_at"),
+        stored = (log.where(batch_number() < batch_id).drop(versions.BATCH_COLUMN)
+                  .join(current.select("sale_id"), "sale_id", "left_semi"))
+        prev = latest_by_key(stored, ["sale_id"], ["loaded_at"]).select("sale_id", F.col("loaded_at").alias("_prev_at"),
                                F.col("city").alias("_prev_city"), F.col("amount").alias("_prev_amount"))
         joined = current.join(prev, "sale_id", "left")
         newer = joined.where(F.col("_prev_at").isNull() | (F.col("loaded_at") > F.col("_prev_at")))
@@ -52,7 +48,7 @@ def _deltas(spark: SparkSession, batch: DataFrame, batch_id: int, version_log: s
 
 
 def sales_kpi_stream(spark: SparkSession, landing: str, checkpoint: str, state: str,
-                     files_per_batch: int | None = 1, once: bool = True):
+                     files_per_batch: int | None = None, once: bool = True):
     """Run the stream over ``landing``; versions and deltas go under
     ``state``."""
     stream = read_landing(spark, landing, SCHEMAS["retail_sales"], files_per_batch)

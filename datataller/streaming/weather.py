@@ -10,7 +10,7 @@ from datataller.streaming.common import read_landing, run_until_caught_up
 
 
 def ingest_stream(spark: SparkSession, landing: str, checkpoint: str, output: str,
-                  files_per_batch: int | None = 1, once: bool = True):
+                  files_per_batch: int | None = None, once: bool = True):
     """Parse every arriving reply (bad ones with their error) and append it
     to the Parquet table at ``output``.  The file sink's commit log makes
     each reply land exactly once across failures and restarts."""

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from datataller.plans import readings, sales, weather
@@ -16,9 +17,10 @@ def test_fact_merge_replayed_and_reordered(spark, data_root, scratch):
     days = sorted(r[0] for r in src.select(day).distinct().collect())
     late_half, early_half = days[len(days) // 2:], days[: len(days) // 2]
     # newest batches first, then the older ones, then one batch again
-    sales.merge_sales_batches(src.where(day.isin(late_half)), day, log)
-    sales.merge_sales_batches(src.where(day.isin(early_half)), day, log)
-    sales.merge_sales_batches(src.where(day == days[len(days) // 2]), day, log)
+    sales.merge_sales_delivery(src.where(day.isin(late_half)), log)
+    sales.merge_sales_delivery(src.where(day.isin(early_half)), log, "early")
+    sales.merge_sales_delivery(src.where(day.isin(early_half)), log, "early")
+    sales.merge_sales_delivery(src.where(day == days[len(days) // 2]), log)
     got = sales.current_facts(spark, log)
     assert_same(rows_of_spark(got), rows_of_duck(duck(folder), sales.SALES_LATEST_VERSIONS_SQL))
 
@@ -28,9 +30,9 @@ def test_current_weather_replay(spark, data_root, scratch):
     src, locs = weather.responses(spark, folder), weather.locations(spark, folder)
     log = f"{scratch}/current"
     day = F.to_date("fetched_at")
-    weather.merge_current_weather(src.where(day >= "2024-06-01"), log, day)
-    weather.merge_current_weather(src, log, day)
-    weather.merge_current_weather(src.where(day < "2024-01-01"), log, day)
+    weather.merge_current_weather(src.where(day >= "2024-06-01"), log)
+    weather.merge_current_weather(src, log)
+    weather.merge_current_weather(src.where(day < "2024-01-01"), log)
     got = weather.current_weather(spark, log, locs)
     assert_same(rows_of_spark(got), rows_of_duck(duck(folder), weather.CURRENT_WEATHER_TABLE_SQL))
 
@@ -49,3 +51,27 @@ def test_readings_load_restart(spark, data_root, scratch):
     assert_same(rows_of_spark(got), rows_of_duck(duck(folder), readings.METER_READINGS_LOAD_SQL))
     parts = {p for p in os.listdir(target) if p.startswith("read_month=")}
     assert len(parts) == got.select("read_month").distinct().count()
+
+
+@pytest.mark.parametrize("order", [(0, 1, 0), (1, 0, 1)])
+def test_two_deliveries_of_one_day_are_both_kept(spark, data_root, scratch, order):
+    folder = os.path.join(data_root, "odd")
+    con = duck(folder)
+
+    src = sales.sales(spark, folder)
+    for part in order:
+        sales.merge_sales_delivery(src.where(F.pmod(F.xxhash64("sale_id", "loaded_at"), F.lit(2)) == part), f"{scratch}/facts")
+    assert_same(rows_of_spark(sales.current_facts(spark, f"{scratch}/facts")),
+                rows_of_duck(con, sales.SALES_LATEST_VERSIONS_SQL))
+
+    replies, locs = weather.responses(spark, folder), weather.locations(spark, folder)
+    for part in order:
+        weather.merge_current_weather(replies.where(F.col("response_id") % 2 == part), f"{scratch}/current")
+    assert_same(rows_of_spark(weather.current_weather(spark, f"{scratch}/current", locs)),
+                rows_of_duck(con, weather.CURRENT_WEATHER_TABLE_SQL))
+
+    meter, year = readings.readings(spark, folder), F.date_trunc("year", F.col("received_at"))
+    places = f"{scratch}/readings", f"{scratch}/progress"
+    readings.incremental_readings_load(spark, meter.where(F.col("reading_id") % 2 == order[0]), year, *places)
+    loaded = readings.incremental_readings_load(spark, meter, year, *places)
+    assert_same(rows_of_spark(loaded), rows_of_duck(con, readings.METER_READINGS_LOAD_SQL))
