@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from datataller.operators.columns import drop_columns
 from datataller.operators.logistic import logistic_fit, logistic_predict, weights_dict
 from datataller.operators.ranking import equal_count_bins
 from datataller.operators.split import train_test_split
@@ -118,3 +119,24 @@ def churn_model_evaluation(df: DataFrame) -> DataFrame:
 
 def churn_model_evaluation_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return churn_model_evaluation(churn_records(spark, base_dir))
+
+
+def churn_feature_selection(df: DataFrame, features: list[str] = FEATURES) -> DataFrame:
+    """Hold-out accuracy of the churn model with all features (``dropped`` null)
+    and with each one left out in turn.  A feature that ``df`` lacks is an error."""
+    split = holdout_split(df)
+    fits = None
+    for dropped in (None, *features):
+        rows = drop_columns(split, [dropped]) if dropped else split
+        kept = [name for name in features if name != dropped]
+        weights = weights_dict(logistic_fit(rows.where(~F.col("is_test")), kept, LABEL))
+        right = F.count_if(F.col("prediction") == F.col(LABEL))
+        fit = logistic_predict(rows.where("is_test"), weights).agg(F.count("*").alias("test_rows"), right.alias("correct"))
+        fit = fit.select(F.lit(dropped).cast("string").alias("dropped"), "test_rows", "correct",
+                         (F.col("correct") / F.col("test_rows")).alias("accuracy"))
+        fits = fit if fits is None else fits.union(fit)
+    return fits
+
+
+def churn_feature_selection_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return churn_feature_selection(churn_records(spark, base_dir))

@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 from datataller.functions.text import MONTH_NAMES, is_exact_month_label, month_ordinal, strip_outer_space
 from datataller.operators.aggregates import approx_describe_numeric, describe_numeric
 from datataller.session import fresh_path
-from datataller.sources.versions import read_if_present
 from datataller.sources.tables import SCHEMAS, read_table
+from datataller.sources.versions import read_if_present
 
 READING_COLUMNS = [f.name for f in SCHEMAS["meter_readings"].fields]
 PROFILE_FIELDS = ["reading_id", "customer_id", "kwh"]
@@ -427,3 +427,29 @@ GROUP BY 1
 
 def town_name_variants_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return town_name_variants(readings(spark, base_dir))
+
+
+# ---------------------------------------------------------------- spikes
+
+def meter_spikes(df: DataFrame, factor: float = 10) -> DataFrame:
+    """Readings above ``factor`` times their customer's median consumption, to
+    be checked before they distort reports.  The exact median comes from counts of
+    distinct values, which are merged before and after the shuffle, so a customer
+    with very many readings is no hot spot."""
+    kept = readings_dedup(df)
+    usual = kept.groupBy("customer_id").agg(F.median("kwh").alias("usual_kwh")).where("usual_kwh > 0")
+    return (kept.join(usual, "customer_id").where(F.col("kwh") > factor * F.col("usual_kwh"))
+            .select("reading_id", "customer_id", "town", "read_at", "kwh", "usual_kwh",
+                    (F.col("kwh") / F.col("usual_kwh")).alias("ratio")))
+
+
+METER_SPIKES_SQL = """
+WITH r AS (SELECT DISTINCT * FROM meter_readings),
+u AS (SELECT customer_id, median(kwh) AS usual_kwh FROM r GROUP BY 1)
+SELECT reading_id, customer_id, town, read_at, kwh, usual_kwh, kwh / usual_kwh AS ratio
+FROM r JOIN u USING (customer_id) WHERE usual_kwh > 0 AND kwh > 10 * usual_kwh
+"""
+
+
+def meter_spikes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return meter_spikes(readings(spark, base_dir))

@@ -325,3 +325,67 @@ def sales_fact_upsert(source: DataFrame, fact_log: str, delivery: str | None = N
 
 def sales_fact_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return sales_fact_upsert(sales(spark, base_dir), fresh_path(spark, "sales_fact_log"))
+
+
+# ------------------------------------------------------------------ retention
+
+def customer_retention_by_cohort(df: DataFrame) -> DataFrame:
+    """Share of customers who buy again, by month of first purchase and months
+    since.  Sales are reduced to one row per customer and month first."""
+    months = (sales_latest_versions(df).where(F.col("customer_name").isNotNull())
+              .select("customer_name", F.trunc("sale_date", "month").alias("month")).distinct())
+    first = months.groupBy("customer_name").agg(F.min("month").alias("cohort"))
+    sizes = first.groupBy("cohort").agg(F.count("*").alias("cohort_size"))
+    since = F.months_between("month", "cohort").cast("int").alias("months_since")
+    active = months.join(first, "customer_name").groupBy("cohort", since).agg(F.count("*").alias("customers"))
+    return active.join(sizes, "cohort").select("cohort", "months_since", "customers", "cohort_size",
+                                               (F.col("customers") / F.col("cohort_size")).alias("retention"))
+
+
+CUSTOMER_RETENTION_BY_COHORT_SQL = f"""
+WITH m AS (SELECT DISTINCT customer_name, CAST(date_trunc('month', sale_date) AS DATE) AS month
+           FROM ({SALES_LATEST_VERSIONS_SQL}) WHERE customer_name IS NOT NULL),
+f AS (SELECT customer_name, min(month) AS cohort FROM m GROUP BY 1),
+s AS (SELECT cohort, count(*) AS cohort_size FROM f GROUP BY 1)
+SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since, count(*) AS customers,
+       any_value(cohort_size) AS cohort_size, count(*) / any_value(cohort_size) AS retention
+FROM m JOIN f USING (customer_name) JOIN s USING (cohort) GROUP BY 1, 2
+"""
+
+
+def customer_retention_by_cohort_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return customer_retention_by_cohort(sales(spark, base_dir))
+
+
+def products_bought_together(df: DataFrame) -> DataFrame:
+    """Pairs of products that the same customers buy, and how much more often
+    than by chance.  Each customer counts once for a product, so a pair's rows are
+    bounded by the catalogue, however often someone buys."""
+    bought = (sales_latest_versions(df).where("customer_name is not null and product is not null")
+              .select("customer_name", "product").distinct())
+    buyers = bought.groupBy("product").agg(F.count("*").alias("customers"))
+    total = bought.agg(F.count_distinct("customer_name").alias("n"))
+    one, other = (bought.withColumnRenamed("product", name) for name in ("product_a", "product_b"))
+    pairs = (one.join(other, "customer_name").where("product_a < product_b")
+             .groupBy("product_a", "product_b").agg(F.count("*").alias("customers")))
+    for name in ("a", "b"):
+        pairs = pairs.join(buyers.toDF(f"product_{name}", f"customers_{name}"), f"product_{name}")
+    return pairs.crossJoin(total).select(  # one row
+        "product_a", "product_b", "customers", "customers_a", "customers_b",
+        (F.col("customers") * F.col("n") / (F.col("customers_a") * F.col("customers_b"))).alias("lift"))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH p AS (SELECT DISTINCT customer_name, product FROM ({SALES_LATEST_VERSIONS_SQL})
+           WHERE customer_name IS NOT NULL AND product IS NOT NULL),
+c AS (SELECT product, count(*) AS k FROM p GROUP BY 1)
+SELECT a.product AS product_a, b.product AS product_b, count(*) AS customers, any_value(ca.k) AS customers_a,
+       any_value(cb.k) AS customers_b,
+       count(*) * (SELECT count(DISTINCT customer_name) FROM p) / (any_value(ca.k) * any_value(cb.k)) AS lift
+FROM p a JOIN p b ON a.customer_name = b.customer_name AND a.product < b.product
+JOIN c ca ON ca.product = a.product JOIN c cb ON cb.product = b.product GROUP BY 1, 2
+"""
+
+
+def products_bought_together_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return products_bought_together(sales(spark, base_dir))
