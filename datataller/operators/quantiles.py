@@ -3,23 +3,12 @@ buffer.
 
 Spark's ``percentile`` keeps every value of a group in one aggregation
 buffer, which does not survive a group holding a third of a large table.
-Here the work is split:
+Here the distinct values are counted and put in global order by ranges of
+(group, value), see ``operators.ordering``.  Running totals over the ranges
+tell which of them hold a wanted rank, and only those are sorted.
 
-1. count rows per distinct value (partial aggregation before the shuffle);
-2. cut each group's value range into equal-width buckets and total the
-   counts per bucket -- a table of at most ``groups x buckets`` rows;
-3. running totals over that small table give every bucket's first rank,
-   and only buckets holding a wanted rank are kept;
-4. each kept bucket is cut again into equal-width sub-buckets over its own
-   value range, so one outlier that squeezes nearly all values into one
-   first-level bucket still leaves them spread over many sub-buckets;
-5. only sub-buckets that contain a wanted rank are ordered, one window
-   partition per sub-bucket;
-6. quantiles interpolate linearly at position ``(n - 1) p`` (0-based), so
-   1, 2, 4, 10 give 1.75, 3 and 5.5 for p = 0.25, 0.5, 0.75.
-
-Steps 1-5 are :func:`values_at_ranks`, which also serves rank cut points
-such as decile boundaries.
+Quantiles interpolate linearly at position ``(n - 1) p`` (0-based), so
+1, 2, 4, 10 give 1.75, 3 and 5.5 for p = 0.25, 0.5, 0.75.
 """
 
 from __future__ import annotations
@@ -29,80 +18,41 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _bucket_of(lo: str, hi: str, buckets: int) -> Column:
-    width = F.col(hi) - F.col(lo)
-    return F.when(width <= 0, F.lit(0)).otherwise(
-        F.least(F.floor((F.col("_v") - F.col(lo)) / width * buckets),
-                F.lit(buckets - 1))).cast("int")
-
-
-def _holds_a_rank(first: str, size: str) -> Column:
-    """True when a bucket covering ranks ``first .. first + size - 1`` holds
-    any of the wanted ranks in ``_ranks``."""
-    return F.exists("_ranks", lambda r: (r >= F.col(first)) & (r < F.col(first) + F.col(size)))
+from datataller.operators.ordering import range_parts
 
 
-def values_at_ranks(counts: DataFrame, groups: Sequence[str],
-                    ranks: Callable[[Column], Column], buckets: int = 4096) -> DataFrame:
+def values_at_ranks(counts: DataFrame, groups: Sequence[str], ranks: Callable[[Column], Column]) -> DataFrame:
     """Order statistics of grouped values.
 
-    ``counts`` holds ``groups``, ``_v`` (an orderable number, no NULLs) and
+    ``counts`` holds ``groups``, ``_v`` (an orderable value, no NULLs) and
     ``_c`` (rows holding that value, at least 1), one row per group and
     value.  ``ranks(n)`` builds, from a group's row count ``n``, an array of
     wanted 0-based ranks in ascending value order.  The result has one row
     per group and wanted rank below ``n``: ``groups``, ``_n``, ``_i`` (index
     into the rank array), ``_v`` (the value at that rank) and ``_below``
-    (rows of the group with a smaller value).
+    (rows of the group with a smaller value).  Groups with a NULL are absent.
     """
-    groups = list(groups)
-    before = Window.unboundedPreceding
-    ranges = counts.groupBy(*groups).agg(
-        F.sum("_c").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-
-    # First level: equal-width buckets over each group's range.
-    bucketed = (counts.join(ranges, groups, "inner")
-                .withColumn("_b", _bucket_of("_lo", "_hi", buckets)))
-    by_group = Window.partitionBy(*groups).orderBy("_b")
-    kept = (bucketed.groupBy(*groups, "_b", "_n").agg(F.sum("_c").alias("_bc"))
-            .withColumn("_first", F.coalesce(F.sum("_bc").over(by_group.rowsBetween(before, -1)),
-                                             F.lit(0)))
-            .withColumn("_ranks", ranks(F.col("_n")).cast("array<bigint>"))
-            .where(_holds_a_rank("_first", "_bc"))
-            .select(*groups, "_b", "_n", "_first", "_ranks"))
-
-    # Second level: equal-width sub-buckets over each kept bucket's own range.
-    level1 = groups + ["_b"]
-    inside = bucketed.select(*level1, "_v", "_c").join(kept.select(*level1), level1, "left_semi")
-    sub_ranges = inside.groupBy(*level1).agg(F.min("_v").alias("_lo2"), F.max("_v").alias("_hi2"))
-    sub = (inside.join(sub_ranges, level1, "inner")
-           .withColumn("_b2", _bucket_of("_lo2", "_hi2", buckets))
-           .select(*level1, "_b2", "_v", "_c"))
-    by_bucket = Window.partitionBy(*level1).orderBy("_b2")
-    sub_kept = (sub.groupBy(*level1, "_b2").agg(F.sum("_c").alias("_bc2"))
-                .join(kept, level1, "inner")
-                .withColumn("_first2", F.col("_first") + F.coalesce(
-                    F.sum("_bc2").over(by_bucket.rowsBetween(before, -1)), F.lit(0)))
-                .where(_holds_a_rank("_first2", "_bc2"))
-                .select(*level1, "_b2", "_n", "_first2", "_ranks"))
-
-    # Only the kept sub-buckets are ordered value by value.
-    level2 = level1 + ["_b2"]
-    in_sub = Window.partitionBy(*level2).orderBy("_v")
-    ranked = (sub.join(sub_kept, level2, "inner")
-              .withColumn("_end", F.col("_first2") + F.sum("_c").over(
-                  in_sub.rowsBetween(before, 0)) - 1)
-              .withColumn("_start", F.col("_end") - F.col("_c") + 1))
-    return (ranked.select(*groups, "_n", "_v", "_start", "_end",
-                          F.posexplode("_ranks").alias("_i", "_r"))
-            .where((F.col("_r") >= F.col("_start")) & (F.col("_r") <= F.col("_end")))
-            .select(*groups, "_n", F.col("_i").cast("int").alias("_i"), "_v",
-                    F.col("_start").alias("_below")))
+    keys = [*groups, "_part"]
+    rows = range_parts(counts, [*groups, "_v"])
+    group = Window.partitionBy(*groups)
+    earlier = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (rows.groupBy(*keys).agg(F.sum("_c").alias("_size"))
+             .withColumn("_first", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
+             .withColumn("_n", F.sum("_size").over(group))
+             .withColumn("_ranks", ranks(F.col("_n")).cast("array<bigint>")))
+    wanted = parts.where(F.exists("_ranks", lambda r: (r >= F.col("_first")) & (r < F.col("_first") + F.col("_size"))))
+
+    up_to_here = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (rows.join(wanted.drop("_size"), keys)
+              .withColumn("_end", F.col("_first") + F.sum("_c").over(up_to_here))
+              .withColumn("_below", F.col("_end") - F.col("_c")))
+    return (ranked.select(*groups, "_n", "_v", "_below", "_end", F.posexplode("_ranks").alias("_i", "_r"))
+            .where((F.col("_r") >= F.col("_below")) & (F.col("_r") < F.col("_end")))
+            .select(*groups, "_n", "_i", "_v", "_below"))
 
 
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value: str | Column,
-                    probs: Sequence[float], buckets: int = 4096,
-                    prefix: str = "q") -> DataFrame:
+                    probs: Sequence[float], prefix: str = "q") -> DataFrame:
     """One row per group with ``n`` (non-null values) and ``{prefix}0..`` the
     quantiles at ``probs``; groups without values are absent.  NaN counts as
     missing."""
@@ -123,7 +73,7 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value: str | Colum
         return F.array(*[r for p in probs
                          for r in (F.floor(position(n, p)), F.ceil(position(n, p)))])
 
-    hits = values_at_ranks(counts, groups, neighbour_ranks, buckets)
+    hits = values_at_ranks(counts, groups, neighbour_ranks)
     at = hits.groupBy(*groups, "_n").agg(*[
         F.max(F.when(F.col("_i") == k, F.col("_v"))).alias(f"_r{k}") for k in range(2 * len(probs))])
     quantiles = []

@@ -1,11 +1,5 @@
-"""Global positions, latest versions and per-group top-k without a
-single-task window.
-
-A ``row_number()`` over the whole table runs in one task.  Here rows get a
-bucket that is monotone in the sort order (a hash or text prefix); bucket
-sizes form a small table whose running totals give each bucket's first
-position, and the rows are numbered inside their own bucket only.
-"""
+"""Latest versions, per-group top-k and equal-count bins without a single-task
+window."""
 
 from __future__ import annotations
 
@@ -16,43 +10,6 @@ from pyspark.sql import functions as F
 
 from datataller.operators.quantiles import values_at_ranks
 
-# Number of distinct values of :func:`hex_prefix_bucket` with 4 hex digits.
-HEX4_BUCKETS = 1 << 16
-
-
-def hex_prefix_bucket(hex_text: Column, digits: int = 4) -> Column:
-    """Integer value of the first ``digits`` hex digits: monotone in the text
-    order of lower-case hex strings."""
-    return F.conv(F.substring(hex_text, 1, digits), 16, 10).cast("long")
-
-
-def text_prefix_bucket(text: Column, nbytes: int = 3) -> Column:
-    """Integer of the first ``nbytes`` UTF-8 bytes (zero-padded): monotone in
-    code-point order, which is Spark's string order."""
-    first = F.substring(F.encode(text, "UTF-8"), 1, nbytes)
-    return F.conv(F.rpad(F.hex(first), 2 * nbytes, "0"), 16, 10).cast("long")
-
-
-def global_positions(df: DataFrame, bucket: Column, order: Sequence[Column],
-                     out: str = "position", bucket_bound: int | None = None) -> DataFrame:
-    """Add ``out``, the 1-based position of each row in the order ``order``,
-    plus ``_total`` (row count).  ``bucket`` must not decrease along
-    ``order``.  With ``bucket_bound`` (number of possible buckets, at most a
-    million) the bucket table is broadcast; otherwise the optimizer decides."""
-    with_bucket = df.withColumn("_bucket", bucket)
-    sizes = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        "_bucket",
-        F.coalesce(F.sum("_size").over(running), F.lit(0)).alias("_offset"),
-        F.sum("_size").over(Window.partitionBy()).alias("_total"))
-    if bucket_bound is not None and bucket_bound <= 1_000_000:
-        offsets = F.broadcast(offsets)
-    inner = Window.partitionBy("_bucket").orderBy(*order)
-    return (with_bucket.join(offsets, "_bucket", "inner")
-            .withColumn(out, F.col("_offset") + F.row_number().over(inner))
-            .drop("_bucket", "_offset"))
-
 
 def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the row that is greatest in ``order`` (compared

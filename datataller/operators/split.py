@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from datataller.operators.ranking import HEX4_BUCKETS, global_positions, hex_prefix_bucket
+from datataller.operators.ordering import global_positions
 
 
 def split_key(id_col: str, seed: int) -> F.Column:
@@ -19,11 +19,8 @@ def train_test_split(df: DataFrame, id_col: str, test_size: float = 0.3,
                      seed: int = 42, out: str = "is_test") -> DataFrame:
     """Add ``is_test``: true for exactly ``ceil(test_size * n)`` rows, those
     with the smallest split key (ties by smaller id).  Ids must be unique.
-    The count and the cut are computed inside the plan; no row order,
-    partitioning or file layout changes the result."""
-    key = split_key(id_col, seed)
-    ranked = global_positions(
-        df.withColumn("_key", key), hex_prefix_bucket(F.col("_key")),
-        [F.col("_key"), F.col(id_col)], out="_pos", bucket_bound=HEX4_BUCKETS)
+    No row order, partitioning or file layout changes the result, which is
+    stored once and can be read often."""
+    ranked = global_positions(df.withColumn("_key", split_key(id_col, seed)), ["_key", id_col], out="_pos")
     cut = F.ceil(F.col("_total").cast("decimal(38,0)") * F.lit(Decimal(str(test_size))))
     return ranked.withColumn(out, F.col("_pos") <= cut).drop("_key", "_pos", "_total")

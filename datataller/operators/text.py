@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from datataller.functions.text import tokens
-from datataller.operators.ranking import global_positions, text_prefix_bucket
+from datataller.operators.ordering import global_positions
 
 
 def tokenize(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -37,8 +37,7 @@ def vocabulary_from_counts(counts: DataFrame) -> DataFrame:
     """Vocabulary of an ``(id, term, n)`` table, see :func:`vocabulary`."""
     per_term = counts.groupBy("term").agg(
         F.count(F.lit(1)).alias("documents"), F.sum("n").alias("occurrences"))
-    ranked = global_positions(per_term, text_prefix_bucket(F.col("term")),
-                              [F.col("term")], out="_pos")
+    ranked = global_positions(per_term, ["term"], out="_pos")
     return ranked.select("term", (F.col("_pos") - 1).alias("term_index"),
                          "documents", "occurrences")
 

@@ -70,8 +70,10 @@ def churn_model_weights_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def churn_scoring(df: DataFrame, weights: DataFrame | None = None) -> DataFrame:
     """Every record with its split flag, margin, probability and class."""
-    w = weights_dict(weights if weights is not None else churn_model_weights(df))
-    return (logistic_predict(holdout_split(df), w)
+    split = holdout_split(df)
+    if weights is None:
+        weights = logistic_fit(split.where(~F.col("is_test")), FEATURES, LABEL)
+    return (logistic_predict(split, weights_dict(weights))
             .select("customer_id", "is_test", "churn", "margin", "probability", "prediction"))
 
 

@@ -133,7 +133,7 @@ class MessageModel:
 def fit_message_model(df: DataFrame, alpha: float = 1.0) -> MessageModel:
     """Split labelled messages (seeded 70/30 by id), build the vocabulary of
     all labelled messages and fit naive Bayes on the training rows."""
-    lab = labelled(df).select(ID, TEXT, LABEL)
+    lab = labelled(df).select(ID, LABEL)
     split = train_test_split(lab, ID, TEST_SIZE, SEED)
     # Token counts feed the vocabulary, the fit and every prediction, so they
     # are kept (memory, then disk) instead of re-tokenising each time.

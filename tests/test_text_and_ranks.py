@@ -3,10 +3,9 @@ import random
 import numpy as np
 import pytest
 
-from pyspark.sql import functions as F
-
 from datataller.functions.text import month_ordinal
-from datataller.operators.ranking import equal_count_bins, global_positions, text_prefix_bucket
+from datataller.operators.ordering import global_positions, range_parts
+from datataller.operators.ranking import equal_count_bins
 from datataller.operators.text import tokenize, vocabulary
 
 
@@ -35,11 +34,23 @@ def test_global_positions_match_sort(spark):
     rng = random.Random(3)
     vals = ["".join(rng.choice("abcñé") for _ in range(rng.randint(1, 4))) for _ in range(300)]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "id long, v string").repartition(5)
-    got = global_positions(df, text_prefix_bucket(F.col("v")), [F.col("v"), F.col("id")], out="pos")
+    got = global_positions(df, ["v", "id"], out="pos")
     expect = {i: p + 1 for p, (v, i) in enumerate(sorted((v, i) for i, v in enumerate(vals)))}
     assert {r.id: r.pos for r in got.collect()} == expect
 
 
+def test_terms_with_a_common_start_spread_over_parts(spark):
+    terms = spark.range(4000).selectExpr("concat('claim', lpad(cast(id as string), 6, '0')) as term")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        sizes = [r["count"] for r in range_parts(terms, ["term"]).groupBy("_part").count().collect()]
+        positions = global_positions(terms, ["term"]).where("position != cast(substr(term, 6) as long) + 1")
+        assert positions.count() == 0
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", True)
+    assert len(sizes) == 4 and max(sizes) < 2000
+
+
 def test_month_ordinal(spark):
     df = spark.createDataFrame([(" enero ",), ("DICIEMBRE",), ("Mayo",), ("Mayoo",), (None,)], "m string")
     assert [r[0] for r in df.select(month_ordinal("m")).collect()] == [1, 12, 5, None, None]
