@@ -29,6 +29,12 @@ def strip_outer_space(c: Column | str) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
+def name_key(c: str) -> Column:
+    """Grouping key of a free-typed name: outer white space removed,
+    inner runs of white space made one blank, lower case."""
+    return F.lower(F.regexp_replace(strip_outer_space(c), r"\s+", " "))
+
+
 def month_ordinal(label: Column | str) -> Column:
     """Calendar number 1..12 of a Spanish month label, ignoring case and outer
     white space; NULL for anything else."""

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from datataller.operators.aggregates import describe_numeric
 from datataller.operators.quantiles import exact_quantiles
 from datataller.operators.reports import kpi_table
+from datataller.plans.readings import readings_dedup
+from datataller.session import fresh_path
 from datataller.sources.tables import read_table
 
 PROFILE_FIELDS = ["customer_id", "age", "purchases", "total_value"]
@@ -142,3 +144,53 @@ UNION ALL SELECT 'purchases_by_customer', NULL, CAST(customer_id AS VARCHAR), 'p
 
 def customer_profile_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return customer_profile_report(profiles(spark, base_dir))
+
+
+def customer_overview(profiles: DataFrame, usage: DataFrame, churn: DataFrame, readings: DataFrame,
+                      messages: DataFrame) -> DataFrame:
+    """All that is known about each customer in any of the five tables.
+
+    Their columns are stacked and summed once by ``customer_id``, partly before
+    the shuffle, so a customer with very many readings is no hot spot."""
+    known = ["city", "purchases", "total_value", "declared_kwh", "churn"]  # one row at most holds each of them
+    declared = F.when(~F.isnan("monthly_kwh"), F.col("monthly_kwh")).alias("declared_kwh")
+    parts = [profiles.select("customer_id", "city", "purchases", "total_value"),
+             usage.select("customer_id", declared), churn.select("customer_id", "churn"),
+             readings_dedup(readings).select("customer_id", F.lit(1).alias("readings"), "kwh", F.col("read_at").alias("last_read_at")),
+             messages.select("customer_id", F.lit(1).alias("messages"), F.col("received_at").alias("last_message_at"))]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part, allowMissingColumns=True)
+
+    def total(name: str) -> F.Column:
+        return F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name)
+
+    return rows.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        *(F.max(name).alias(name) for name in known), total("readings"), total("kwh"),
+        F.max("last_read_at").alias("last_read_at"), total("messages"), F.max("last_message_at").alias("last_message_at"))
+
+
+CUSTOMER_OVERVIEW_SQL = """
+WITH r AS (SELECT customer_id, count(*) AS readings, sum(kwh) AS kwh, max(read_at) AS last_read_at
+           FROM (SELECT DISTINCT * FROM meter_readings) GROUP BY 1),
+m AS (SELECT customer_id, count(*) AS messages, max(received_at) AS last_message_at FROM support_messages GROUP BY 1),
+ids AS (SELECT customer_id FROM customer_profiles UNION SELECT customer_id FROM customer_usage
+        UNION SELECT customer_id FROM churn_records UNION SELECT customer_id FROM r UNION SELECT customer_id FROM m)
+SELECT customer_id, p.city, p.purchases, p.total_value,
+       CASE WHEN NOT isnan(u.monthly_kwh) THEN u.monthly_kwh END AS declared_kwh, c.churn,
+       coalesce(r.readings, 0) AS readings, CAST(coalesce(r.kwh, 0) AS BIGINT) AS kwh, r.last_read_at,
+       coalesce(m.messages, 0) AS messages, m.last_message_at
+FROM ids LEFT JOIN customer_profiles p USING (customer_id) LEFT JOIN customer_usage u USING (customer_id)
+LEFT JOIN churn_records c USING (customer_id) LEFT JOIN r USING (customer_id) LEFT JOIN m USING (customer_id)
+WHERE customer_id IS NOT NULL
+"""
+
+
+def customer_overview_job(spark: SparkSession, base_dir: str, location: str | None = None) -> DataFrame:
+    """Writes the overview as Parquet into ``location`` (replacing it; a new folder
+    by default) and returns it as read back."""
+    tables = (read_table(spark, base_dir, name) for name in (
+        "customer_profiles", "customer_usage", "churn_records", "meter_readings", "support_messages"))
+    location = location or fresh_path(spark, "customer_overview")
+    customer_overview(*tables).write.mode("overwrite").parquet(location)
+    return spark.read.parquet(location)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from datataller.functions.text import TOKEN_PATTERN, tokens
@@ -142,7 +142,7 @@ def fit_message_model(df: DataFrame, alpha: float = 1.0) -> MessageModel:
     vocab = vocabulary_from_counts(lab_counts).persist(StorageLevel.MEMORY_AND_DISK)
     counts = all_counts.join(vocab.select("term"), "term", "left_semi")
     train = split.where(~F.col("is_test")).select(ID, LABEL)
-    train_counts = counts.join(train.select(ID), ID, "left_semi")
+    train_counts = all_counts.join(train.select(ID), ID, "left_semi")
     model = naive_bayes_fit(train, train_counts, vocab, ID, LABEL, alpha)
     return MessageModel(split, vocab, counts, model, (all_counts, vocab))
 
@@ -369,6 +369,46 @@ def message_volume_by_channel_job(spark: SparkSession, base_dir: str) -> DataFra
     return message_volume_by_channel(messages(spark, base_dir))
 
 
+def support_contact_episodes(df: DataFrame, gap_days: int = 7) -> DataFrame:
+    """Each customer's messages as episodes; one ends where the customer's next
+    message comes more than ``gap_days`` days later.
+
+    Messages within the same ``gap_days`` calendar days are never that far apart,
+    so they are summed first, and only these sums are put in order: a customer
+    with very many messages is no hot spot."""
+    block = F.floor(F.datediff("received_at", F.lit("1970-01-01")) / gap_days)
+    sums = (df.where(F.col("customer_id").isNotNull()).groupBy("customer_id", block.alias("_block"))
+            .agg(F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"),
+                 F.count(F.lit(1)).alias("messages"), F.collect_set("channel").alias("channels"),
+                 F.collect_set(LABEL).alias("categories")))
+    in_order = Window.partitionBy("customer_id").orderBy("_block")
+    pause_ends = F.lag("last_at").over(in_order) + F.make_dt_interval(F.lit(gap_days))
+    starts = F.coalesce(F.col("first_at") > pause_ends, F.lit(True))
+    numbered = sums.withColumn("_starts", starts.cast("int")).withColumn("episode", F.sum("_starts").over(in_order).cast("int"))
+
+    def distinct(sets: str) -> F.Column:
+        return F.size(F.array_distinct(F.flatten(F.collect_list(sets)))).cast("bigint").alias(sets)
+
+    return numbered.groupBy("customer_id", "episode").agg(
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("messages").alias("messages"),
+        distinct("channels"), distinct("categories"))
+
+
+SUPPORT_CONTACT_EPISODES_SQL = """
+WITH m AS (SELECT *, lag(received_at) OVER (PARTITION BY customer_id ORDER BY received_at) AS before
+           FROM support_messages WHERE customer_id IS NOT NULL),
+e AS (SELECT *, CAST(sum(CASE WHEN before IS NULL OR received_at > before + INTERVAL 7 DAY THEN 1 ELSE 0 END)
+                     OVER (PARTITION BY customer_id ORDER BY received_at) AS INTEGER) AS episode FROM m)
+SELECT customer_id, episode, min(received_at) AS first_at, max(received_at) AS last_at, count(*) AS messages,
+       count(DISTINCT channel) AS channels, count(DISTINCT category) AS categories
+FROM e GROUP BY 1, 2
+"""
+
+
+def support_contact_episodes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return support_contact_episodes(messages(spark, base_dir))
+
+
 def csv_round_trip(df: DataFrame, path: str) -> DataFrame:
     """Write the messages as CSV into ``path`` (replacing it) and read them
     back with the table's schema."""

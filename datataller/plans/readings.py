@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from datataller.functions.text import MONTH_NAMES, is_exact_month_label, month_ordinal, strip_outer_space
+from datataller.functions.text import MONTH_NAMES, is_exact_month_label, month_ordinal, name_key
 from datataller.operators.aggregates import approx_describe_numeric, describe_numeric
 from datataller.session import fresh_path
 from datataller.sources.tables import SCHEMAS, read_table
@@ -396,12 +396,6 @@ def late_reading_lag_histogram_job(spark: SparkSession, base_dir: str) -> DataFr
     return late_reading_lag_histogram(readings(spark, base_dir))
 
 
-def name_key(c: str) -> Column:
-    """Grouping key of a free-typed place name: outer white space removed,
-    inner runs of white space made one blank, lower case."""
-    return F.lower(F.regexp_replace(strip_outer_space(c), r"\s+", " "))
-
-
 def town_name_variants(df: DataFrame, col: str = "town") -> DataFrame:
     """Per normalised name: the distinct raw spellings it absorbs (sorted),
     how many there are and the rows they cover.  Rows are first counted per

@@ -327,6 +327,42 @@ def sales_fact_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return sales_fact_upsert(sales(spark, base_dir), fresh_path(spark, "sales_fact_log"))
 
 
+# ------------------------------------------------------------------ history
+
+def merge_sales_history(source: DataFrame, history_log: str, delivery: str | None = None) -> None:
+    """Add every version in one delivery to the history log.  Deliveries may
+    overlap, repeat and come in any order."""
+    versions.write_delivery(source.select(*SALE_COLUMNS).distinct(), history_log, delivery)
+
+
+def sales_history(spark: SparkSession, history_log: str) -> DataFrame:
+    """Every version of each sale with its number and the time it was valid until.
+
+    Periods follow from the versions merged so far, so one that arrives late takes
+    its place and closes the one before it.  The sales as known at time ``t`` are
+    the rows with ``loaded_at <= t`` and ``valid_to`` null or after ``t``."""
+    log = versions.read_log(spark, history_log, SCHEMAS["retail_sales"]).drop(versions.BATCH_COLUMN)
+    in_order = Window.partitionBy("sale_id").orderBy("loaded_at")
+    valid_to = F.lead("loaded_at").over(in_order)
+    return log.dropDuplicates(["sale_id", "loaded_at"]).select(
+        "sale_id", F.row_number().over(in_order).alias("version"), *SALE_COLUMNS[1:],
+        valid_to.alias("valid_to"), valid_to.isNull().alias("is_current"))
+
+
+SALES_HISTORY_SQL = """
+SELECT sale_id, CAST(row_number() OVER w AS INTEGER) AS version, customer_name, city, product, sale_date, amount,
+       loaded_at, lead(loaded_at) OVER w AS valid_to, lead(loaded_at) OVER w IS NULL AS is_current
+FROM (SELECT DISTINCT * FROM retail_sales) WINDOW w AS (PARTITION BY sale_id ORDER BY loaded_at)
+"""
+
+
+def sales_history_job(spark: SparkSession, base_dir: str, history_log: str | None = None) -> DataFrame:
+    """``history_log``: the log that earlier loads wrote; a new one by default."""
+    history_log = history_log or fresh_path(spark, "sales_history")
+    merge_sales_history(sales(spark, base_dir), history_log)
+    return sales_history(spark, history_log)
+
+
 # ------------------------------------------------------------------ retention
 
 def customer_retention_by_cohort(df: DataFrame) -> DataFrame:

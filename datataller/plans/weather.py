@@ -3,20 +3,23 @@ daily and hourly series, fetch health and a merged current-weather table.
 
 Replies are parsed with column expressions only (see
 ``functions.weather``), so bad replies become rows with an ``error`` and
-never stop a job.  The locations table does not grow with the replies; it
-is broadcast once its row count is checked (``operators.joins``).
+never stop a job.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from datataller.functions.charset import declared_charset, decode_bytes
 from datataller.functions.weather import weather_fields
 from datataller.operators.ranking import latest_by_key
 from datataller.session import fresh_path
 from datataller.sources import versions
 from datataller.sources.csv import csv_scan, csv_sink
+from datataller.sources.http import Transport, http_fetch, location_urls
 from datataller.sources.tables import read_table
 
 INGEST_SCHEMA = ("response_id bigint, location_id bigint, fetched_at timestamp_ntz, "
@@ -217,3 +220,76 @@ FROM best b LEFT JOIN weather_locations l USING (location_id)
 def current_weather_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return current_weather_table(responses(spark, base_dir), locations(spark, base_dir),
                                  fresh_path(spark, "current_weather"))
+
+
+# ------------------------------------------------------------ refresh
+
+REFRESH_SCHEMA = ("location_id bigint, location_name string, response_id bigint, status int, temperature double, "
+                  "windspeed double, winddirection bigint, observed_at timestamp_ntz, error string")
+# Takes the locations to ask for and returns location_id, response_id, status and
+# body (text) of each reply.
+ReplySource = Callable[[DataFrame], DataFrame]
+
+
+def web_replies(endpoint: str, transport: Transport | None = None, partitions: int = 8) -> ReplySource:
+    """Replies of a weather API at ``endpoint``, with at most ``partitions``
+    requests at a time.  They have no ``response_id``."""
+    def ask(locs: DataFrame) -> DataFrame:
+        fetched = http_fetch(location_urls(locs, endpoint), "url", transport, partitions)
+        text, _ = decode_bytes("body", declared_charset("content_type"))
+        return fetched.select("location_id", F.lit(None).cast("bigint").alias("response_id"), "status", text.alias("body"))
+    return ask
+
+
+def recorded_replies(df: DataFrame) -> ReplySource:
+    """Replies recorded earlier: each location's latest one."""
+    def ask(locs: DataFrame) -> DataFrame:
+        asked = df.join(locs.select("location_id"), "location_id", "left_semi")
+        return latest_by_key(asked.select("location_id", "response_id", "fetched_at", "status", "body"),
+                             ["location_id"], ["fetched_at", "response_id"])
+    return ask
+
+
+def store_replies(locs: DataFrame, source: ReplySource, path: str) -> None:
+    """Ask ``source`` once for every active location and store the raw replies in
+    the new folder ``path``."""
+    active = locs.where("active").dropDuplicates(["location_id"])
+    source(active).select("location_id", "response_id", "status", "body").write.parquet(path)
+
+
+def weather_of_stored_replies(locs: DataFrame, path: str) -> DataFrame:
+    """One row per active location from the replies stored in ``path``: the weather,
+    or an error where the reply is missing or unreadable.  Sends no request."""
+    replies = locs.sparkSession.read.schema("location_id bigint, response_id bigint, status int, body string").parquet(path)
+    active = locs.where("active").dropDuplicates(["location_id"]).select("location_id", "location_name")
+    return (active.join(replies, "location_id", "left")
+            .select("location_id", "location_name", "response_id", "status", weather_fields("status", "body").alias("_w"))
+            .select("location_id", "location_name", "response_id", "status", "_w.*"))
+
+
+def weather_refresh(locs: DataFrame, source: ReplySource, replies_path: str, csv_dir: str) -> DataFrame:
+    """Current weather of every active location: fetch, store, then parse what is
+    stored.  The rows are written as CSV into ``csv_dir`` (replacing it) and
+    returned as read back."""
+    store_replies(locs, source, replies_path)
+    csv_sink(weather_of_stored_replies(locs, replies_path), csv_dir)
+    return csv_scan(locs.sparkSession, csv_dir, REFRESH_SCHEMA)
+
+
+WEATHER_REFRESH_SQL = f"""
+WITH ing AS ({WEATHER_INGEST_SQL}),
+latest AS (SELECT response_id FROM weather_responses QUALIFY row_number() OVER (
+             PARTITION BY location_id ORDER BY fetched_at DESC, response_id DESC) = 1),
+replies AS (SELECT i.*, w.status FROM ing i JOIN latest USING (response_id) JOIN weather_responses w USING (response_id))
+SELECT l.location_id, l.location_name, r.response_id, r.status, r.temperature, r.windspeed, r.winddirection, r.observed_at,
+       CASE WHEN r.response_id IS NULL THEN 'no reply' ELSE r.error END AS error
+FROM weather_locations l LEFT JOIN replies r USING (location_id) WHERE l.active
+"""
+
+
+def weather_refresh_job(spark: SparkSession, base_dir: str, csv_dir: str | None = None, endpoint: str | None = None) -> DataFrame:
+    """Asks the API at ``endpoint``; without one, the recorded replies answer.
+    ``csv_dir``: where the CSV files go; a new folder by default."""
+    source = web_replies(endpoint) if endpoint else recorded_replies(responses(spark, base_dir))
+    return weather_refresh(locations(spark, base_dir), source, fresh_path(spark, "weather_replies"),
+                           csv_dir or fresh_path(spark, "weather_refresh"))

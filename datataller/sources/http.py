@@ -20,6 +20,8 @@ from datataller.session import ship_package
 
 Transport = Callable[[str], tuple[int, str | None, bytes | None]]
 FETCH_SCHEMA = "status int, content_type string, body binary, error string"
+# Replies that a task holds in memory before it passes them on.
+REPLIES_PER_CHUNK = 32
 
 
 def urllib_transport(timeout: float = 10.0) -> Transport:
@@ -46,27 +48,21 @@ def http_fetch(df: DataFrame, url_col: str, transport: Transport | None = None,
     out_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields) \
         + ", " + FETCH_SCHEMA
 
+    def reply(url: str) -> tuple[int | None, str | None, bytes | None, str | None]:
+        try:
+            status, content_type, body = get(url)
+        except Exception as exc:
+            return None, None, None, f"{type(exc).__name__}: {exc}"
+        return status, content_type, body, None if 200 <= int(status) < 300 else f"http status {status}"
+
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            status, ctype, body, error = [], [], [], []
-            for url in pdf[url_col]:
-                try:
-                    s, c, b = get(url)
-                    status.append(s)
-                    ctype.append(c)
-                    body.append(b)
-                    error.append(None if 200 <= int(s) < 300 else f"http status {s}")
-                except Exception as exc:
-                    status.append(None)
-                    ctype.append(None)
-                    body.append(None)
-                    error.append(f"{type(exc).__name__}: {exc}"[:500])
-            out = pdf.copy()
-            out["status"] = pd.array(status, dtype="Int32")
-            out["content_type"] = ctype
-            out["body"] = body
-            out["error"] = error
-            yield out
+            for start in range(0, len(pdf), REPLIES_PER_CHUNK):
+                out = pdf.iloc[start:start + REPLIES_PER_CHUNK].copy()
+                status, content_type, body, error = zip(*map(reply, out[url_col]))
+                out["status"] = pd.array(status, dtype="Int32")
+                out["content_type"], out["body"], out["error"] = content_type, body, error
+                yield out
 
     source = df.repartition(partitions) if partitions else df
     return source.mapInPandas(fetch, out_schema)

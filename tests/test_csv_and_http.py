@@ -1,7 +1,8 @@
 import datetime as dt
+import json
+import os
 
-from pyspark.sql import functions as F
-
+from datataller.plans import weather
 from datataller.sources.csv import csv_scan, csv_scan_missing_tokens, csv_sink
 from datataller.sources.http import http_fetch
 from datataller.sources.tables import SCHEMAS
@@ -46,3 +47,25 @@ def test_http_fetch_records_errors(spark):
     assert got[1].status == 200 and got[1].error is None and bytes(got[1].body) == b"hello"
     assert got[2].status == 404 and got[2].error == "http status 404"
     assert got[3].status is None and "TimeoutError" in got[3].error
+
+
+def test_each_location_is_asked_once(spark, scratch):
+    os.mkdir(f"{scratch}/requests")
+
+    def transport(url):  # made-up replies; every request leaves a file
+        with open(f"{scratch}/requests/{os.urandom(8).hex()}", "w") as f:
+            f.write(url)
+        if "latitude=2.0" in url:
+            return 500, "text/plain", b"broken"
+        body = {"current_weather": {"temperature": 20.5, "windspeed": 3, "winddirection": 90, "time": "2024-01-01T12:00"}}
+        return 200, "application/json", json.dumps(body).encode()
+
+    places = [(i, f"place {i}", float(i), 5.0, 0.0, i != 3) for i in range(1, 5)]
+    locs = spark.createDataFrame(places, SCHEMAS["weather_locations"])
+    source = weather.web_replies("https://weather.invalid/v1", transport, partitions=2)
+    table = weather.weather_refresh(locs, source, f"{scratch}/replies", f"{scratch}/csv")
+    again = weather.weather_of_stored_replies(locs, f"{scratch}/replies")
+    for found in (table, table, again):
+        assert sorted((r.location_id, r.status, r.temperature, r.error) for r in found.collect()) == [
+            (1, 200, 20.5, None), (2, 500, None, "http status 500"), (4, 200, 20.5, None)]
+    assert len(os.listdir(f"{scratch}/requests")) == 3

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from datataller.plans import readings, sales, weather
+from datataller.plans import readings, sales, star, weather
 from tests.oracle import assert_same, duck, rows_of_duck, rows_of_spark
 
 
@@ -75,3 +75,29 @@ def test_two_deliveries_of_one_day_are_both_kept(spark, data_root, scratch, orde
     readings.incremental_readings_load(spark, meter.where(F.col("reading_id") % 2 == order[0]), year, *places)
     loaded = readings.incremental_readings_load(spark, meter, year, *places)
     assert_same(rows_of_spark(loaded), rows_of_duck(con, readings.METER_READINGS_LOAD_SQL))
+
+
+def test_late_versions_take_their_place_in_the_history(spark, data_root, scratch):
+    folder, log = os.path.join(data_root, "odd"), f"{scratch}/history"
+    src = sales.sales(spark, folder)
+    late = F.pmod(F.xxhash64("sale_id", "loaded_at"), F.lit(3)) == 0
+    sales.merge_sales_history(src.where(~late), log, "first")
+    sales.merge_sales_history(src.where(late), log)
+    sales.merge_sales_history(src.where(~late), log, "first")
+    assert_same(rows_of_spark(sales.sales_history(spark, log)), rows_of_duck(duck(folder), sales.SALES_HISTORY_SQL))
+
+
+def test_star_members_keep_their_keys(spark, scratch):
+    columns = "sale_id long, customer_name string, city string, product string, sale_date date, amount long"
+    names = [(1, "Ana", " Ciudad  Uno", "Libro"), (2, "ANA ", "ciudad uno", None), (3, "Aná", "Dos", "  ")]
+    later = [*names, (4, "Aaron", "DOS", "libro"), (5, None, "Antes", "Copa")]
+
+    def load(rows):
+        df = spark.createDataFrame([(*row, None, 1) for row in rows], columns)
+        return {r.sale_id: (r.customer_key, r.city_key, r.product_key) for r in star.star_load(df, "own_star", scratch).collect()}
+
+    first, second = load(names), load(later)
+    assert {i: second[i] for i in first} == first == load(names)
+    members = [len({keys[k] for keys in second.values()}) for k in range(3)]
+    assert members == [4, 3, 3] and first[1][:2] == first[2][:2] and first[2][2] == first[3][2] and second[4][2] == first[1][2]
+    assert [spark.table(f"own_star_{name}").count() for name in star.DIMENSIONS] == members

@@ -65,6 +65,10 @@ CASES.update({
     "csv_round_trip": (M.csv_round_trip_job, M.CSV_ROUND_TRIP_SQL),
 })
 CASES.update({
+    "weather_refresh": (W.weather_refresh_job, W.WEATHER_REFRESH_SQL),
+    "support_contact_episodes": (M.support_contact_episodes_job, M.SUPPORT_CONTACT_EPISODES_SQL),
+    "customer_overview": (P.customer_overview_job, P.CUSTOMER_OVERVIEW_SQL),
+    "sales_history": (S.sales_history_job, S.SALES_HISTORY_SQL),
     "weather_ingest": (W.weather_ingest_job, W.WEATHER_INGEST_SQL),
     "weather_daily_summary": (W.weather_daily_summary_job, W.WEATHER_DAILY_SUMMARY_SQL),
     "weather_hourly_series": (W.weather_hourly_series_job, W.WEATHER_HOURLY_SERIES_SQL),
