@@ -1,77 +1,71 @@
 """Streaming per-city sales totals with corrections applied.
 
-Each micro-batch keeps its latest version of every sale, compares it with
-the newest version stored by earlier batches, and turns every change into
-deltas: +1 sale and +amount at the new city, -1 and -amount at the city of
-the version it replaces.  Versions and deltas are written under the batch
-id, and the stored state is read only from earlier batches, so a replayed
-batch recomputes and replaces exactly the same rows.
+The stream keeps the newest version of every sale as keyed state, so a
+micro-batch touches only the sales that it holds.  Every change becomes deltas:
++1 sale and +amount at the new city, -1 and -amount at the city of the version
+it replaces.  Deltas are summed by city and stored under the batch id, so a
+replayed batch replaces exactly the rows that it wrote before.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from datataller.operators.ranking import latest_by_key
+from datataller.session import ship_package
 from datataller.sources import versions
 from datataller.sources.tables import SCHEMAS
-from datataller.streaming.common import batch_number, read_landing, run_until_caught_up, start_batches
+from datataller.streaming.common import read_landing, run_until_caught_up, start_batches
 
 DELTA_SCHEMA = T.StructType([T.StructField("city", T.StringType()),
                              T.StructField("sales", T.LongType()),
                              T.StructField("total_amount", T.LongType())])
 
 
-def _deltas(spark: SparkSession, batch: DataFrame, batch_id: int, version_log: str) -> tuple[DataFrame, DataFrame]:
-    current = latest_by_key(batch, ["sale_id"], ["loaded_at"])
-    log = versions.read_if_present(spark, version_log, versions.log_schema(SCHEMAS["retail_sales"]))
-    if log is None:
-        winners = current
-        retract = spark.createDataFrame([], "city string, amount long")
-    else:
-        stored = (log.where(batch_number() < batch_id).drop(versions.BATCH_COLUMN)
-                  .join(current.select("sale_id"), "sale_id", "left_semi"))
-        prev = latest_by_key(stored, ["sale_id"], ["loaded_at"]).select("sale_id", F.col("loaded_at").alias("_prev_at"),
-                               F.col("city").alias("_prev_city"), F.col("amount").alias("_prev_amount"))
-        joined = current.join(prev, "sale_id", "left")
-        newer = joined.where(F.col("_prev_at").isNull() | (F.col("loaded_at") > F.col("_prev_at")))
-        winners = newer.select(*current.columns)
-        retract = newer.where(F.col("_prev_at").isNotNull()).select(
-            F.col("_prev_city").alias("city"), F.col("_prev_amount").alias("amount"))
-    plus = winners.select("city", F.lit(1).alias("s"), F.coalesce("amount", F.lit(0)).alias("a"))
-    minus = retract.select("city", F.lit(-1).alias("s"), (-F.coalesce("amount", F.lit(0))).alias("a"))
-    deltas = (plus.unionByName(minus).where(F.col("city").isNotNull()).groupBy("city")
-              .agg(F.sum("s").cast("bigint").alias("sales"), F.sum("a").cast("bigint").alias("total_amount")))
-    return winners, deltas
+def changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Deltas that one sale's arriving versions cause."""
+    before = state.get if state.exists else None
+    newest = before
+    for rows in batches:
+        for version in zip(rows["at"].tolist(), rows["city"].tolist(), rows["amount"].tolist()):
+            if newest is None or version[0] > newest[0]:
+                newest = version
+    if newest is before:
+        return
+    state.update(newest)
+    deltas = [(newest[1], 1, newest[2])] + ([(before[1], -1, -before[2])] if before else [])
+    yield pd.DataFrame(deltas, columns=DELTA_SCHEMA.names)
 
 
-def sales_kpi_stream(spark: SparkSession, landing: str, checkpoint: str, state: str,
+def sales_kpi_stream(spark: SparkSession, landing: str, checkpoint: str, deltas: str,
                      files_per_batch: int | None = None, once: bool = True):
-    """Run the stream over ``landing``; versions and deltas go under
-    ``state``."""
-    stream = read_landing(spark, landing, SCHEMAS["retail_sales"], files_per_batch)
+    """Run the stream over ``landing``; deltas go to the folder ``deltas``."""
+    ship_package(spark)
+    stream = read_landing(spark, landing, SCHEMAS["retail_sales"], files_per_batch).select(
+        "sale_id", F.unix_micros(F.col("loaded_at").cast("timestamp")).alias("at"), "city",
+        F.coalesce("amount", F.lit(0)).alias("amount"))
+    changed = stream.groupBy("sale_id").applyInPandasWithState(
+        changes, DELTA_SCHEMA, "at long, city string, amount long", "append", GroupStateTimeout.NoTimeout)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            winners, deltas = _deltas(spark, batch, batch_id, f"{state}/versions")
-            versions.write_batches(deltas, f"{state}/deltas", F.lit(batch_id))
-            versions.write_batches(winners, f"{state}/versions", F.lit(batch_id))
-        finally:
-            batch.unpersist()
+        by_city = batch.where(F.col("city").isNotNull()).groupBy("city").agg(
+            F.sum("sales").alias("sales"), F.sum("total_amount").alias("total_amount"))
+        versions.write_batches(by_city, deltas, F.lit(batch_id))
 
-    query = start_batches(stream, checkpoint, handle, once=once)
+    query = start_batches(changed, checkpoint, handle, once=once)
     if once:
         run_until_caught_up(query)
     return query
 
 
-def sales_kpis(spark: SparkSession, state: str) -> DataFrame:
+def sales_kpis(spark: SparkSession, deltas: str) -> DataFrame:
     """Current totals per city: the sum of all deltas, cities without a
     current sale left out."""
-    deltas = versions.read_log(spark, f"{state}/deltas", DELTA_SCHEMA)
-    return (deltas.groupBy("city").agg(F.sum("sales").cast("bigint").alias("sales"),
+    return (versions.read_log(spark, deltas, DELTA_SCHEMA).groupBy("city").agg(F.sum("sales").cast("bigint").alias("sales"),
                                        F.sum("total_amount").cast("bigint").alias("total_amount"))
             .where(F.col("sales") > 0))
