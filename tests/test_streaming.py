@@ -48,3 +48,18 @@ def test_sales_kpis_apply_corrections_across_restarts(spark, scratch):
     stream_sales.sales_kpi_stream(spark, f"{scratch}/landing", f"{scratch}/ck", f"{scratch}/state")
     got = {r.city: (r.sales, r.total_amount) for r in stream_sales.sales_kpis(spark, f"{scratch}/state").collect()}
     assert got == {"X": (1, 5), "Y": (2, 16)}
+
+
+def test_hours_close_after_the_allowed_lateness(spark, scratch):
+    def run():
+        stream_readings.hourly_consumption_stream(spark, f"{scratch}/landing", f"{scratch}/ck", f"{scratch}/out")
+
+    schema = SCHEMAS["meter_readings"]
+    land(spark, [reading(1, "A", 5, 0), reading(2, "A", 2, 0), reading(3, "A", 1, 60)], schema, f"{scratch}/landing/b1")
+    run()
+    # day 0 is closed by now, so the late reading is dropped; day 60 closes next
+    land(spark, [reading(4, "A", 9, 0, late_days=61), reading(5, "A", 3, 60), reading(6, "A", 4, 120)], schema,
+         f"{scratch}/landing/b2")
+    run()
+    found = {str(r.hour_start)[:10]: r.kwh for r in spark.read.parquet(f"{scratch}/out").collect()}
+    assert found == {"2024-03-01": 7, "2024-04-30": 4}
