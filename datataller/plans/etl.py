@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from datataller.operators.columns import derive_scaled, drop_incomplete
 from datataller.session import fresh_path
-from datataller.sources.csv import csv_scan, csv_scan_missing_tokens, csv_sink
+from datataller.sources.csv import csv_scan, csv_scan_checked, csv_scan_missing_tokens, csv_sink
 from datataller.sources.tables import SCHEMAS, read_table
 
 OUTPUT_SCHEMA = T.StructType(SCHEMAS["customer_usage"].fields + [T.StructField("yearly_kwh", T.DoubleType())])
@@ -54,3 +54,19 @@ SELECT customer_id, CASE WHEN isnan(age) THEN NULL ELSE age END AS age,
        CASE WHEN town IN ({_TOKEN_LIST_SQL}) THEN NULL ELSE town END AS town
 FROM customer_usage
 """
+
+
+def sales_import(spark: SparkSession, csv_path: str, clean_path: str, quarantine_path: str) -> DataFrame:
+    """Import sales CSV files: good records go to ``clean_path``, typed, the others
+    to ``quarantine_path`` with their text and a reason.  Both are Parquet tables that
+    the import replaces; returns the clean one."""
+    schema = SCHEMAS["retail_sales"]
+    rows = csv_scan_checked(spark, csv_path, schema)
+    rows.where("raw_record is null").select(*schema.names).write.mode("overwrite").parquet(clean_path)
+    as_text = ", ".join(f"`{name}` string" for name in [*schema.names, "_more"])
+    fields = F.from_csv("raw_record", as_text, {"escape": '"'})
+    wrong_count = fields[schema.names[-1]].isNull() | fields["_more"].isNotNull()
+    reason = F.when(wrong_count, f"not {len(schema)} fields").otherwise("a value does not fit its column")
+    bad = rows.where("raw_record is not null").select("raw_record", reason.alias("reason"))
+    bad.write.mode("overwrite").parquet(quarantine_path)
+    return spark.read.schema(schema).parquet(clean_path)

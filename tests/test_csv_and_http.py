@@ -2,7 +2,7 @@ import datetime as dt
 import json
 import os
 
-from datataller.plans import weather
+from datataller.plans import etl, weather
 from datataller.sources.csv import csv_scan, csv_scan_missing_tokens, csv_sink
 from datataller.sources.http import http_fetch
 from datataller.sources.tables import SCHEMAS
@@ -69,3 +69,16 @@ def test_each_location_is_asked_once(spark, scratch):
         assert sorted((r.location_id, r.status, r.temperature, r.error) for r in found.collect()) == [
             (1, 200, 20.5, None), (2, 500, None, "http status 500"), (4, 200, 20.5, None)]
     assert len(os.listdir(f"{scratch}/requests")) == 3
+
+
+def test_malformed_sales_go_to_quarantine(spark, scratch):
+    good = '1,"Ana, B",,Libro,2024-01-02,5,2024-01-03T04:05:06.000007'
+    bad = {"2,Ana,X,Libro,2024-01-02,n/d,2024-01-03T04:05:06.000007": "a value does not fit its column",
+           "3,Ana,X,Libro,2024-02-30,5,2024-01-03T04:05:06.000007": "a value does not fit its column",
+           "4,Ana,X,Libro,2024-01-02,5": "not 7 fields", "5,Ana,X,Libro,2024-01-02,5,2024-01-03T04:05:06.000007,x": "not 7 fields"}
+    with open(f"{scratch}/in.csv", "w") as f:
+        f.write("\n".join([",".join(SCHEMAS["retail_sales"].names), good, *bad, good]) + "\n")
+    clean = etl.sales_import(spark, f"{scratch}/in.csv", f"{scratch}/clean", f"{scratch}/quarantine")
+    row = (1, "Ana, B", None, "Libro", dt.date(2024, 1, 2), 5, dt.datetime(2024, 1, 3, 4, 5, 6, 7))
+    assert [tuple(r) for r in clean.collect()] == [row, row]
+    assert {r.raw_record: r.reason for r in spark.read.parquet(f"{scratch}/quarantine").collect()} == bad
