@@ -17,10 +17,13 @@ from datataller.session import ship_package
 
 from .common import BitFilter, mix, stored, task_base, text_slices, word_digests
 
-# Word positions that count, of windows of up to eleven words.
-MASKS = ((0, 1, 2, 4, 7, 8, 10), (0, 1, 3, 5, 6, 9, 10), (0, 2, 3, 4, 6, 7, 8), (0, 1, 2, 3, 4, 5, 6))
+# Word positions that count, of windows of up to ten words.  Wherever one of seven
+# words is replaced, or two of ten, one of these still fits between them; so every
+# overlap that counts has a seed.
+MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 2, 3, 4, 6), (0, 1, 2, 3, 5, 6), (0, 1, 2, 4, 5, 6),
+         (0, 1, 3, 4, 5, 6), (0, 2, 3, 4, 5, 6), (0, 1, 2, 5, 7, 8), (0, 1, 2, 4, 7, 9))
 MIN_WORDS = 13
-SIMILARITY = 0.8
+SAME_PERCENT = 80
 
 
 def seed_keys(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -76,14 +79,17 @@ def _seeded(rows: DataFrame, wanted: BitFilter | None) -> DataFrame:
 
 
 def _longest_overlap(doc: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int]:
-    """Best aligned stretch: its first word in the document, its length and its
-    equal words.  A replaced word must be outweighed by four equal ones."""
+    """Longest aligned stretch with 80% equal words: its first word in the
+    document, its length and its equal words."""
     first, last = max(0, -shift), min(len(item), len(doc) - shift)
     same = doc[first + shift:last + shift] == item[first:last]
-    total = np.concatenate(([0], np.cumsum(np.where(same, 1.0 - SIMILARITY, -SIMILARITY))))
-    low = np.minimum.accumulate(total)
-    end = int(np.argmax(total - low))
-    start = int(np.argmax(total[:end + 1] == low[end]))
+    # A stretch has enough equal words where this sum does not fall from its start to its end.
+    total = np.concatenate(([0], np.cumsum(np.where(same, 100 - SAME_PERCENT, -SAME_PERCENT))))
+    starts = np.searchsorted(-np.minimum.accumulate(total), -total)
+    lengths = np.arange(len(total)) - starts
+    ends = np.flatnonzero(lengths == lengths.max())
+    end = int(ends[np.argmax(total[ends] - total[starts[ends]])])
+    start = int(starts[end])
     return first + shift + start, end - start, int(same[start:end].sum())
 
 
@@ -122,7 +128,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             for at, shift in enumerate(batch.column("shift").to_pylist()):
                 item = b[at].values.to_numpy()
                 start, length, same = _longest_overlap(a[at].values.to_numpy(), item, shift)
-                if length >= min(MIN_WORDS, len(item)) and same >= SIMILARITY * length:
+                if length >= min(MIN_WORDS, len(item)):
                     found.append((at, start, length, same))
             at, *values = zip(*found) if found else ((), (), (), ())
             part = batch.select(["doc_id", "item_id"]).take(pa.array(at, pa.int64()))
@@ -130,7 +136,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                                              ["doc_id", "item_id", "start", "length", "same"])
 
     checked = hits.mapInArrow(verify, "doc_id long, item_id long, start long, length long, same long")
-    best = F.max(F.struct("same", "length", "start")).alias("best")
+    best = F.max(F.struct("length", "same", "start")).alias("best")
     return checked.groupBy("doc_id", "item_id").agg(best).select(
         "doc_id", "item_id", "best.start", "best.length", "best.same")
 

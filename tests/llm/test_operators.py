@@ -98,6 +98,37 @@ def test_benchmark_passages_are_found_with_replaced_words(spark):
     assert decontamination.benchmark_overlaps(docs, benchmark.where("false")).count() == 0
 
 
+def longest_overlap_by_hand(text, item):
+    """Length and equal words of the longest stretch of 13 words or the whole item, 80% of them equal."""
+    a, b, best = text.split(), item.split(), (0, 0)
+    for shift in range(-len(b), len(a)):
+        same = [a[k + shift] == b[k] for k in range(max(0, -shift), min(len(b), len(a) - shift))]
+        for start in range(len(same)):
+            for end in range(start + min(13, len(b)), len(same) + 1):
+                if 5 * sum(same[start:end]) >= 4 * (end - start):
+                    best = max(best, (end - start, sum(same[start:end])))
+    return best
+
+
+def test_short_overlaps_equal_brute_force(spark):
+    rng = random.Random(6)
+    items = [made_up_text(200 + n, n) for n in (7, 10, 13, 16, 20, 30)]
+    texts = []
+    for number, item in enumerate(items):
+        count = len(item.split())
+        edges = [[1, count - 2], [0, count - 1], [2, 3], [3, count - 4]]
+        for places in edges + [rng.sample(range(count), rng.randint(1, count // 5 + 1)) for _ in range(8)]:
+            words = item.split()
+            for place in places:
+                words[place] = "replaced"
+            texts.append(" ".join([made_up_text(300 + len(texts), 6), *words, made_up_text(400 + len(texts), 6)]))
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.length, r.same)
+             for r in decontamination.benchmark_overlaps(documents(spark, texts), benchmark).collect()}
+    expected = {(i, j): longest_overlap_by_hand(text, item) for i, text in enumerate(texts) for j, item in enumerate(items)}
+    assert found == {pair: overlap for pair, overlap in expected.items() if overlap[0]}
+
+
 def test_quality_counts_equal_brute_force(spark):
     texts = [*ODD, "a b c a b c a b c", "x\nx\n\nx |y\n# $", "one two three four " * 30, "   lead and trail  "]
     found = {r.doc_id: r for r in quality_rules.judge_quality(documents(spark, texts)).collect()}
