@@ -19,12 +19,32 @@ ROUNDS = 4
 
 MAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 SECRET = r"\bAKIA[0-9A-Z]{16}\b|\b(?:password|passwd|token|secret|api_key)\s*[=:]\s*[\"']?[^\s\"',;]{8,}"
-IBAN = r"\b[A-Z]{2}[0-9]{2}(?: ?[0-9]{4}){3,7}(?: ?[0-9]{1,3})?\b"
+# Characters of account numbers by country; groups of four may stand apart.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+IBAN = r"\b(?:" + "|".join(
+    f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{length // 4 - 1}}}"
+    + (f" ?[A-Z0-9]{{{length % 4}}}" if length % 4 else "") for length, countries in IBAN_LENGTHS.items()
+) + r"|[A-Z]{2}[0-9]{2}(?: ?[0-9]{4}){3,7}(?: ?[0-9]{1,3})?)\b"
 DATE = r"\b(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}\b|\b[0-9]{2}[/.][0-9]{2}[/.](?:19|20)[0-9]{2}\b"
 ADDRESS = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
-CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
-PHONE = r"(?<![0-9A-Za-z])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-][0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])"
-PATTERN = "|".join((MAIL, SECRET, IBAN, DATE, ADDRESS, CARD, PHONE))
+# Thirteen digits or more with single spaces or hyphens: a card, or several numbers side by side.
+DIGIT_RUN = (r"(?<![0-9])(?=[0-9](?:[ -]?[0-9]){12})[0-9]++(?:[ -](?!" + MAIL + "|" + DATE + r"|[0-9]+\.[0-9])[0-9]++)*+")
+CARD = r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})(?![0-9])"
+COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})[ .-]?(?:\(0\) ?)?"
+PHONE = r"(?<![0-9A-Za-z])(?:" + "|".join((
+    r"\+[0-9]{8,15}",
+    f"(?:{COUNTRY})?" + r"(?:\([0-9]{2,4}\)[ .-]?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-]?[0-9]{3,4}",
+    f"(?:{COUNTRY}|0)" + r"[1-9](?:[ .-]?[0-9]{2}){4}",  # 06 12 34 56 78
+    f"(?:{COUNTRY}|0)" + r"[0-9]{1,3}[ .-][0-9]{2,3}(?:[ .-][0-9]{2}){2}",  # 044 123 45 67
+    r"0[0-9]{1,4}[ -][0-9]{5,8}",
+    r"0[1-9][0-9]{8,9}(?![A-Za-z])",
+    r"[2-9][0-9]{2}[2-9][0-9]{6}(?![A-Za-z])",
+)) + ")(?![0-9])"
+PATTERN = "|".join((MAIL, SECRET, IBAN, DATE, ADDRESS, DIGIT_RUN, PHONE))
 # Every match holds an @ sign, a digit or one of the words before a secret.
 HINT = r"[@0-9]|password|passwd|token|secret|api_key"
 
@@ -34,6 +54,14 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _replace_each(text: Column, pattern: str, use: Callable[[Column], Column]) -> Column:
+    """``text`` with ``use(match)`` in place of every match of ``pattern``."""
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    return F.array_join(F.zip_with(
+        F.split(text, pattern, -1), F.transform(found, use),
+        lambda gap, value: F.concat(gap, F.coalesce(value, F.lit("")))), "")
+
+
 def _keyed(key: str, *parts: Column) -> Column:
     """A non-negative number that only holders of ``key`` can compute."""
     digest = F.sha2(F.concat_ws("|", F.lit(key), *(part.cast("string") for part in parts)), 256)
@@ -112,12 +140,14 @@ def _card(value: Column, digits: Column, key: str) -> Column:
 
 
 def _iban(value: Column, key: str) -> Column:
+    """Country and letters (bank codes, mostly) stay."""
     code = F.replace(value, F.lit(" "))
+    shape = F.substr(code, F.lit(5))
 
-    def checked(body: Column) -> Column:
-        rest = _iban_rest(F.concat(F.substr(code, F.lit(1), F.lit(2)), F.lit("00"), body))
-        return _fill(value, F.concat(F.lpad((98 - rest).cast("string"), 2, "0"), body))
-    return _let(permute_digits(F.substr(code, F.lit(5)), key, "iban"), checked)
+    def checked(digits: Column) -> Column:
+        rest = _iban_rest(F.concat(F.substr(code, F.lit(1), F.lit(2)), F.lit("00"), _fill(shape, digits)))
+        return _fill(value, F.concat(F.lpad((98 - rest).cast("string"), 2, "0"), digits))
+    return _let(permute_digits(F.regexp_replace(shape, "[^0-9]", ""), key, "iban"), checked)
 
 
 # Dates are permuted within blocks of 270 * 270 days (almost 200 years) from 1900 on.
@@ -154,27 +184,39 @@ def _address(value: Column, key: str) -> Column:
 def pseudonym(value: Column, key: str) -> Column:
     """The replacement for one string that ``PATTERN`` matched.
 
-    Digits that fail their format's check (Luhn sum, account remainder,
-    calendar, octets) are no personal data and stay as they are.
+    Digits that fail their format's check (account remainder, calendar, octets)
+    are no personal data and stay as they are.  A run of digits that is no card
+    number as a whole is searched for cards and phone numbers side by side.
     """
     digits = F.regexp_replace(value, "[^0-9]", "")
     digest = F.sha2(F.concat(F.lit(key), F.lower(value)), 256)
     name = F.concat(F.lit("user-"), F.substring(digest, 1, 12), F.lit("@example.com"))
     secret = F.regexp_extract(value, "^((?:password|passwd|token|secret|api_key)\\s*[=:]\\s*[\"']?)?", 1)
-    luhn = _luhn_sum(digits) % 10 == 0
-    account = _iban_rest(F.replace(value, F.lit(" "))) == 1
+    account = (F.length(digits) >= 4) & (_iban_rest(F.replace(value, F.lit(" "))) == 1)
     return (F.when(value.contains("@"), name)
             .when(value.rlike(f"^(?:{SECRET})$"), F.concat(secret, F.substring(digest, 1, 16)))
             .when(value.rlike("^[A-Z]{2}"), F.when(account, _iban(value, key)).otherwise(value))
             .when(value.rlike(f"^(?:{DATE})$"), _date(value, key))
             .when(value.rlike(r"^[0-9]{1,3}(\.[0-9]{1,3}){3}$"), _address(value, key))
-            .when(value.rlike(r"^[0-9]([ -]?[0-9]){12,18}$"), F.when(luhn, _card(value, digits, key)).otherwise(value))
+            .when(value.rlike("^[0-9][0-9 -]*$"), _card_or(value, key, lambda run: _replace_each(
+                run, f"{CARD}|{PHONE}", lambda part: _card_or(part, key, lambda rest: _phones(rest, key)))))
             .otherwise(_phone(value, key)))
 
 
+def _card_or(value: Column, key: str, other: Callable[[Column], Column]) -> Column:
+    """The pseudonym of a card number, ``other(value)`` where it is none."""
+    digits = F.regexp_replace(value, "[^0-9]", "")
+    card = F.length(digits).between(13, 19) & (_luhn_sum(digits) % 10 == 0)
+    return F.when(card, _card(value, digits, key)).otherwise(other(value))
+
+
+def _phones(text: Column, key: str) -> Column:
+    return _replace_each(text, PHONE, lambda value: _phone(value, key))
+
+
 def _phone(value: Column, key: str) -> Column:
     """The country code stays, as do the number's spaces and brackets."""
-    country = F.regexp_extract(value, r"^(\+[0-9]{1,3}[ .-]?)?", 1)
+    country = F.regexp_extract(value, f"^((?:{COUNTRY})?)", 1)
     rest = F.substr(value, F.length(country) + 1)
     return F.concat(country, _fill(rest, permute_digits(F.regexp_replace(rest, "[^0-9]", ""), key, "phone")))
 
@@ -187,9 +229,5 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     is shuffled, and other columns, repeated rows and their order play no part.
     """
     text = F.col("text").cast("string")
-    found = F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0))
-    between = F.split(text, PATTERN, -1)
-    replaced = _let(found, lambda values: F.array_join(F.zip_with(
-        between, F.transform(values, lambda value: pseudonym(value, key)),
-        lambda gap, value: F.concat(gap, F.coalesce(value, F.lit("")))), ""))
+    replaced = _replace_each(text, PATTERN, lambda value: pseudonym(value, key))
     return docs.withColumn("text", F.when(text.rlike(HINT), replaced).otherwise(text))

@@ -176,6 +176,27 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert int(code[4:] + "1314" + code[2:4]) % 97 == 1
 
 
+# All of them are made up for the test or taken from format descriptions.
+NUMBERS = ["+14155552671", "+1 415 555 2671", "06 12 34 56 78", "06.12.34.56.78", "0612345678", "+33 6 12 34 56 78",
+           "+41 44 123 45 67", "(415)555-2671", "GB82 WEST 1234 5698 7654 32", "NL91ABNA0417164300",
+           "IT60 X054 2811 1010 0000 0123 456", "FR14 2004 1010 0505 0001 3M02 606", "NO93 8601 1117 947"]
+
+
+def test_common_number_formats_get_pseudonyms(spark):
+    beside = ["555-123-4567 555-987-6543", "555-123-4567 221", "4111 1111 1111 1111 123", "06 12 34 56 78 555-987-6543"]
+    texts = [f"at {n} THIS" for n in NUMBERS] + beside + ["555-123-4567", "555-987-6543"]
+    found = [r.text for r in pseudonyms.pseudonymise(documents(spark, texts), "key").orderBy("doc_id").collect()]
+    assert [re.sub("[0-9]", "9", t) for t in found] == [re.sub("[0-9]", "9", t) for t in texts]
+    for old, new in zip(texts[:len(NUMBERS)], found):
+        assert sum(a != b for a, b in zip(old, new)) >= 5, (old, new)
+    assert re.sub("[^0-9]", "", found[0]) == re.sub("[^0-9]", "", found[1])
+    for code in (t[3:-5].replace(" ", "") for t in found[8:13]):
+        assert int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
+    two, house, card, mixed, first, second = found[len(NUMBERS):]
+    assert two == f"{first} {second}" and house == f"{first} 221" and mixed.endswith(second)
+    assert card.endswith(" 123") and not card.startswith("4111 1111")
+
+
 def test_digit_permutation_is_one_to_one(spark):
     rows = spark.range(1000).selectExpr("lpad(cast(id as string), 3, '0') as digits")
     found = rows.select(pseudonyms.permute_digits(rows["digits"], "key", "x").alias("d")).collect()
