@@ -26,6 +26,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return Scratch().store(df, name)
 
 
+ROW_KEY = "_row_key"
+
+
+def with_row_keys(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with a unique number per row, stored so that it never changes:
+    ``doc_id`` may be null or repeated."""
+    return stored(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), name)
+
+
 class Scratch:
     """Intermediate tables of one run, for steps that would fill the disk if
     they kept them all to the end."""

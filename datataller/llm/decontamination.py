@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from datataller.session import ship_package
 
-from .common import BitFilter, mix, stored, task_base, text_slices, word_digests
+from .common import ROW_KEY, BitFilter, mix, stored, task_base, text_slices, with_row_keys, word_digests
 
 # Word positions that count, of windows of up to ten words.  Wherever one of seven
 # words is replaced, or two of ten, one of these still fits between them; so every
@@ -142,10 +142,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Documents without any overlap with the benchmark, all columns kept.
-
-    Documents without a ``doc_id`` are judged together: they all go if one of
-    them overlaps.
-    """
-    hit = benchmark_overlaps(docs, benchmark).select("doc_id").distinct()
-    return docs.join(hit, docs["doc_id"].eqNullSafe(hit["doc_id"]), "left_anti")
+    """Documents without any overlap with the benchmark, all columns kept.  Each
+    row is judged by itself, whatever its ``doc_id``."""
+    rows = with_row_keys(docs, "decontamination-rows")
+    hit = benchmark_overlaps(rows.withColumn("doc_id", F.col(ROW_KEY)), benchmark)
+    return rows.join(hit.select(F.col("doc_id").alias(ROW_KEY)).distinct(), ROW_KEY, "left_anti").drop(ROW_KEY)

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import stored
+from .common import ROW_KEY, stored, with_row_keys
 
 SPACE = r"[\x20\x09-\x0D]+"
 MIN_WORDS = 50
@@ -174,7 +174,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame) -> DataFrame:
-    """Documents that the rules keep, all columns kept.  Where rows share a
-    ``doc_id``, or lack one, they all go if one of them is rejected."""
-    rejected = judge_quality(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["doc_id"]), "left_anti")
+    """Documents that the rules keep, all columns kept.  Each row is judged by
+    itself, whatever its ``doc_id``."""
+    rows = with_row_keys(docs, "quality-rows")
+    judged = judge_quality(rows.withColumn("doc_id", F.col(ROW_KEY)))
+    return rows.join(judged.where("not kept").select(F.col("doc_id").alias(ROW_KEY)), ROW_KEY, "left_anti").drop(ROW_KEY)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from datataller.session import ship_package
 
-from .common import stored, text_slices
+from .common import ROW_KEY, stored, text_slices, with_row_keys
 from .components import connected_components
 
 HALVES = (0x00000000FFFFFFFF, 0xFFFFFFFF00000000)
@@ -139,12 +139,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """Keep one document of each group of near duplicates: the one with the
-    smallest ``doc_id``.
+    """Keep one row of each group of near duplicates: the one with the smallest
+    ``doc_id``, or any one where no row of the group has one.
 
-    All columns stay.  Of rows that repeat a kept ``doc_id`` one stays, of a
-    group whose documents all lack a ``doc_id`` one too.
+    All columns stay.  Rows are grouped by their texts alone, so rows that share
+    or lack a ``doc_id`` but differ in text all stay.
     """
-    groups = near_duplicates(docs, shingle)
-    others = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(others, docs["doc_id"].eqNullSafe(others["doc_id"]), "left_anti")
+    rows = with_row_keys(docs, "simhash-rows")
+    groups = near_duplicates(rows.withColumn("doc_id", F.col(ROW_KEY)), shingle)
+    groups = groups.select(F.col("doc_id").alias(ROW_KEY), "component_id")
+    doc_id = F.col("doc_id").cast("long")
+    first = F.min(F.struct(doc_id.isNull().alias("missing"), doc_id.alias("doc_id"), F.col(ROW_KEY))).alias("first")
+    kept = groups.join(rows.select(ROW_KEY, "doc_id"), ROW_KEY).groupBy("component_id").agg(first)
+    return rows.join(kept.select(f"first.{ROW_KEY}"), ROW_KEY, "left_semi").drop(ROW_KEY)

@@ -234,6 +234,22 @@ def test_decoding_equals_trying_all_labellings():
         assert tuple(labels[start:end]) == best
 
 
+def test_stages_judge_rows_and_not_ids(spark):
+    good = [made_up_text(s) for s in range(500, 506)]
+    rows = [(1, good[0]), (None, good[0]), (None, good[1]), (None, good[2]), (None, good[2]), (1, good[3]), (2, good[4]),
+            (2, good[4]), (None, "too short"), (2, "short as well")]
+    docs = spark.createDataFrame([(i, t, "aa", "s", len(t)) for i, t in rows], SCHEMA)
+
+    def left(found):
+        assert found.columns == docs.columns
+        return Counter((r.doc_id, r.text) for r in found.collect())
+
+    assert left(simhash.drop_near_duplicates(docs)) == Counter({row for row in rows if row != (None, good[0])})
+    assert left(quality_rules.drop_low_quality(docs)) == Counter(rows[:8])
+    benchmark = spark.createDataFrame([(1, good[1]), (2, good[3])], "item_id long, text string")
+    assert left(decontamination.drop_contaminated(docs, benchmark)) == Counter(r for r in rows if r[1] not in (good[1], good[3]))
+
+
 def test_quality_scores_on_held_out_texts(spark):
     good = [made_up_text(s, 60) for s in range(80)]
     bad = [" | ".join(t.split()) for t in good]
