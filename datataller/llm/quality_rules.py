@@ -23,12 +23,15 @@ MAX_REPEAT_PERCENT = 50
 
 # Transformed statistics that are compared, and a standard deviation in their own
 # unit that is added to each group's: some hardly vary among good documents, where
-# a single odd character would else make an outlier.
-FEATURES = {"word_length": 0.06, "symbol_share": 0.03, "repeat_share": 0.08, "dup_line_share": 0.15}
+# a single odd character would else make an outlier.  Each is at most a tenth of
+# the statistic's range, so that any of them can reject a document by itself.
+FEATURES = {"word_length": 0.04, "symbol_share": 0.02, "repeat_share": 0.05, "dup_line_share": 0.1}
 # Medians of the chi-square distribution by degrees of freedom.
 CHI2_MEDIAN = {1: 0.455, 2: 1.386, 3: 2.366, 4: 3.357, 5: 4.351, 6: 5.348}
+# And the values that one good document in a thousand exceeds.
+CHI2_LIMIT = {1: 10.828, 2: 13.816, 3: 16.266, 4: 18.467, 5: 20.515, 6: 22.458}
 CONCENTRATION_STEPS = 2
-MAX_DISTANCE = 7.0
+MAX_DISTANCE = CHI2_LIMIT[len(FEATURES)] ** 0.5
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -153,6 +153,17 @@ def test_outliers_are_rejected_by_group(spark):
     assert kept == list(range(60))
 
 
+def test_each_statistic_can_reject_a_document(spark):
+    words = made_up_text(700).split()
+    lines = [" ".join(words[k:k + 3]) for k in range(0, 120, 3)]
+    odd = [" ".join(w + "kane" for w in words), " ".join(w + "#" * (k % 5 == 0) for k, w in enumerate(words)),
+           " ".join(words[:95] + words[:25]), "\nsame\n".join(lines)]
+    texts = [made_up_text(s) for s in range(60)] + odd
+    found = {r.doc_id: r for r in quality_rules.judge_quality(documents(spark, texts)).collect()}
+    assert not any(found[i].base_failed for i in range(64))
+    assert [i for i in range(64) if found[i].kept] == list(range(60))
+
+
 # Numbers, addresses and secrets below are made up for the test.
 PRIVATE = ["card 4111111111111111 or 4111 1111 1111 1111", "not a card 4111111111111112", "ip 42.144.35.254.", "no ip 999.1.1.1",
            "born 1987-02-28, that is 28.02.1987", "never 31/02/1999", "DE89 3704 0044 0532 0130 00 is an account",
