@@ -71,14 +71,36 @@ SENTENCES = {
     "cc0-notice": ["released under cc0 1.0", "licensed under cc0 1.0", "spdx license identifier cc0 1.0"],
 }
 
+# The GNU licences share their wording: name, version and the SPDX stem of each.
+GNU = {"gpl2": ("general", "2", "GPL-2.0"), "gpl3": ("general", "3", "GPL-3.0"),
+       "lgpl21": ("lesser general", "2.1", "LGPL-2.1"), "lgpl3": ("lesser general", "3", "LGPL-3.0"),
+       "agpl3": ("affero general", "3", "AGPL-3.0")}
+for _key, (_name, _version, _spdx) in GNU.items():
+    _licence, _stem = f"gnu {_name} public license", _spdx.lower().replace("-", " ")
+    _terms = f"you can redistribute it and or modify it under the terms of the {_licence} as published by the free software foundation"
+    _later = f"either version {_version} of the license or at your option any later version"
+    SENTENCES.setdefault(f"{_key}-notice", []).extend(
+        text for text in (*(f"{start}licensed under the {_licence} version {_version}" for start in ("", "this work is ")),
+                          f"released under the {_licence} version {_version}", f"spdx license identifier {_stem} only")
+        if text not in SENTENCES[f"{_key}-notice"])
+    SENTENCES.setdefault(f"{_key}-later", []).extend([f"{_terms} {_later}", f"spdx license identifier {_stem} or later"])
+    SENTENCES[f"{_name.split()[0]}-terms"] = [_terms]
+    SENTENCES[f"version-{_version}-later"] = [_later]
+SENTENCES |= {"lgpl-title": ["gnu lesser general public license"], "lgpl21-version": ["version 2.1 february 1999"],
+              "agpl-title": ["gnu affero general public license"], "agpl3-version": ["version 3 19 november 2007"]}
+
 # Ordered identifier sequences and the licence they name (SPDX identifiers).
 RULES = [
     ("MIT", ["mit-notice"]), ("MIT", ["mit-grant", "mit-condition"]), ("MIT", ["mit-title", "mit-grant"]),
     ("ISC", ["isc-grant"]),
     ("Apache-2.0", ["apache2-notice"]), ("Apache-2.0", ["apache-title", "apache2-version"]),
-    ("GPL-3.0-only", ["gpl3-notice"]), ("GPL-3.0-only", ["gpl-title", "gpl3-version"]),
+    ("GPL-3.0-only", ["gpl-title", "gpl3-version"]),
     ("GPL-2.0-only", ["gpl-title", "gpl2-version"]),
-    ("GPL-2.0-or-later", ["gpl2-later"]), ("GPL-3.0-or-later", ["gpl3-later"]),
+    ("LGPL-2.1-only", ["lgpl-title", "lgpl21-version"]), ("LGPL-3.0-only", ["lgpl-title", "gpl3-version"]),
+    ("AGPL-3.0-only", ["agpl-title", "agpl3-version"]),
+    *((f"{spdx}-only", [f"{key}-notice"]) for key, (_, _, spdx) in GNU.items()),
+    *((f"{spdx}-or-later", [f"{key}-later"]) for key, (_, _, spdx) in GNU.items()),
+    *((f"{spdx}-or-later", [f"{name.split()[0]}-terms", f"version-{version}-later"]) for name, version, spdx in GNU.values()),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("MPL-2.0", ["mpl2-notice"]),
@@ -89,9 +111,11 @@ RULES = [
 CONTAINS = {"BSD-3-Clause": "BSD-2-Clause"}
 
 # Sentences end at closing punctuation before white space, or at an empty line;
-# a notice may also stand on a line of its own.
-SENTENCE_BREAK = r"[.!?;:]+(?=\s|$)|\n\s*\n"
-LINE_BREAK = r"[.!?;:]+(?=\s|$)|\n"
+# a notice may also stand on a line of its own.  "v." and the tag before an SPDX
+# identifier end no sentence.
+_STOP = r"(?i)(?<!spdx-license-identifier)(?<!\bv)[.!?;:]+(?=\s|$)"
+SENTENCE_BREAK = _STOP + r"|\n\s*\n"
+LINE_BREAK = _STOP + r"|\n"
 
 
 def telling_words(sentences: dict[str, list[str]]) -> list[str]:

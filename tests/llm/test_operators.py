@@ -282,6 +282,22 @@ def test_licences(spark):
     assert found == {(9, "MIT"), (11, "Apache-2.0")}
 
 
+def test_licence_notices_in_their_own_punctuation(spark):
+    terms = "you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by\nthe Free Software Foundation"
+    later = "either version {} of the License, or (at your option) any later version."
+    notices = {f"// SPDX-License-Identifier: {name}\nint x;": name for name in (
+        "MIT", "Apache-2.0", "GPL-3.0-only", "MPL-2.0", "CC0-1.0", "GPL-2.0-only", "LGPL-2.1-or-later", "AGPL-3.0-only")}
+    notices |= {
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy": "MPL-2.0",
+        f"This program is free software; {terms.format('General')}; {later.format(2)}": "GPL-2.0-or-later",
+        f"This program is free software: {terms.format('General')}, {later.format(3)}": "GPL-3.0-or-later",
+        f"This library is free software; {terms.format('Lesser General')}; {later.format(2.1)}": "LGPL-2.1-or-later",
+        "GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007\n": "AGPL-3.0-only",
+        "Licensed under the GNU General Public License, version 2.": "GPL-2.0-only"}
+    found = licenses.recognise_licences(documents(spark, list(notices))).collect()
+    assert sorted((r.doc_id, r.licence) for r in found) == list(enumerate(notices.values()))
+
+
 def test_shards_are_even_and_mostly_stay(spark):
     rows = [(i, "same") for i in range(3000)] + [(7, "same")] * 20 + [(None, None)] * 50
     docs = spark.createDataFrame(rows, "doc_id long, shard string")
