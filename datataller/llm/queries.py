@@ -11,10 +11,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (decontamination, language, licenses, packing, pseudonyms, quality_classifier, quality_rules, repeats,
-               sharding, simhash)
+from datataller.session import fresh_path
+
+from . import (alignment, decontamination, hard_negatives, language, licenses, packing, pseudonyms, quality_classifier,
+               quality_rules, repeats, sharding, simhash, warc)
 
 TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 SHARDS = 40
 # Sets the pseudonyms of the stored tables; pass another one where they must not be undone.
 PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY", "datataller")
@@ -96,3 +99,35 @@ def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     the index's first batch; later deliveries would be added to it."""
     left = repeats.PassageIndex().add(table(spark, base_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer lie over each other
+    in every document, and how common their pairings are in the whole table."""
+    tokenizers = alignment.read_tokenizers(
+        tokenizer_path(), os.path.join(os.environ["TOKENIZER_DIR"], PIECE_TOKENIZER))
+    found = alignment.token_groups(table(spark, base_dir, "documents"), tokenizers)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    found = alignment.with_link_counts(found.withColumn("groups_sha256", digest).drop("groups"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All pages written as web archives, as the records read back from them."""
+    folder = fresh_path(spark, "web-archive")
+    warc.write_warc(table(spark, base_dir, "pages"), folder)
+    return warc.read_warc(spark, folder, with_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def mined_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hard negatives for every 50th embedding and its nearest rows of the same label.
+    Components become whole numbers, so that scores are exact; every seventh row gets
+    the next label, as a stand-in for wrong labels."""
+    rows = table(spark, base_dir, "embeddings")
+    vec_id, label = F.col("vec_id"), F.col("label").cast("long")
+    whole = F.transform("embedding", lambda x: F.when(F.abs(x.cast("double")) < float("inf"),
+                                                      F.floor(256 * x.cast("double")).cast("double")))
+    vectors = rows.select("vec_id", F.when(vec_id % 7 == 0, (label + 1) % 10).otherwise(label).alias("label"),
+                          whole.alias("vector"))
+    return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 50 == 0)
