@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from datataller.session import ship_package
 
-from .common import ROW_KEY, BitFilter, mix, stored, task_base, text_slices, with_row_keys, word_digests
+from .common import BitFilter, mix, stored, task_base, text_slices, word_digests
 
 # Word positions that count, of windows of up to ten words.  Wherever one of seven
 # words is replaced, or two of ten, one of these still fits between them; so every
@@ -143,7 +143,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents without any overlap with the benchmark, all columns kept.  Each
-    row is judged by itself, whatever its ``doc_id``."""
-    rows = with_row_keys(docs, "decontamination-rows")
-    hit = benchmark_overlaps(rows.withColumn("doc_id", F.col(ROW_KEY)), benchmark)
-    return rows.join(hit.select(F.col("doc_id").alias(ROW_KEY)).distinct(), ROW_KEY, "left_anti").drop(ROW_KEY)
+    row is judged by itself, whatever its ``doc_id``: equal texts mean an equal
+    verdict, so contaminated rows are found again by a 64-bit digest of the text."""
+    digest = F.xxhash64(F.col("text").cast("string"))
+    found = benchmark_overlaps(docs.select(digest.alias("doc_id"), "text"), benchmark)
+    found = found.select(F.col("doc_id").alias("found")).distinct()
+    return docs.join(found, digest == found["found"], "left_anti")

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import ROW_KEY, stored, with_row_keys
+from .common import stored
 
 SPACE = r"[\x20\x09-\x0D]+"
 MIN_WORDS = 50
@@ -178,7 +178,10 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
 def drop_low_quality(docs: DataFrame) -> DataFrame:
     """Documents that the rules keep, all columns kept.  Each row is judged by
-    itself, whatever its ``doc_id``."""
-    rows = with_row_keys(docs, "quality-rows")
-    judged = judge_quality(rows.withColumn("doc_id", F.col(ROW_KEY)))
-    return rows.join(judged.where("not kept").select(F.col("doc_id").alias(ROW_KEY)), ROW_KEY, "left_anti").drop(ROW_KEY)
+    itself, whatever its ``doc_id``: equal text, language and source mean an equal
+    verdict, so rejected rows are found again by a 64-bit digest of the three."""
+    values = [F.col(name).cast("string") for name in ("text", "lang", "source")]
+    digest = F.xxhash64(*values, *(value.isNull() for value in values))
+    judged = judge_quality(docs.select(digest.alias("doc_id"), *(v.alias(n) for v, n in zip(values, ("text", "lang", "source")))))
+    rejected = judged.where("not kept").select(F.col("doc_id").alias("rejected")).distinct()
+    return docs.join(rejected, digest == rejected["rejected"], "left_anti")
