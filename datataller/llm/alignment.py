@@ -3,8 +3,8 @@
 Both token sequences are laid over the text's bytes.  Offsets where tokens of both
 end cut them into groups, the smallest stretches that both spell completely.
 
-A byte range of a text gives a *fragment*: an open head (tokens up to the first
-common end), closed groups and an open tail.  Joining neighbours closes the group
+A byte range of a text gives a *fragment*: an open head (the rest of a word that began
+earlier), closed groups and an open tail.  Joining neighbours closes the groups
 between them, and it does not matter which neighbours are joined first.  So very
 long texts are cut into ranges that different tasks tokenize, and a tree of small
 groups of fragments puts them together.
@@ -29,6 +29,7 @@ from .common import stored, task_base, text_slices
 
 RANGE_BYTES = 1 << 16
 FAN_IN = 8
+SLICE_BYTES = 1 << 20
 # Only pairs with more than one in so many links are broadcast, so there are fewer than that.
 FREQUENT = 1 << 19
 CACHED_UNITS = 200_000
@@ -36,6 +37,7 @@ CACHED_UNITS = 200_000
 # character is no unit of its own, so that every unit has something after its space.
 UNIT = re.compile(r"(?<=\S)(?= .)", re.DOTALL)
 SAFE_CUT = re.compile(rb"(?<=[!-~]) (?=.)", re.DOTALL)
+NO_LINKS = np.empty(0, np.int64), np.empty(0, np.int64)
 LINKS = pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32()), ("times", pa.int32())]))
 OPEN = pa.list_(pa.struct([("side", pa.int32()), ("id", pa.int32()), ("end", pa.int64())]))
 FRAGMENT = pa.schema([("text_key", pa.int64()), ("doc_id", pa.int64()), ("part", pa.int64()), ("exact", pa.bool_()),
@@ -66,32 +68,6 @@ def _pieces(processor) -> list[str]:
     return [processor.id_to_piece(i) for i in range(processor.get_piece_size())]
 
 
-class Spelling:
-    """One tokenizer's tokens of the units met so far."""
-
-    def __init__(self, encode, spelled: list[bytes]):
-        self.encode, self.spelled = encode, spelled
-        self.sizes = np.array([len(b) for b in spelled], np.int64)
-        self.begins, self.counts, self.ids = (np.empty(0, np.int64) for _ in range(3))
-
-    def learn(self, units: list[str]) -> np.ndarray:
-        """Adds the units; says of each whether its tokens spell it exactly."""
-        found = self.encode(units)
-        counts = np.array([len(ids) for ids in found], np.int64)
-        self.begins = np.concatenate((self.begins, len(self.ids) + np.cumsum(counts) - counts))
-        self.counts = np.concatenate((self.counts, counts))
-        self.ids = np.concatenate((self.ids, np.array([i for ids in found for i in ids], np.int64)))
-        return np.array([b"".join(map(self.spelled.__getitem__, ids)) == unit.encode()
-                         for unit, ids in zip(units, found)], bool)
-
-    def tokens(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of the coded units, one after another, and the bytes at which they end."""
-        counts = self.counts[codes]
-        shift = self.begins[codes] - np.cumsum(counts) + counts
-        ids = self.ids[np.repeat(shift, counts) + np.arange(counts.sum())]
-        return ids, np.cumsum(self.sizes[ids])
-
-
 class UnitCodes(dict):
     """Numbers units in the order in which they are first looked up."""
 
@@ -109,7 +85,7 @@ class Overlay:
     """Two spellings of the same bytes, laid over each other.
 
     ``common``: where tokens of both end; ``a_group`` and ``b_group``: the group of
-    each token.  Every stretch between neighbouring ends lies in one token of each
+    each token; ``text``: all ids, group by group, each followed by its separator.  Every stretch between neighbouring ends lies in one token of each
     side, and no two stretches lie in the same two: ``pairs`` has these overlapping
     tokens (as ``a << 32 | b``), ``pair_ends`` where the stretches end.
     """
@@ -125,106 +101,112 @@ class Overlay:
         seen_a = np.cumsum(of_a)
         in_a, in_b = seen_a - (of_a | after_twin), np.arange(1, len(ends) + 1) - seen_a - ~of_a
         self.pairs, self.pair_ends = a[in_a[~twice]] << 32 | b[in_b[~twice]], ends[~twice]
+        self.text = np.empty(len(ends), object)
+        sizes_a, sizes_b = (np.cumsum(np.bincount(g)) for g in (self.a_group, self.b_group))
+        for ids, own, before, more, last in ((a, self.a_group, np.concatenate(([0], sizes_b)), ",", "|"),
+                                             (b, self.b_group, sizes_a, ",", ";")):
+            marks = np.where(np.append(own[1:] != own[:-1], True), last, more).tolist()
+            self.text[np.arange(len(ids)) + before[own]] = [f"{i}{mark}" for i, mark in zip(ids.tolist(), marks)]
 
 
 class Aligner:
-    """Both tokenizers and a bounded cache of the units that they spelled."""
+    """Both tokenizers and a bounded cache of the units that they were laid over."""
 
     def __init__(self, byte_level: str, sentence_pieces: bytes):
         from tokenizers import Tokenizer
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        first, second = Tokenizer.from_str(byte_level), _sentence_pieces(sentence_pieces)
-        first.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.first, self.second = Tokenizer.from_str(byte_level), _sentence_pieces(sentence_pieces)
+        self.first.encode_special_tokens = True  # their strings in a text are ordinary text
         shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
         hidden = [b for b in range(256) if b not in shown]
         byte_of = {chr(b): b for b in shown} | {chr(256 + n): b for n, b in enumerate(hidden)}
-        names = [first.id_to_token(i) or "" for i in range(first.get_vocab_size())]
-        pieces = _pieces(second)
-        self.tokenizers = [
-            (lambda units: [e.ids for e in first.encode_batch_fast(units, add_special_tokens=False)],
-             [bytes(byte_of.get(c, 0) for c in name) for name in names]),
-            (lambda units: second.encode([unit[1:] for unit in units], num_threads=1),  # it adds the space
-             [bytes([int(p[3:5], 16)]) if second.is_byte(i) else p.replace("▁", " ").encode()
-              for i, p in enumerate(pieces)])]
-        # Each id as text with what follows it: another one of its side, or the next side or group.
-        self.size = max(len(names), len(pieces))
-        self.written = [np.array([f"{i}{mark}" for mark in marks for i in range(self.size)], object)
-                        for marks in (",|", ",;")]
+        names = [self.first.id_to_token(i) or "" for i in range(self.first.get_vocab_size())]
+        # Bytes of each id of both tokenizers.
+        self.spelled = [[bytes(byte_of.get(c, 0) for c in name) for name in names],
+                        [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode()
+                         for i, p in enumerate(_pieces(self.second))]]
+        self.sizes = [np.array([len(b) for b in spelled], np.int64) for spelled in self.spelled]
         self.forget()
 
     def forget(self) -> None:
-        self.known = UnitCodes()
-        self.exact = np.empty(0, bool)
-        self.a, self.b = (Spelling(*tokenizer) for tokenizer in self.tokenizers)
-
-    def units(self, texts: list[str]) -> list[np.ndarray]:
-        """Codes of the units of each text, which gets a space before it."""
-        if len(self.known) > CACHED_UNITS:
-            self.forget()
-        codes = [np.array(list(map(self.known.__getitem__, UNIT.split(" " + text))), np.int64) for text in texts]
-        if new := self.known.new:
-            self.exact = np.concatenate((self.exact, self.a.learn(new) & self.b.learn(new)))
-            self.known.new = []
-        return codes
-
-    def write(self, a: np.ndarray, b: np.ndarray, groups: Overlay) -> np.ndarray:
-        """All tokens as text in the order of their groups, first side before second."""
-        out = np.empty(len(a) + len(b), object)
-        ends_a, ends_b = (np.cumsum(np.bincount(g)) for g in (groups.a_group, groups.b_group))
-        before_a = np.arange(len(a)) + np.concatenate(([0], ends_b))[groups.a_group]
-        before_b = np.arange(len(b)) + ends_a[groups.b_group]
-        for ids, own, places, table in ((a, groups.a_group, before_a, self.written[0]),
-                                        (b, groups.b_group, before_b, self.written[1])):
-            out[places] = table[ids + self.size * np.append(own[1:] != own[:-1], True)]
-        return out
-
-    def fragments(self, texts: list[str], ranges: list[tuple[int, int, int]]) -> list[dict]:
-        """One fragment per text.
-
-        ``ranges``: where the text starts in its document (in bytes, with a space
-        before the document), and the first and last byte of it that count: a token
-        belongs to the range in which it ends.
+        self.codes, self.texts = UnitCodes(), []
+        # By unit: bytes, tokens of both sides, groups, links, and whether both spell it exactly.
+        self.figures = np.empty((0, 6), np.int64)
+        self.pairs = np.empty(0, np.int64)
+
+    def tokens(self, units: list[str]) -> tuple[list[list[int]], list[list[int]]]:
+        return ([found.ids for found in self.first.encode_batch_fast(units, add_special_tokens=False)],
+                self.second.encode([unit[1:] for unit in units], num_threads=1))  # it adds the space
+
+    def learn(self, units: list[str]) -> None:
+        """Aligns units that were not met before."""
+        raw, sides = [unit.encode() for unit in units], self.tokens(units)
+        exact = [all(b"".join(map(spelled.__getitem__, ids)) == unit for spelled, ids in zip(self.spelled, pair))
+                 for unit, *pair in zip(raw, *sides)]
+        figures = np.zeros((len(units), 6), np.int64)
+        figures[:, 0], figures[:, 5] = [len(unit) for unit in raw], exact
+        good = np.flatnonzero(exact)
+        texts = [""] * len(units)
+        if len(good):
+            flat = [np.array([i for unit in good for i in side[unit]], np.int64) for side in sides]
+            ends = [np.cumsum(sizes[ids]) for sizes, ids in zip(self.sizes, flat)]
+            laid = Overlay(flat[0], ends[0], flat[1], ends[1])
+            unit_ends = np.cumsum(figures[good, 0])
+            for column, values in enumerate((*ends, laid.common, laid.pair_ends), 1):
+                figures[good, column] = np.diff(np.searchsorted(values, unit_ends, "right"), prepend=0)
+            at = 0
+            for unit, end in zip(good.tolist(), np.cumsum(figures[good, 1] + figures[good, 2]).tolist()):
+                texts[unit] = "".join(laid.text[at:end])[:-1]
+                at = end
+            self.pairs = np.concatenate((self.pairs, laid.pairs))
+        self.figures = np.concatenate((self.figures, figures))
+        self.texts += texts
+
+    def fragments(self, texts: list[str], ranges: list[tuple[int, int, int] | None]) -> list[dict]:
+        """One fragment per text, which gets a space before it.
+
+        ``ranges``: null for a whole document, else where the text starts in it (in
+        bytes, with a space before the document), and the first and last byte of the
+        document that count: a token belongs to the range in which it ends.
         """
-        coded = self.units(texts)
-        found = [{"exact": bool(self.exact[codes].all()), "links": (np.empty(0, np.int64), np.empty(0, np.int64))}
-                 for codes in coded]
-        good = [i for i, fragment in enumerate(found) if fragment["exact"]]
-        if not good:
-            return found
-        codes = np.concatenate([coded[i] for i in good])
-        (a, a_ends), (b, b_ends) = self.a.tokens(codes), self.b.tokens(codes)
-        laid = Overlay(a, a_ends, b, b_ends)
-        common, pairs, pair_ends, words = laid.common, laid.pairs, laid.pair_ends, self.write(a, b, laid)
-        text_start = 0
-        for i in good:
-            base, low, high = ranges[i]
-            shift = text_start - base
-            low, high = low + shift, high + shift
-            text_start += len(texts[i].encode()) + 1
-
-            def part(ends, lower, upper):
-                return slice(*np.searchsorted(ends, (lower, upper), "right").tolist())
-
-            def opened(lower, upper):
-                return [{"side": side, "id": token, "end": end - shift}
-                        for side, ids, ends in ((0, a, a_ends), (1, b, b_ends))
-                        for token, end in zip(ids[part(ends, lower, upper)].tolist(),
-                                              ends[part(ends, lower, upper)].tolist())]
-
-            inside = common[part(common, low, high)]
-            starts_text = low == shift
-            first = low if starts_text else inside[0] if len(inside) else high
-            last = inside[-1] if len(inside) else first
-            in_a, in_b = part(a_ends, first, last), part(b_ends, first, last)
-            groups = part(common, first, last)
-            found[i] |= {
-                "cut": starts_text or len(inside) > 0, "n_a": in_a.stop - in_a.start, "n_b": in_b.stop - in_b.start,
-                "n_groups": groups.stop - groups.start,
-                "groups": "".join(words[in_a.start + in_b.start:in_a.stop + in_b.stop])[:-1],
-                "links": np.unique(pairs[part(pair_ends, first, last)], return_counts=True),
-                "head": opened(low, first), "tail": opened(last, high)}
+        if len(self.codes) > CACHED_UNITS:
+            self.forget()
+        coded = [np.array(list(map(self.codes.__getitem__, UNIT.split(" " + text))), np.int64) for text in texts]
+        if self.codes.new:
+            self.learn(self.codes.new)
+            self.codes.new = []
+        begins = np.cumsum(self.figures[:, 4]) - self.figures[:, 4]
+        found = []
+        for text, codes, span in zip(texts, coded, ranges):
+            fragment = {"exact": bool(self.figures[codes, 5].all()), "links": NO_LINKS, "cut": True, "head": [], "tail": []}
+            found.append(fragment)
+            if not fragment["exact"]:
+                continue
+            if span:
+                codes = self.open_ends(" " + text, codes, span, fragment)
+            _, n_a, n_b, n_groups, n_links, _ = self.figures[codes].sum(0).tolist()
+            counts = self.figures[codes, 4]
+            places = np.repeat(begins[codes] - np.cumsum(counts) + counts, counts) + np.arange(n_links)
+            fragment |= {"n_a": n_a, "n_b": n_b, "n_groups": n_groups,
+                         "groups": ";".join(map(self.texts.__getitem__, codes.tolist())),
+                         "links": np.unique(self.pairs[places], return_counts=True)}
         return found
 
+    def open_ends(self, text: str, codes: np.ndarray, span: tuple[int, int, int], fragment: dict) -> np.ndarray:
+        """The units that lie in a range; tokens of those at its edges go to head and tail."""
+        base, low, high = span
+        ends = base + np.cumsum(self.figures[codes, 0])
+        starts = ends - self.figures[codes, 0]
+        fragment["cut"] = bool(((starts >= low) & (starts <= high) | (ends >= low) & (ends <= high)).any())
+        data = text.encode()
+        for at in np.flatnonzero((starts < low) & (ends > low) | (starts < high) & (ends > high)).tolist():
+            part = "head" if starts[at] < low else "tail"
+            for side, (ids,) in enumerate(self.tokens([data[starts[at] - base:ends[at] - base].decode()])):
+                places = starts[at] + np.cumsum(self.sizes[side][ids])
+                fragment[part] += [{"side": side, "id": i, "end": end} for i, end in zip(ids, places.tolist())
+                                   if low < end <= high]
+        return codes[(starts >= low) & (ends <= high)]
+
 
 @lru_cache(1)
 def _aligner(byte_level: str, sentence_pieces: bytes) -> Aligner:
@@ -245,12 +227,11 @@ def _batch(fragments: list[dict]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, schema=FRAGMENT)
 
 
-def close_group(tokens: list[dict]) -> tuple[str, np.ndarray, int, int]:
-    """Text, links and sizes of the group that these open tokens make."""
+def close_groups(tokens: list[dict]) -> tuple[str, np.ndarray, dict[str, int]]:
+    """Text, links and sizes of the groups that these open tokens make."""
     sides = [[t for t in tokens if t["side"] == side] for side in (0, 1)]
-    text = "|".join(",".join(str(t["id"]) for t in side) for side in sides)
-    columns = [np.array([t[name] for t in side], np.int64) for side in sides for name in ("id", "end")]
-    return text, Overlay(*columns).pairs, len(sides[0]), len(sides[1])
+    laid = Overlay(*(np.array([t[name] for t in side], np.int64) for side in sides for name in ("id", "end")))
+    return "".join(laid.text)[:-1], laid.pairs, {"n_a": len(sides[0]), "n_b": len(sides[1]), "n_groups": len(laid.common)}
 
 
 def join_fragments(table: pa.Table) -> pa.Table:
@@ -269,11 +250,11 @@ def join_fragments(table: pa.Table) -> pa.Table:
             if not row["cut"] or not whole["cut"]:
                 whole[side] = met
             elif met:
-                text, closed, n_a, n_b = close_group(met)
+                text, closed, sizes = close_groups(met)
                 groups.append(text)
                 pairs.append(closed)
                 times.append(np.ones(len(closed), np.int64))
-                whole |= {"n_a": whole["n_a"] + n_a, "n_b": whole["n_b"] + n_b, "n_groups": whole["n_groups"] + 1}
+                whole |= {name: whole[name] + size for name, size in sizes.items()}
             if row["cut"]:
                 groups.append(row["groups"])
                 whole |= {name: whole[name] + row[name] for name in ("n_a", "n_b", "n_groups")}
@@ -326,19 +307,19 @@ def token_groups(docs: DataFrame, tokenizers: tuple[str, bytes], range_bytes: in
     is_long = F.coalesce(F.octet_length("text") > range_bytes, F.lit(False))
 
     def align_whole(batches):
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=SLICE_BYTES):
             texts = batch.column("text").to_pylist()
             places = [i for i, text in enumerate(texts) if text]
             found = _aligner(*files.value).fragments(
-                [texts[i] for i in places], [(0, 0, len(texts[i].encode()) + 1) for i in places])
-            fragments = [{"exact": False, "links": (np.empty(0, np.int64),) * 2} for _ in texts]
+                [texts[i] for i in places], [None] * len(places))
+            fragments = [{"exact": False, "links": NO_LINKS} for _ in texts]
             for i, fragment in zip(places, found):
                 fragments[i] = fragment
             yield _batch([{**f, "doc_id": d} for f, d in zip(fragments, batch.column("doc_id").to_pylist())])
 
     def cut(batches):
         key = task_base()
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=SLICE_BYTES):
             for doc_id, text in zip(*(column.to_pylist() for column in batch.columns)):
                 parts = [(key, doc_id, n, *found) for n, found in enumerate(cut_ranges(text, range_bytes))]
                 yield pa.RecordBatch.from_arrays(
@@ -347,7 +328,7 @@ def token_groups(docs: DataFrame, tokenizers: tuple[str, bytes], range_bytes: in
                 key += 1
 
     def align_ranges(batches):
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=SLICE_BYTES):
             columns = batch.to_pydict()
             found = _aligner(*files.value).fragments(
                 columns["text"], list(zip(columns["base"], columns["low"], columns["high"])))
