@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from datataller.functions.charset import declared_charset, decode_bytes
 from datataller.functions.weather import weather_fields
+from datataller.operators.json import Field, json_fields
 from datataller.operators.ranking import latest_by_key
 from datataller.session import fresh_path
 from datataller.sources import versions
@@ -222,6 +223,24 @@ def current_weather_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
                                  fresh_path(spark, "current_weather"))
 
 
+# ------------------------------------------------------------ reply fields
+
+# What a reply tells beside the weather: column, path of keys and type.
+REPLY_FIELDS = [("latitude", ("latitude",), "double"), ("timezone", ("timezone",), "string"),
+                ("weathercode", ("current_weather", "weathercode"), "bigint"),
+                ("temperature_unit", ("current_weather_units", "temperature"), "string"),
+                ("failed", ("error",), "boolean"), ("reason", ("reason",), "string")]
+
+
+def reply_fields(df: DataFrame, fields: list[Field] = REPLY_FIELDS) -> DataFrame:
+    """``response_id``, the fields of each stored reply, whatever its status, and ``error``."""
+    return json_fields(df, "body", fields, ["response_id"])
+
+
+def reply_fields_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reply_fields(responses(spark, base_dir))
+
+
 # ------------------------------------------------------------ refresh
 
 REFRESH_SCHEMA = ("location_id bigint, location_name string, response_id bigint, status int, temperature double, "
