@@ -14,6 +14,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from datataller.operators.joins import join_with_frequent_apart
+
 # Largest number of classes handled; the class list is read to the driver
 # and attached to every scored document.
 MAX_CLASSES = 10_000
@@ -87,7 +89,7 @@ def naive_bayes_predict(docs: DataFrame, counts: DataFrame, model: NaiveBayesMod
                   "label", "inner")
             .select(id_col, "label", (F.col("log_prior") + F.col("_len") * (
                 F.lit(ln_a) - F.col("log_denominator"))).alias("_base")))
-    seen = (counts.join(model.term_stats, "term", "inner")
+    seen = (join_with_frequent_apart(counts, model.term_stats, "term")
             .groupBy(id_col, "label")
             .agg(F.sum(F.col("n") * (F.log(F.col("count") + F.lit(a)) - F.lit(ln_a))).alias("_seen")))
     scores = (base.join(seen, [id_col, "label"], "left")

@@ -6,10 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from datataller.functions.text import tokens
 from datataller.operators.columns import drop_columns
 from datataller.operators.logistic import logistic_fit, logistic_predict, weights_dict
 from datataller.operators.ranking import equal_count_bins
 from datataller.operators.split import train_test_split
+from datataller.operators.word_weights import fit_word_weights, word_probabilities
+from datataller.session import fresh_path, stored
 from datataller.sources.tables import read_table
 
 FEATURES = ["age", "tenure_months", "service_usage", "monthly_payment"]
@@ -142,3 +145,45 @@ def churn_feature_selection(df: DataFrame, features: list[str] = FEATURES) -> Da
 
 def churn_feature_selection_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return churn_feature_selection(churn_records(spark, base_dir))
+
+
+# ------------------------------------------------------------ risk from messages
+
+def customer_words(messages: DataFrame) -> DataFrame:
+    """``customer_id, word``: each distinct word of a customer's messages once."""
+    return (messages.where("customer_id is not null")
+            .select("customer_id", F.explode(tokens("message")).alias("word")).distinct())
+
+
+def fit_message_risk(words: DataFrame, records: DataFrame) -> DataFrame:
+    """Weights of all words that training customers used, see :func:`fit_word_weights`."""
+    train = holdout_split(records).where("not is_test").select("customer_id", F.col(LABEL).alias("label"))
+    used = words.groupBy("customer_id").agg(F.collect_list("word").alias("words"))
+    return fit_word_weights(used.join(train, "customer_id"))
+
+
+def message_risk_accuracy(scores: DataFrame, records: DataFrame) -> DataFrame:
+    """Hold-out customers with messages and the share that is put in the right class."""
+    test = holdout_split(records).where("is_test").join(scores, "customer_id")
+    right = (F.col("probability") >= 0.5).cast("int") == F.col(LABEL)
+    return test.agg(F.count("*").alias("test_customers"), F.avg(right.cast("double")).alias("accuracy"))
+
+
+def churn_risk_from_messages(messages: DataFrame, records: DataFrame, output: str) -> DataFrame:
+    """``customer_id, words, probability`` of leaving, for every customer with words.
+
+    The new folder ``output`` gets the fitted ``weights``, which score later messages with
+    :func:`word_probabilities`, the hold-out ``accuracy`` and the ``scores``."""
+    spark = messages.sparkSession
+    words = stored(customer_words(messages), "customer-words")
+    fit_message_risk(words, records).write.parquet(f"{output}/weights")
+    word_probabilities(words, "customer_id", spark.read.parquet(f"{output}/weights")).write.parquet(f"{output}/scores")
+    scores = spark.read.parquet(f"{output}/scores")
+    message_risk_accuracy(scores, records).write.parquet(f"{output}/accuracy")
+    return scores
+
+
+def churn_risk_from_messages_job(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """``output``: where weights, accuracy and scores go; a new folder by default."""
+    return churn_risk_from_messages(read_table(spark, base_dir, "support_messages"), churn_records(spark, base_dir),
+                                    output or fresh_path(spark, "churn_risk"))

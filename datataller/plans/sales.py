@@ -16,6 +16,7 @@ from datataller.operators.aggregates import group_sum
 from datataller.operators.ranking import head_rows, latest_by_key, top_k_per_group
 from datataller.session import fresh_path
 from datataller.sources import versions
+from datataller.sources.publishing import Builder, publish, published
 from datataller.sources.tables import SCHEMAS, read_table
 
 SALE_COLUMNS = [f.name for f in SCHEMAS["retail_sales"].fields]
@@ -301,6 +302,27 @@ def warehouse_load_job(spark: SparkSession, base_dir: str, fact_table: str = "sa
                           location or fresh_path(spark, "warehouse"))
 
 
+def city_summary(facts: DataFrame) -> DataFrame:
+    """Total amount per city that is known, 0 where none of its sales has one."""
+    total = F.coalesce(F.sum("amount"), F.lit(0)).alias("total_amount")
+    return facts.where("city is not null").groupBy("city").agg(total)
+
+
+def warehouse_tables(df: DataFrame) -> dict[str, Builder]:
+    """The warehouse's tables built from raw sales: ``sales``, the latest version of each,
+    and ``summary`` per city from the written sales."""
+    return {"sales": lambda written: sales_latest_versions(df),
+            "summary": lambda written: city_summary(written["sales"])}
+
+
+def warehouse_publish_job(spark: SparkSession, base_dir: str, root: str | None = None, name: str = "sales") -> DataFrame:
+    """Publishes both tables together under ``root`` (a new folder by default) and returns
+    the summary that readers find.  ``published`` gives them the tables."""
+    root = root or fresh_path(spark, "published")
+    publish(spark, root, warehouse_tables(sales(spark, base_dir)), name)
+    return published(spark, root)[1]["summary"]
+
+
 # ------------------------------------------------------------------ fact merge
 
 def merge_sales_delivery(source: DataFrame, fact_log: str, delivery: str | None = None) -> None:
