@@ -35,9 +35,15 @@ ADDRESS = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
 DIGIT_RUN = (r"(?<![0-9])(?=[0-9](?:[ -]?[0-9]){12})[0-9]++(?:[ -](?!" + MAIL + "|" + DATE + r"|[0-9]+\.[0-9])[0-9]++)*+")
 CARD = r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})(?![0-9])"
 COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})[ .-]?(?:\(0\) ?)?"
-PHONE = r"(?<![0-9A-Za-z])(?:" + "|".join((
+# Without a country code, brackets or a leading zero only fixed groupings count: others are
+# amounts, coordinates, years or lists of numbers.
+PHONE = r"(?<![0-9A-Za-z])(?<![0-9][.,])(?:" + "|".join((
     r"\+[0-9]{8,15}",
-    f"(?:{COUNTRY})?" + r"(?:\([0-9]{2,4}\)[ .-]?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-]?[0-9]{3,4}",
+    f"(?:{COUNTRY})?" + r"\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}",
+    COUNTRY + r"[0-9]{2,4}[ .-][0-9]{3,4}[ .-]?[0-9]{3,4}",
+    r"0[1-9][0-9]{0,2}[ -][0-9]{3,4}[ -]?[0-9]{3,4}",
+    r"[2-9][0-9]{2}(?: [0-9]{3} |-[0-9]{3}-|\.[0-9]{3}\.)[0-9]{4}",  # 415 555 2671
+    r"[67][0-9]{2}(?: [0-9]{3} |-[0-9]{3}-)[0-9]{3}",  # 612 345 678
     f"(?:{COUNTRY}|0)" + r"[1-9](?:[ .-]?[0-9]{2}){4}",  # 06 12 34 56 78
     f"(?:{COUNTRY}|0)" + r"[0-9]{1,3}[ .-][0-9]{2,3}(?:[ .-][0-9]{2}){2}",  # 044 123 45 67
     r"0[0-9]{1,4}[ -][0-9]{5,8}",
@@ -206,7 +212,8 @@ def pseudonym(value: Column, key: str) -> Column:
 def _card_or(value: Column, key: str, other: Callable[[Column], Column]) -> Column:
     """The pseudonym of a card number, ``other(value)`` where it is none."""
     digits = F.regexp_replace(value, "[^0-9]", "")
-    card = F.length(digits).between(13, 19) & (_luhn_sum(digits) % 10 == 0)
+    # Issuers' numbers start with 22 to 69; book numbers with 978 or 979, and lists of years do not.
+    card = F.length(digits).between(13, 19) & digits.rlike("^(?:2[2-7]|[3-6])") & (_luhn_sum(digits) % 10 == 0)
     return F.when(card, _card(value, digits, key)).otherwise(other(value))
 
 
