@@ -10,6 +10,7 @@ queue finds each position's best predecessor in constant time on average.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections import deque
 from pathlib import Path
@@ -19,6 +20,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from datataller.session import ship_package
 
@@ -26,12 +28,21 @@ from .common import task_base, text_slices
 
 SENTENCE_PENALTY = 8
 WORD_PENALTY = 48
+# Longer runs of white space, or of other characters without any, overflow the stack of the
+# fast tokenizer or take it very long; texts with one go to the slower one.
+LONG_RUN = re.compile(r"\s{50000}|\S{50000}")
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_DOCUMENT = 0
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
 
 
+def special_tokens(tokenizer_json: str) -> dict[str, int]:
+    """Strings that the vocabulary file maps to ids of their own, wherever they occur."""
+    return {token["content"]: token["id"]
+            for token in json.loads(Path(tokenizer_json).read_text(encoding="utf-8"))["added_tokens"]}
+
+
 def read_ranks(tokenizer_json: str) -> dict[bytes, int]:
     """Byte strings and ids of a byte-level BPE vocabulary file in JSON form.
 
@@ -75,16 +86,22 @@ def choose_cuts(places: np.ndarray, penalties: np.ndarray, length: int) -> list[
 class Packer:
     """Packs one partition's documents in order, holding a bounded part of them."""
 
-    def __init__(self, ranks: dict[bytes, int], length: int, base: int, with_ids: bool):
-        self.encoding = tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    def __init__(self, ranks: dict[bytes, int], special: dict[str, int], rules: str, length: int, base: int, with_ids: bool):
+        self.encoding = tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self.rules = rules
         self.length, self.sequence, self.with_ids = length, base, with_ids
-        size = max(ranks.values()) + 1
+        size = max([*ranks.values(), *special.values()]) + 1
         self.ends, self.opens = np.zeros(size, bool), np.zeros(size, bool)
         for token, number in ranks.items():
             self.ends[number] = token.endswith((b".", b"!", b"?", b"\n"))
             self.opens[number] = token[:1].isspace()
         self.waiting: list[tuple[int | None, np.ndarray, int, int]] = []  # doc_id, ids, start, tokens of the document
 
+    def encode(self, text: str) -> list[int]:
+        if len(text) >= 50_000 and LONG_RUN.search(text):
+            return Tokenizer.from_str(self.rules).encode(text, add_special_tokens=False).ids
+        return self.encoding.encode(text, allowed_special="all")
+
     def cut_places(self) -> tuple[np.ndarray, np.ndarray]:
         """Allowed cuts in the waiting stream and their penalties."""
         ids = np.concatenate([ids for _, ids, _, _ in self.waiting])
@@ -135,7 +152,7 @@ class Packer:
 
     def add(self, doc_ids: list, texts: list[str | None]) -> list[tuple]:
         for doc_id, text in zip(doc_ids, texts):
-            ids = np.array(self.encoding.encode_ordinary(text or "") + [END_OF_DOCUMENT], dtype="<u4")
+            ids = np.array(self.encode(text or "") + [END_OF_DOCUMENT], dtype="<u4")
             self.waiting.append((doc_id, ids, 0, len(ids)))
         return self.flush(last=False)
 
@@ -148,17 +165,18 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, length: int = 1024, wit
     piece.  A piece has ``doc_id`` (may be null), ``start`` (the document's ids
     before it), ``length``, ``ids_crc32`` (of its ids as little-endian 32-bit
     integers), ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence and,
-    on request, its ``ids``.  Special tokens spelled out in a text are ordinary
-    text.  Nothing is shuffled: sequences hold documents of one input
+    on request, its ``ids``.  A special token spelled out in a text gets its own
+    id.  Nothing is shuffled: sequences hold documents of one input
     partition, whose last sequence may be short.  Other columns are ignored.
     """
     ship_package(docs.sparkSession)
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(tokenizer_json))  # one vocabulary
+    vocabulary = docs.sparkSession.sparkContext.broadcast(
+        (read_ranks(tokenizer_json), special_tokens(tokenizer_json), Path(tokenizer_json).read_text(encoding="utf-8")))
     schema = PIECES + (", ids array<int>" if with_ids else "")
     names = [field.split()[0] for field in schema.split(", ")]
 
     def compute(batches):
-        packer = Packer(ranks.value, length, task_base(), with_ids)
+        packer = Packer(*vocabulary.value, length, task_base(), with_ids)
 
         def batch_of(pieces):
             columns = list(zip(*pieces))
