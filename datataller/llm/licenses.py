@@ -114,10 +114,14 @@ CONTAINS = {"BSD-3-Clause": "BSD-2-Clause"}
 # a notice may also stand on a line of its own.  "v." and the tag before an SPDX
 # identifier end no sentence.
 _STOP = r"(?i)(?<!spdx-license-identifier)(?<!\bv)[.!?;:]+(?=\s|$)"
-SENTENCE_BREAK = _STOP + r"|\n\s*\n"
+SENTENCE_BREAK = _STOP + r"|\n[^\p{L}\p{N}\n]*\n"  # a line of comment marks counts as empty
 LINE_BREAK = _STOP + r"|\n"
 
 
+# Who must not be named in endorsements differs from text to text.
+HOLDER = r"^(neither the name of ).{1,200}?( nor the names of )"
+
+
 def telling_words(sentences: dict[str, list[str]]) -> list[str]:
     """A few words such that every sentence holds at least one of them."""
     left = [set(re.findall(r"[a-z0-9]{3,}", text)) for texts in sentences.values() for text in texts]
@@ -146,7 +150,8 @@ def licence_sentences(docs: DataFrame, sentences: dict[str, list[str]]) -> DataF
         parts = split if parts is None else parts.union(split)
     parts = parts.withColumn("part", F.lower("part")).where(F.col("part").rlike(telling))
     sentence = F.trim(F.regexp_replace("part", r"[^\p{L}\p{N}.]+", " "))
-    return (parts.withColumn("sentence", F.regexp_replace(sentence, r"[. ]+$", ""))
+    sentence = F.regexp_replace(F.regexp_replace(sentence, r"[. ]+$", ""), HOLDER, "$1the copyright holder$2")
+    return (parts.withColumn("sentence", sentence)
             .join(F.broadcast(known), "sentence").select("doc_id", "by_line", "position", "sentence_id"))
 
 
