@@ -42,12 +42,10 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 def _repeat_words(words: Column, windows: Column) -> Column:
     """Words inside 3-word windows that occur twice or more, of ``windows`` windows.
 
-    Each window becomes one long, a multiple of the number of windows taken from
-    its hash plus its place, so that sorting brings equal windows within less
-    than that number of each other.
+    Sorted by their 64-bit hashes, equal windows stand side by side.
     """
-    marked = F.transform(F.sequence(F.lit(0), windows - 1), lambda k: _let(
-        F.shiftright(F.xxhash64(words[k], words[k + 1], words[k + 2]), 1), lambda h: h - F.pmod(h, windows) + k))
+    marked = F.transform(F.sequence(F.lit(0), windows - 1), lambda k: F.struct(
+        F.xxhash64(words[k], words[k + 1], words[k + 2]).alias("hash"), k.alias("place")))
 
     def covered(places: Column) -> Column:
         # Windows that start less than three words apart overlap.
@@ -55,8 +53,9 @@ def _repeat_words(words: Column, windows: Column) -> Column:
         return 3 * F.size(places) - F.aggregate(overlaps, F.lit(0).cast("long"), lambda a, b: a + F.coalesce(b, F.lit(0)))
 
     def repeated(ordered: Column) -> Column:
-        near = F.filter(ordered, lambda p, k: (p - F.get(ordered, k - 1) < windows) | (F.get(ordered, k + 1) - p < windows))
-        return _let(F.sort_array(F.transform(near, lambda p: F.pmod(p, windows))), covered)
+        again = F.filter(ordered, lambda p, k: (p["hash"] == F.get(ordered, k - 1)["hash"])
+                         | (p["hash"] == F.get(ordered, k + 1)["hash"]))
+        return _let(F.sort_array(F.transform(again, lambda p: p["place"].cast("long"))), covered)
 
     return _let(F.sort_array(marked), repeated)
 
