@@ -1,7 +1,8 @@
 """Quality scores by nearest-neighbour voting on latent-semantic vectors.
 
-Texts become weighted counts of character patterns, and a truncated singular
-value decomposition of labelled texts gives the latent dimensions.  The labelled
+Texts become weighted counts of their words, beside counts of how they are written,
+and a truncated singular value decomposition of labelled texts gives the latent
+dimensions.  The labelled
 vectors are few and broadcast; every document takes its cosine with all of them,
 block by block, and the nearest ones vote with their similarity as weight.
 """
@@ -17,10 +18,13 @@ from pyspark.sql import functions as F
 
 from datataller.session import ship_package
 
-from .common import text_slices
+from .common import text_slices, word_digests
 
-BUCKETS = 1 << 12
+# Columns for words and for patterns of writing.
+WORD_BUCKETS, BUCKETS = 1 << 13, 1 << 12
 DIMENSIONS = 48
+# Length of a text's word part; its patterns of writing have one of about 10.
+WORD_SHARE = 8.0
 NEIGHBOURS = 25
 # Labelled texts that are kept as neighbours, at most.
 SAMPLE_ROWS = 4000
@@ -35,6 +39,14 @@ _CLASS[ord("0"):ord("9") + 1] = ord("0")
 _CLASS[128:] = ord("a")
 
 
+def word_features(texts: list[str | None]) -> np.ndarray:
+    """One row per text: hashed word counts on a logarithmic scale."""
+    digests, offsets = word_digests(texts)
+    rows = np.repeat(np.arange(len(texts)), np.diff(offsets))
+    places = rows * WORD_BUCKETS + (digests >> np.uint64(51)).astype(np.int64)
+    return np.log1p(np.bincount(places, minlength=len(texts) * WORD_BUCKETS)).reshape(-1, WORD_BUCKETS).astype(np.float32)
+
+
 def text_features(texts: list[str | None]) -> np.ndarray:
     """One row per text: logarithms of the shares of hashed patterns.
 
@@ -64,8 +76,13 @@ def text_features(texts: list[str | None]) -> np.ndarray:
     return np.log1p(200 * rows)
 
 
+def unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+
+
 @dataclass
 class NeighbourModel:
+    word_weights: np.ndarray  # rare words count more
     mean: np.ndarray
     axes: np.ndarray  # features to latent dimensions
     vectors: np.ndarray  # unit vectors of the labelled texts
@@ -73,20 +90,29 @@ class NeighbourModel:
 
     @classmethod
     def of(cls, texts: list[str | None], labels: list[int]) -> "NeighbourModel":
-        features = text_features(texts)
-        mean = features.mean(axis=0) if len(texts) else np.zeros(BUCKETS, np.float32)
+        blocks = [slice(at, at + BLOCK_ROWS) for at in range(0, len(texts), BLOCK_ROWS)]
+        holding = sum((np.count_nonzero(word_features(texts[b]), axis=0) for b in blocks), np.zeros(WORD_BUCKETS))
+        weights = np.log((1 + len(texts)) / (1 + holding)).astype(np.float32)
+        features = np.empty((len(texts), WORD_BUCKETS + BUCKETS), np.float32)
+        for block in blocks:
+            features[block] = cls.features(texts[block], weights)
+        mean = features.mean(axis=0) if len(texts) else np.zeros(features.shape[1], np.float32)
         # Truncated singular value decomposition by subspace iteration.
-        axes = np.random.default_rng(1).standard_normal((BUCKETS, DIMENSIONS)).astype(np.float32)
+        features -= mean
+        axes = np.random.default_rng(1).standard_normal((len(mean), DIMENSIONS)).astype(np.float32)
         for _ in range(4):
-            axes, _ = np.linalg.qr((features - mean).T @ ((features - mean) @ axes) if len(texts) else axes)
-        model = cls(mean, axes, np.empty((0, DIMENSIONS), np.float32), np.asarray(labels, np.float32))
-        model.vectors = model.project(features)
-        return model
+            axes, _ = np.linalg.qr(features.T @ (features @ axes) if len(texts) else axes)
+        return cls(weights, mean, axes, unit(features @ axes), np.asarray(labels, np.float32))
+
+    @staticmethod
+    def features(texts: list[str | None], word_weights: np.ndarray) -> np.ndarray:
+        """Weighted words, scaled to a common length, and patterns of writing."""
+        words = word_features(texts) * word_weights
+        return np.concatenate((WORD_SHARE * unit(words), text_features(texts)), axis=1)
 
     def project(self, features: np.ndarray) -> np.ndarray:
         """Unit vectors in the latent space."""
-        found = (features - self.mean) @ self.axes
-        return found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-9)
+        return unit((features - self.mean) @ self.axes)
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
         """Share of label 1 among the nearest neighbours, weighted by similarity."""
@@ -94,7 +120,7 @@ class NeighbourModel:
             return np.full(len(texts), 0.5)
         found = []
         for at in range(0, len(texts), BLOCK_ROWS):
-            near = self.project(text_features(texts[at:at + BLOCK_ROWS])) @ self.vectors.T
+            near = self.project(self.features(texts[at:at + BLOCK_ROWS], self.word_weights)) @ self.vectors.T
             count = min(NEIGHBOURS, len(self.labels))
             top = np.argpartition(-near, count - 1, axis=1)[:, :count]
             # The fourth power lets the nearest ones outvote the merely similar.

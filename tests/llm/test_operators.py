@@ -208,6 +208,14 @@ def test_common_number_formats_get_pseudonyms(spark):
     assert card.endswith(" 123") and not card.startswith("4111 1111")
 
 
+def test_ordinary_numbers_stay(spark):
+    texts = ["x = 12.345678", "lat 48.8566140", "12.345.678 Euro", "12 345 678 people", "from 1990 2000 2010",
+             "isbn 978-3-16-148410-0", "isbn 9780306406157", "1990 2000 2010 2024", "1990 2000 2010 2020 2025", "0.0612345678",
+             "3,141592653", "2024-2025", "100 200 3000", "v 10.15.7", "1 000 000 000"]
+    found = [r.text for r in pseudonyms.pseudonymise(documents(spark, texts), "key").orderBy("doc_id").collect()]
+    assert found == texts
+
+
 def test_digit_permutation_is_one_to_one(spark):
     rows = spark.range(1000).selectExpr("lpad(cast(id as string), 3, '0') as digits")
     found = rows.select(pseudonyms.permute_digits(rows["digits"], "key", "x").alias("d")).collect()
@@ -274,6 +282,25 @@ def test_quality_scores_on_held_out_texts(spark):
     assert {r.score for r in quality_classifier.score_quality(docs, unlabelled).collect()} == {0.5}
 
 
+def test_quality_votes_tell_vocabularies_apart(spark):
+    import numpy as np
+    rng = random.Random(9)
+    words = [["".join(rng.choices("abcdefghij", k=6)) for _ in range(150)] for _ in range(2)]
+    rows = [(i, " ".join(rng.choices(words[i % 2], k=60)), i % 2) for i in range(240)]
+    docs = spark.createDataFrame([(i, text, 1) for i, text, _ in rows], "doc_id long, text string, score int")
+    labels = spark.createDataFrame([(i, label) for i, _, label in rows[:160]], "doc_id long, quality int")
+    model = quality_classifier.learn_quality(docs, labels)
+    found = {r.doc_id: r.score for r in quality_classifier.score_quality(docs, model).collect()}
+    assert all((found[i] >= 0.5) == label for i, _, label in rows[160:])
+    # The same vote, text by text.
+    for i, text, _ in rows[160:170]:
+        vector = model.project(model.features([text], model.word_weights))[0]
+        near = sorted(((float(np.dot(vector, other)), float(label)) for other, label in zip(model.vectors, model.labels)),
+                      reverse=True)[:quality_classifier.NEIGHBOURS]
+        weights = [max(similarity, 1e-3) ** 4 for similarity, _ in near]
+        assert found[i] == pytest.approx(sum(w * label for w, (_, label) in zip(weights, near)) / sum(weights), abs=1e-3)
+
+
 def test_licences(spark):
     grant, condition = licenses.SENTENCES["mit-grant"][0], licenses.SENTENCES["mit-condition"][0]
     texts = [*ODD, f"MIT License\n\n{grant.capitalize()}:\n\n{condition}.", f"{condition}. {grant}.",
@@ -282,6 +309,24 @@ def test_licences(spark):
     assert found == {(9, "MIT"), (11, "Apache-2.0")}
 
 
+def test_licences_in_comments_of_code(spark):
+    sentences = {key: texts[0].capitalize() for key, texts in licenses.SENTENCES.items()}
+    mit = ["Copyright (c) 2020 A. Holder", "", f"{sentences['mit-grant']}:", "", f"{sentences['mit-condition']}."]
+    endorse = sentences["bsd-endorse"].replace("the copyright holder", "Example University")
+    bsd = ["Copyright 1999", "", *(f"{sentences[key]}." for key in ("bsd-grant", "bsd-source", "bsd-binary")), f"3. {endorse}."]
+    apache = ["Copyright 2001", "", "Licensed under the Apache License, Version 2.0 (the \"License\");", "you may not"]
+
+    def wrapped(lines, mark):
+        return [f"{mark} {part}".rstrip() for line in lines for part in (re.findall(r".{1,70}(?:\s|$)", line) or [""])]
+
+    texts = [text for lines in (mit, bsd, apache) for text in (
+        "\n".join(["/*", *wrapped(lines, " *"), " */", "int x;"]), "\n".join([*wrapped(lines, "//"), "", "int x;"]),
+        "\n".join(["#!/bin/sh", *wrapped(lines, "#"), "x=1"]))]
+    found = licenses.recognise_licences(documents(spark, texts)).collect()
+    assert sorted((r.doc_id, r.licence) for r in found) == list(enumerate(
+        ["MIT"] * 3 + ["BSD-3-Clause"] * 3 + ["Apache-2.0"] * 3))
+
+
 def test_licence_notices_in_their_own_punctuation(spark):
     terms = "you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by\nthe Free Software Foundation"
     later = "either version {} of the License, or (at your option) any later version."
@@ -315,8 +360,8 @@ def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    texts = [*ODD, "<|endoftext|> is text", *(made_up_text(s, 150) + "." for s in range(40))]
+    assert tokenizer.encode("a<|endoftext|>").ids[-1] == 50256
+    texts = [*ODD, "a<|endoftext|> is one id", " " * 1_000_000, "x" * 200_000, *(made_up_text(s, 150) + "." for s in range(40))]
     pieces = packing.pack_documents(documents(spark, texts).repartition(3), path, 256).collect()
     for i, text in enumerate(texts):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
