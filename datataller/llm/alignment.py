@@ -20,19 +20,21 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from datataller.session import ship_package
 
 from .common import stored, task_base, text_slices
+from .packing import SPLIT_PATTERN, ranks_of
 
 RANGE_BYTES = 1 << 16
 FAN_IN = 8
 SLICE_BYTES = 1 << 20
 # Only pairs with more than one in so many links are broadcast, so there are fewer than that.
 FREQUENT = 1 << 19
-CACHED_UNITS = 200_000
+CACHED_UNITS = 400_000
 # Both tokenizers end a token between a visible character and a space.  A text's last
 # character is no unit of its own, so that every unit has something after its space.
 UNIT = re.compile(r"(?<=\S)(?= .)", re.DOTALL)
@@ -116,6 +118,8 @@ class Aligner:
         from tokenizers import Tokenizer
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.first, self.second = Tokenizer.from_str(byte_level), _sentence_pieces(sentence_pieces)
+        # The same vocabulary in a library that is faster with ordinary words.
+        self.fast = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks_of(byte_level), special_tokens={})
         self.first.encode_special_tokens = True  # their strings in a text are ordinary text
         shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
         hidden = [b for b in range(256) if b not in shown]
@@ -135,7 +139,8 @@ class Aligner:
         self.pairs = np.empty(0, np.int64)
 
     def tokens(self, units: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        return ([found.ids for found in self.first.encode_batch_fast(units, add_special_tokens=False)],
+        return ([self.fast.encode_ordinary(unit) if len(unit) < 1000 else
+                 self.first.encode(unit, add_special_tokens=False).ids for unit in units],
                 self.second.encode([unit[1:] for unit in units], num_threads=1))  # it adds the space
 
     def learn(self, units: list[str]) -> None:

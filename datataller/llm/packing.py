@@ -44,7 +44,12 @@ def special_tokens(tokenizer_json: str) -> dict[str, int]:
 
 
 def read_ranks(tokenizer_json: str) -> dict[bytes, int]:
-    """Byte strings and ids of a byte-level BPE vocabulary file in JSON form.
+    """Byte strings and ids of a byte-level BPE vocabulary file in JSON form."""
+    return ranks_of(Path(tokenizer_json).read_text(encoding="utf-8"))
+
+
+def ranks_of(rules: str) -> dict[bytes, int]:
+    """As :func:`read_ranks`, of the file's content.
 
     The file writes each byte as a printable character: itself where it is
     printable, else the next free one from U+0100 on.
@@ -52,7 +57,7 @@ def read_ranks(tokenizer_json: str) -> dict[bytes, int]:
     shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
     hidden = [b for b in range(256) if b not in shown]
     byte_of = {chr(b): b for b in shown} | {chr(256 + n): b for n, b in enumerate(hidden)}
-    model = json.loads(Path(tokenizer_json).read_text(encoding="utf-8"))
+    model = json.loads(rules)
     special = {token["content"] for token in model["added_tokens"]}
     return {bytes(byte_of[c] for c in token): number
             for token, number in model["model"]["vocab"].items() if token not in special}
