@@ -34,14 +34,16 @@ SCRIPT_STARTS = [(0x0000, "latin"), (0x0370, "greek"), (0x0400, "cyrillic"), (0x
                  (0x0590, "hebrew"), (0x0600, "arabic"), (0x0900, "indic"), (0x0E00, "thai"),
                  (0x0F00, "other"), (0x10A0, "georgian"), (0x1100, "hangul"), (0x1200, "other"),
                  (0x1E00, "latin"), (0x1F00, "greek"), (0x2000, "other"), (0x3040, "kana"),
-                 (0x3100, "han"), (0xAC00, "hangul"), (0xD7B0, "other"), (0xF900, "han"), (0xFB00, "other")]
+                 (0x3100, "han"), (0xAC00, "hangul"), (0xD7B0, "other"), (0xF900, "han"), (0xFB00, "other"),
+                 (0x20000, "han")]
 _STARTS = np.array([start for start, _ in SCRIPT_STARTS])
 _NAMES = sorted({name for _, name in SCRIPT_STARTS})
 _SCRIPT = np.array([_NAMES.index(name) for _, name in SCRIPT_STARTS], dtype=np.uint8)
 
-# Whether each code point of the basic plane is a letter, and its script.
-_LETTER = np.array([chr(c).isalpha() for c in range(0x10000)])
-_SCRIPT_OF = _SCRIPT[np.searchsorted(_STARTS, np.arange(0x10000), side="right") - 1]
+# Whether each code point of the planes that hold letters is one, and its script.
+_POINTS = 0x40000
+_LETTER = np.array([chr(c).isalpha() for c in range(_POINTS)])
+_SCRIPT_OF = _SCRIPT[np.searchsorted(_STARTS, np.arange(_POINTS), side="right") - 1]
 
 
 @dataclass
@@ -59,7 +61,7 @@ def split_words(texts: list[str | None]) -> Words:
     # A few characters become two in lower case, which would shift places.
     lowered = [low if len(low := text.lower()) == len(text) else text for text in (t or "" for t in texts)]
     joined = np.frombuffer("\n".join(["", *lowered, "", ""]).encode("utf-32-le", "surrogatepass"), dtype="<u4")
-    plain = np.minimum(joined, 0xFFFF)
+    plain = np.minimum(joined, _POINTS - 1)
     letter = _LETTER[plain]
     starts = np.flatnonzero(letter[1:] & ~letter[:-1]) + 1
     ends = np.flatnonzero(letter[:-1] & ~letter[1:]) + 1
