@@ -8,6 +8,8 @@ some of its words replaced.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,6 +26,8 @@ MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 2, 3, 4, 6), (0, 1, 2, 3, 5, 6), (0, 1, 2, 4
          (0, 1, 3, 4, 5, 6), (0, 2, 3, 4, 5, 6), (0, 1, 2, 5, 7, 8), (0, 1, 2, 4, 7, 9))
 MIN_WORDS = 13
 SAME_PERCENT = 80
+# Signs beyond ASCII that are neither letters nor digits, such as curly quotes.
+SIGNS = re.compile(r"[^\w\x00-\x7f]+")
 
 
 def seed_keys(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -58,7 +62,8 @@ def _seeded(rows: DataFrame, wanted: BitFilter | None) -> DataFrame:
     def compute(batches):
         number, keep = task_base(), sent.value
         for batch in text_slices(batches):
-            words, offsets = word_digests(batch.column("text").to_pylist())
+            words, offsets = word_digests([text if text is None or text.isascii() else SIGNS.sub(" ", text)
+                                           for text in batch.column("text").to_pylist()])
             keys, starts = seed_keys(words, offsets)
             if keep is not None:
                 passed = keep.passes(keys)
@@ -78,11 +83,8 @@ def _seeded(rows: DataFrame, wanted: BitFilter | None) -> DataFrame:
     return rows.mapInArrow(compute, "row long, id long, words array<long>, keys array<long>, starts array<int>")
 
 
-def _longest_overlap(doc: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int]:
-    """Longest aligned stretch with 80% equal words: its first word in the
-    document, its length and its equal words."""
-    first, last = max(0, -shift), min(len(item), len(doc) - shift)
-    same = doc[first + shift:last + shift] == item[first:last]
+def _longest_stretch(same: np.ndarray) -> tuple[int, int, int]:
+    """Longest stretch with 80% equal words: its start, length and equal words."""
     # A stretch has enough equal words where this sum does not fall from its start to its end.
     total = np.concatenate(([0], np.cumsum(np.where(same, 100 - SAME_PERCENT, -SAME_PERCENT))))
     starts = np.searchsorted(-np.minimum.accumulate(total), -total)
@@ -90,7 +92,25 @@ def _longest_overlap(doc: np.ndarray, item: np.ndarray, shift: int) -> tuple[int
     ends = np.flatnonzero(lengths == lengths.max())
     end = int(ends[np.argmax(total[ends] - total[starts[ends]])])
     start = int(starts[end])
-    return first + shift + start, end - start, int(same[start:end].sum())
+    return start, end - start, int(same[start:end].sum())
+
+
+def _longest_overlap(doc: np.ndarray, item: np.ndarray, shifts: np.ndarray) -> tuple[int, int, int]:
+    """Length, equal words and first word in the document of the longest overlap,
+    the item laid over the document at each of ``shifts``."""
+    best, seen = (0, 0, 0), set()
+    # Of equal overlaps the last one counts, so where the words under the item repeat
+    # (as all do in a text of one word) the later place settles the earlier ones too.
+    for shift in np.sort(shifts)[::-1].tolist():
+        first, last = max(0, -shift), min(len(item), len(doc) - shift)
+        aligned = doc[first + shift:last + shift]
+        key = (first, aligned.tobytes())
+        if key in seen:
+            continue
+        seen.add(key)
+        start, length, same = _longest_stretch(aligned == item[first:last])
+        best = max(best, (length, same, first + shift + start))
+    return best
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -99,7 +119,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     An overlap counts from 13 words on, or the whole item where it is shorter,
     with at least 80% of them equal.  Words are runs of letters and digits, case
-    ignored.  Items under seven words are never found, as chance would match
+    ignored.  Items under six words are never found, as chance would match
     them.  Null and empty texts match nothing; repeated rows give one result per
     ``doc_id``; a null ``doc_id`` or ``item_id`` stays null; other columns are
     ignored.
@@ -115,19 +135,19 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = stored(_seeded(named(benchmark, "item_id"), None), "benchmark-seeds")
     wanted = BitFilter.of(items.select(F.explode("keys").alias("key")), "key")
     texts = stored(_seeded(named(docs, "doc_id"), wanted), "document-seeds")
-    hits = (seeds(texts, "doc").join(seeds(items, "item"), "key")
-            .select("doc", "item", (F.col("doc_start") - F.col("item_start")).alias("shift")).distinct())
+    shift = F.collect_set(F.col("doc_start") - F.col("item_start")).alias("shifts")
+    # One row for a document and an item, however often the item's words repeat in it.
+    hits = seeds(texts, "doc").join(seeds(items, "item"), "key").groupBy("doc", "item").agg(shift)
     hits = (hits.join(texts.select(F.col("row").alias("doc"), F.col("id").alias("doc_id"), F.col("words").alias("a")), "doc")
             .join(items.select(F.col("row").alias("item"), F.col("id").alias("item_id"), F.col("words").alias("b")), "item")
-            .select("doc_id", "item_id", "shift", "a", "b"))
+            .select("doc_id", "item_id", "shifts", "a", "b"))
 
     def verify(batches):
         for batch in batches:
             found = []
-            a, b = batch.column("a"), batch.column("b")
-            for at, shift in enumerate(batch.column("shift").to_pylist()):
-                item = b[at].values.to_numpy()
-                start, length, same = _longest_overlap(a[at].values.to_numpy(), item, shift)
+            for at, columns in enumerate(zip(*(batch.column(name) for name in ("a", "b", "shifts")))):
+                doc, item, shifts = (column.values.to_numpy() for column in columns)
+                length, same, start = _longest_overlap(doc, item, shifts)
                 if length >= min(MIN_WORDS, len(item)):
                     found.append((at, start, length, same))
             at, *values = zip(*found) if found else ((), (), (), ())

@@ -129,6 +129,24 @@ def test_short_overlaps_equal_brute_force(spark):
     assert found == {pair: overlap for pair, overlap in expected.items() if overlap[0]}
 
 
+def test_overlaps_with_texts_of_one_repeated_word(spark):
+    benchmark = spark.createDataFrame([(0, "0 " * 14), (1, "0 0 1 " * 5)], "item_id long, text string")
+    texts = ["0 " * 100_000, "0 1 0 " * 40, "0 " * 6 + "1 " + "0 " * 9]
+    found = {(r.doc_id, r.item_id): (r.length, r.same)
+             for r in decontamination.benchmark_overlaps(documents(spark, texts), benchmark).collect()}
+    expected = {(i, j): longest_overlap_by_hand(text, item)
+                for i, text in enumerate([texts[0][:200], *texts[1:]]) for j, item in enumerate(["0 " * 14, "0 0 1 " * 5])}
+    assert found == {pair: overlap for pair, overlap in expected.items() if overlap[0]}
+
+
+def test_punctuation_is_no_part_of_a_word(spark):
+    words = made_up_text(7, 15).split()
+    benchmark = spark.createDataFrame([(0, " ".join(words))], "item_id long, text string")
+    quoted = "\u2014".join(f"\u201c{word}\u201d" for word in words)
+    found = decontamination.benchmark_overlaps(documents(spark, [quoted]), benchmark).collect()
+    assert [tuple(r) for r in found] == [(0, 0, 0, 15, 15)]
+
+
 def test_quality_counts_equal_brute_force(spark):
     texts = [*ODD, "a b c a b c a b c", "x\nx\n\nx |y\n# $", "one two three four " * 30, "   lead and trail  "]
     found = {r.doc_id: r for r in quality_rules.judge_quality(documents(spark, texts)).collect()}
@@ -228,11 +246,12 @@ def test_languages_and_their_spans(spark):
     rows = [(i, made_up_text(i, 40, lang), lang, "s", 1) for i in range(30) for lang in ("aa", "bb")]
     model = language.learn_languages(spark.createDataFrame(rows, SCHEMA))
     first, second = made_up_text(900, 20, "aa"), made_up_text(901, 25, "bb")
-    texts = [first, second, f"{first} {second}", None, "", "12 !", first.split()[0]]
+    texts = [first, second, f"{first} {second}", None, "", "12 !", first.split()[0], "\U0001E900\U0001E901 \U00020000"]
     found = {r.doc_id: r for r in language.identify_languages(documents(spark, texts), model).collect()}
     assert [found[i].lang_pred for i in range(7)] == ["aa", "bb", found[2].lang_pred, "und", "und", "und", "aa"]
     assert [tuple(s) for s in found[2].spans] == [(0, len(first), "aa"), (len(first) + 1, len(texts[2]), "bb")]
     assert found[0].score == 1 and found[3].score == 0
+    assert found[7].lang_pred in ("aa", "bb")  # letters beyond U+FFFF
     nothing = language.learn_languages(spark.createDataFrame([], SCHEMA))
     assert {r.lang_pred for r in language.identify_languages(documents(spark, texts), nothing).collect()} == {"und"}
 
