@@ -11,13 +11,15 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from datataller.plans import catalogue, charts, churn, customers, etl, messages, readings, sales, star, weather
+from datataller.plans import (catalogue, charts, churn, customers, erasure, etl, forecast, messages, readings,
+                              readings_weather, sales, segments, star, weather)
 from datataller.session import build_session
 
 
 def available_jobs() -> dict:
     jobs = {}
-    for module in (charts, readings, sales, customers, churn, messages, weather, catalogue, etl, star):
+    for module in (charts, readings, sales, customers, churn, messages, weather, catalogue, etl, star, erasure, forecast,
+                   readings_weather, segments):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.endswith("_job") and fn.__module__ == module.__name__:
                 jobs[name[:-4]] = fn
@@ -32,7 +34,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output_dir", help="where the job's result is written as Parquet")
     parser.add_argument("--master", default=None)
     parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", dest="options",
-                        help="an option of the job: csv_dir, fact_table, summary_table, tables, location, history_log, model_path, endpoint")
+                        help="an option of the job: csv_dir, fact_table, summary_table, tables, location, history_log, model_path, endpoint, root")
     args = parser.parse_args(argv)
     options = dict(option.split("=", 1) for option in args.options)
     unknown = set(options) - set(inspect.signature(jobs[args.job]).parameters)

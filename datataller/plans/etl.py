@@ -9,7 +9,8 @@ from pyspark.sql import types as T
 
 from datataller.operators.columns import derive_scaled, drop_incomplete
 from datataller.session import fresh_path
-from datataller.sources.csv import csv_scan, csv_scan_checked, csv_scan_missing_tokens, csv_sink
+from datataller.sources.csv import csv_scan, csv_scan_by_header, csv_scan_checked, csv_scan_missing_tokens, csv_sink
+from datataller.sources.publishing import publish, published
 from datataller.sources.tables import SCHEMAS, read_table
 
 OUTPUT_SCHEMA = T.StructType(SCHEMAS["customer_usage"].fields + [T.StructField("yearly_kwh", T.DoubleType())])
@@ -70,3 +71,15 @@ def sales_import(spark: SparkSession, csv_path: str, clean_path: str, quarantine
     bad = rows.where("raw_record is not null").select("raw_record", reason.alias("reason"))
     bad.write.mode("overwrite").parquet(quarantine_path)
     return spark.read.schema(schema).parquet(clean_path)
+
+
+EXPORT_SCHEMA = T.StructType(SCHEMAS["retail_sales"].fields + [T.StructField("channel", T.StringType())])
+
+
+def sales_exports_merge_job(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Loads the sales exports in the folder ``base_dir``, CSV files of any mix of columns,
+    orders and separators, into one table.  It replaces the table ``sales`` published
+    under ``root`` (a new folder by default), which readers keep until the load is complete."""
+    root = root or fresh_path(spark, "sales_exports")
+    publish(spark, root, {"sales": lambda written: csv_scan_by_header(spark, base_dir, EXPORT_SCHEMA)}, "exports")
+    return published(spark, root)[1]["sales"]

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from datataller.plans import readings_weather, segments
+from datataller.plans import forecast, readings_weather, segments
 from datataller.plans import charts as G
 from datataller.plans import churn as C
 from datataller.plans import customers as P
@@ -68,6 +68,7 @@ CASES.update({
 CASES.update({
     "weather_refresh": (W.weather_refresh_job, W.WEATHER_REFRESH_SQL),
     "readings_with_weather": (readings_weather.readings_with_weather_job, readings_weather.READINGS_WITH_WEATHER_SQL),
+    "consumption_forecast": (forecast.consumption_forecast_job, forecast.CONSUMPTION_FORECAST_SQL),
     "customer_value_segments": (segments.customer_value_segments_job, segments.CUSTOMER_VALUE_SEGMENTS_SQL),
     "support_contact_episodes": (M.support_contact_episodes_job, M.SUPPORT_CONTACT_EPISODES_SQL),
     "customer_overview": (P.customer_overview_job, P.CUSTOMER_OVERVIEW_SQL),
