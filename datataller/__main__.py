@@ -34,7 +34,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output_dir", help="where the job's result is written as Parquet")
     parser.add_argument("--master", default=None)
     parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", dest="options",
-                        help="an option of the job: csv_dir, fact_table, summary_table, tables, location, history_log, model_path, endpoint, root")
+                        help="an option of the job: csv_dir, fact_table, summary_table, tables, location, model_path, endpoint, root")
     args = parser.parse_args(argv)
     options = dict(option.split("=", 1) for option in args.options)
     unknown = set(options) - set(inspect.signature(jobs[args.job]).parameters)

@@ -345,8 +345,19 @@ def sales_fact_upsert(source: DataFrame, fact_log: str, delivery: str | None = N
     return current_facts(source.sparkSession, fact_log)
 
 
-def sales_fact_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sales_fact_upsert(sales(spark, base_dir), fresh_path(spark, "sales_fact_log"))
+def load_new_sales(source: DataFrame, root: str) -> list[str]:
+    """Add ``source`` to the log ``<root>/log`` by quarter of loading and return the quarters
+    that were new or had changed.  ``<root>/progress`` keeps what is done, so a load that
+    stopped resumes, and running it again writes nothing."""
+    return versions.write_changed_batches(source.select(*SALE_COLUMNS), f"{root}/log", f"{root}/progress",
+                                          F.trunc("loaded_at", "quarter"))
+
+
+def sales_fact_upsert_job(spark: SparkSession, base_dir: str, location: str | None = None) -> DataFrame:
+    """``location``: folder of the log and progress of earlier loads; a new one by default."""
+    location = location or fresh_path(spark, "sales_facts")
+    load_new_sales(sales(spark, base_dir), location)
+    return current_facts(spark, f"{location}/log")
 
 
 # ------------------------------------------------------------------ history
@@ -378,11 +389,11 @@ FROM (SELECT DISTINCT * FROM retail_sales) WINDOW w AS (PARTITION BY sale_id ORD
 """
 
 
-def sales_history_job(spark: SparkSession, base_dir: str, history_log: str | None = None) -> DataFrame:
-    """``history_log``: the log that earlier loads wrote; a new one by default."""
-    history_log = history_log or fresh_path(spark, "sales_history")
-    merge_sales_history(sales(spark, base_dir), history_log)
-    return sales_history(spark, history_log)
+def sales_history_job(spark: SparkSession, base_dir: str, location: str | None = None) -> DataFrame:
+    """``location``: as for :func:`sales_fact_upsert_job`, which may share it."""
+    location = location or fresh_path(spark, "sales_history")
+    load_new_sales(sales(spark, base_dir), location)
+    return sales_history(spark, f"{location}/log")
 
 
 # ------------------------------------------------------------------ retention

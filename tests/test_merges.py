@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from datataller.plans import readings, sales, star, weather
+from datataller.sources import versions
 from tests.oracle import assert_same, duck, rows_of_duck, rows_of_spark
 
 
@@ -87,6 +88,24 @@ def test_late_versions_take_their_place_in_the_history(spark, data_root, scratch
     assert_same(rows_of_spark(sales.sales_history(spark, log)), rows_of_duck(duck(folder), sales.SALES_HISTORY_SQL))
 
 
+def test_a_load_of_sales_resumes_where_it_stopped(spark, data_root, scratch):
+    folder = os.path.join(data_root, "odd")
+    src, con = sales.sales(spark, folder), duck(folder)
+    quarters = sorted(str(r[0]) for r in src.select(F.trunc("loaded_at", "quarter")).distinct().collect())
+    before = src.where(F.col("loaded_at") < f"{quarters[2]} 12:00:00")
+    first = sales.load_new_sales(before, scratch)
+    assert first and set(first) <= set(quarters[:3])
+    # written before the run stopped, without a record of it
+    third = src.where(F.trunc("loaded_at", "quarter") == quarters[3])
+    versions.write_batches(third, f"{scratch}/log", F.lit(quarters[3]))
+    rest = sales.load_new_sales(src, scratch)
+    assert set(quarters[3:]) <= set(rest) and not set(quarters[:2]) & set(rest)
+    assert sales.load_new_sales(src, scratch) == []
+    assert_same(rows_of_spark(sales.current_facts(spark, f"{scratch}/log")),
+                rows_of_duck(con, sales.SALES_LATEST_VERSIONS_SQL))
+    assert_same(rows_of_spark(sales.sales_history(spark, f"{scratch}/log")), rows_of_duck(con, sales.SALES_HISTORY_SQL))
+
+
 def test_star_members_keep_their_keys(spark, scratch):
     columns = "sale_id long, customer_name string, city string, product string, sale_date date, amount long"
     names = [(1, "Ana", " Ciudad  Uno", "Libro"), (2, "ANA ", "ciudad uno", None), (3, "Aná", "Dos", "  ")]
