@@ -31,6 +31,9 @@ CHI2_MEDIAN = {1: 0.455, 2: 1.386, 3: 2.366, 4: 3.357, 5: 4.351, 6: 5.348}
 # And the values that one good document in a thousand exceeds.
 CHI2_LIMIT = {1: 10.828, 2: 13.816, 3: 16.266, 4: 18.467, 5: 20.515, 6: 22.458}
 CONCENTRATION_STEPS = 2
+# Words and lines without repeats that every text is taken to have besides its own, for the
+# shares of repeats: one line that occurs twice says much less about a short text.
+MORE_WORDS, MORE_LINES = 100, 10
 MAX_DISTANCE = CHI2_LIMIT[len(FEATURES)] ** 0.5
 
 
@@ -91,8 +94,8 @@ def with_features(stats: DataFrame) -> DataFrame:
     return stats.withColumns({
         "word_length": F.log(chars / words),
         "symbol_share": F.sqrt(F.col("n_symbols") / chars),
-        "repeat_share": F.col("n_repeat_words") / words,
-        "dup_line_share": F.sqrt(F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1))),
+        "repeat_share": F.col("n_repeat_words") / (F.col("n_words") + MORE_WORDS),
+        "dup_line_share": F.sqrt(F.col("n_dup_lines") / (F.col("n_lines") + MORE_LINES)),
     })
 
 
