@@ -117,30 +117,34 @@ def word_digests(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 
 class BitFilter:
-    """Set of 64-bit keys in a bitmap of fixed size, for sending ahead of a join.
+    """Set of 64-bit keys in a bitmap of ``2**bits`` bits, for sending ahead of a join.
 
     It has no false negatives.  The more keys, the more others pass; the join
-    that follows removes them, so results never depend on the filter, and its
-    size never depends on the data.
+    that follows removes them, so results never depend on the filter.
     """
 
-    BITS = 25
+    MOST_BITS = 28  # 32 MB, however many keys there are
 
     def __init__(self, words: np.ndarray):
         self.words = words
 
     @classmethod
-    def of(cls, keys: DataFrame, column: str) -> "BitFilter":
-        """Filter of the non-null long values in ``column``.  At most 2**19
+    def bits_for(cls, keys: int) -> int:
+        """Size at which about one other key in 50 passes, up to the largest size."""
+        return min(max((12 * keys).bit_length(), 16), cls.MOST_BITS)
+
+    @classmethod
+    def of(cls, keys: DataFrame, column: str, bits: int = 25) -> "BitFilter":
+        """Filter of the non-null long values in ``column``.  At most ``2**(bits - 6)``
         words reach the driver, whatever the number of keys."""
         slots = F.explode(F.array(*(
-            F.shiftrightunsigned(F.col(column), shift).bitwiseAND(F.lit((1 << cls.BITS) - 1))
+            F.shiftrightunsigned(F.col(column), shift).bitwiseAND(F.lit((1 << bits) - 1))
             for shift in (0, 32))))
         words = (keys.where(F.col(column).isNotNull()).select(slots.alias("slot"))
                  .groupBy(F.shiftright("slot", 6).alias("word"))
                  .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")))
         found = words.toArrow()
-        table = np.zeros(1 << (cls.BITS - 6), dtype=np.uint64)
+        table = np.zeros(1 << (bits - 6), dtype=np.uint64)
         table[np.asarray(found["word"], dtype=np.int64)] = np.asarray(found["bits"], dtype=np.int64).view(np.uint64)
         return cls(table)
 
@@ -149,7 +153,7 @@ class BitFilter:
         keys = keys.view(np.uint64)
         found = np.ones(len(keys), dtype=bool)
         for shift in (0, 32):
-            slot = (keys >> np.uint64(shift)) & np.uint64((1 << self.BITS) - 1)
+            slot = (keys >> np.uint64(shift)) & np.uint64(64 * len(self.words) - 1)
             bit = self.words[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63))
             found &= (bit & np.uint64(1)).astype(bool)
         return found

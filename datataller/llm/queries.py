@@ -19,6 +19,8 @@ from . import (alignment, decontamination, hard_negatives, language, licenses, p
 TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 SHARDS = 40
+# Parts of a table that are added to the passage index one after another.
+PASSAGE_BATCHES = 3
 # Sets the pseudonyms of the stored tables; pass another one where they must not be undone.
 PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY", "datataller")
 
@@ -95,9 +97,8 @@ def document_quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
-    """What is left of every document without passages seen earlier.  The table is
-    the index's first batch; later deliveries would be added to it."""
-    left = repeats.PassageIndex().add(table(spark, base_dir, "documents"))
+    """What is left of every document without passages seen earlier."""
+    left = repeats.remove_repeats(table(spark, base_dir, "documents"), PASSAGE_BATCHES)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 

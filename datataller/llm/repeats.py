@@ -15,7 +15,7 @@ log2(n) + 1 levels.
 
 from __future__ import annotations
 
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -106,7 +106,7 @@ def _keyed(docs: DataFrame) -> DataFrame:
 def _sections_of(texts: DataFrame, wanted: BitFilter | None = None) -> DataFrame:
     """The sections of all texts, ``place`` holding the twin number and the start."""
     ship_package(texts.sparkSession)
-    sent = texts.sparkSession.sparkContext.broadcast(wanted)  # of fixed size
+    sent = texts.sparkSession.sparkContext.broadcast(wanted)  # of bounded size
 
     def compute(batches):
         for batch in text_slices(batches, "bytes", SLICE_BYTES):
@@ -137,7 +137,7 @@ def _by_text(windows: DataFrame) -> DataFrame:
 
 def _may_be_in(column: Column, keys: BitFilter, spark: SparkSession) -> Column:
     """Whether a long may be among ``keys``; only this column leaves the JVM."""
-    sent = spark.sparkContext.broadcast(keys)  # of fixed size
+    sent = spark.sparkContext.broadcast(keys)  # of bounded size
 
     @F.pandas_udf("boolean")
     def passes(values: pd.Series) -> pd.Series:
@@ -146,10 +146,19 @@ def _may_be_in(column: Column, keys: BitFilter, spark: SparkSession) -> Column:
     return passes(column)
 
 
+def _filter_of(keys: DataFrame) -> BitFilter:
+    """Filter of the values in the only column of ``keys``, which are stored to be counted."""
+    scratch = Scratch()
+    keys = scratch.store(keys, "filter-keys")
+    found = BitFilter.of(keys, keys.columns[0], BitFilter.bits_for(keys.count()))
+    scratch.drop(keys)
+    return found
+
+
 def _texts_among(texts: DataFrame, lists: DataFrame) -> Column:
     """Condition that a text may have a row in ``lists``."""
     key = F.xxhash64("doc", "twin")
-    return _may_be_in(key, BitFilter.of(lists.select(key.alias("key")), "key"), texts.sparkSession)
+    return _may_be_in(key, _filter_of(lists.select(key.alias("key"))), texts.sparkSession)
 
 
 def _windows_of(texts: DataFrame, lists: DataFrame) -> DataFrame:
@@ -185,18 +194,23 @@ class PassageIndex:
         self.levels: list[tuple[int, DataFrame]] = []  # batches in the level, its sections
         self.texts: DataFrame | None = None
         self.last: DataFrame | None = None
+        self.scratch = Scratch()
 
     def _settle(self) -> None:
         """Turns the last batch into a level and merges levels of equal size."""
         if self.last is None:
             return
-        size, level = 1, _sections_of(self.last)
+        size, level, merged = 1, _sections_of(self.last), []
         self.texts = self.last if self.texts is None else self.texts.union(self.last)
         while self.levels and self.levels[-1][0] == size:
-            size, level = 2 * size, level.union(self.levels.pop()[1])
-        first = F.min(F.struct("doc", "place", "windows")).alias("first")
-        level = level.groupBy("anchor", "section").agg(first).select("anchor", "section", "first.*")
-        self.levels.append((size, stored(level.sortWithinPartitions("anchor", "section"), "passage-level")))
+            merged.append(self.levels.pop()[1])
+            size, level = 2 * size, level.union(merged[-1])
+        # Any copy in the earliest document stands for all: later batches come after each of them.
+        level = level.groupBy("anchor", "section").agg(
+            F.min("doc").alias("doc"), F.min_by("place", "doc").alias("place"), F.first("windows").alias("windows"))
+        level = self.scratch.store(level.sortWithinPartitions("anchor", "section"), "passage-level")
+        self.scratch.drop(*merged)
+        self.levels.append((size, level))
         self.last = None
 
     def add(self, docs: DataFrame) -> DataFrame:
@@ -216,17 +230,16 @@ class PassageIndex:
 
     def _repeated(self, texts: DataFrame) -> DataFrame:
         """Runs of repeated windows in ``texts``: ``doc``, ``place``, ``windows``."""
-        def with_levels(found: DataFrame) -> DataFrame:
-            for _, level in self.levels:
-                found = found.union(level)
-            return found
-
-        # Most anchors occur once; a filter keeps them from all later shuffles.
-        anchors = with_levels(_sections_of(texts)).groupBy("anchor").count().where("count > 1")
-        wanted = BitFilter.of(anchors, "anchor")
-        found = with_levels(_sections_of(texts, wanted))
-        if self.levels:
-            found = found.where(_may_be_in(F.col("anchor"), wanted, texts.sparkSession))
+        # Most anchors occur once; a filter keeps them from all later shuffles, and so
+        # it does with anchors that only earlier batches have.
+        anchors = _sections_of(texts).select("anchor", F.lit(True).alias("new"))
+        for _, level in self.levels:
+            anchors = anchors.union(level.select("anchor", F.lit(False)))
+        anchors = anchors.groupBy("anchor").agg(F.count("*").alias("n"), F.bool_or("new").alias("new"))
+        wanted = _filter_of(anchors.where("n > 1 and new").select("anchor"))
+        found = _sections_of(texts, wanted)
+        for _, level in self.levels:
+            found = found.union(level.where(_may_be_in(F.col("anchor"), wanted, texts.sparkSession)))
         scratch = Scratch()
         found = scratch.store(found, "repeated-anchors")
         firsts = scratch.store(found.groupBy("anchor", "section").agg(
@@ -243,7 +256,7 @@ class PassageIndex:
         windows = scratch.store(_windows_of(every, lists), "windows")
         scratch.drop(lists)
         twice = windows.select(F.explode("digests").alias("window")).groupBy("window").count().where("count > 1")
-        repeated = _may_be_in(F.col("window"), BitFilter.of(twice, "window"), texts.sparkSession)
+        repeated = _may_be_in(F.col("window"), _filter_of(twice.select("window")), texts.sparkSession)
         single = windows.select("doc", "place", F.posexplode("digests").alias("step", "window")).where(repeated)
         single = scratch.store(single.select("window", "doc", (F.col("place") + F.col("step")).alias("place")), "repeated-windows")
         scratch.drop(windows)
@@ -282,3 +295,20 @@ def _without(texts: DataFrame, removed: DataFrame) -> DataFrame:
     whole = texts.where(~among).select("doc_id", F.octet_length("bytes").cast("long").alias("n_bytes"), nothing.alias("n_removed"),
                           nothing.alias("n_spans"), F.col("bytes").alias("kept"))
     return joined.mapInArrow(compute, schema).union(whole)
+
+
+def remove_repeats(docs: DataFrame, batches: int) -> DataFrame:
+    """All of ``docs`` without repeated passages, as :meth:`PassageIndex.add` returns them.
+
+    The table is added to a new index in ``batches`` ranges of ``doc_id`` with about as
+    many rows each, so that intermediate tables are only as large as a batch needs them.
+    """
+    shares = F.array(*(F.lit(k / batches) for k in range(1, batches)))
+    edges = docs.select(F.percentile_approx("doc_id", shares)).first()[0] if batches > 1 else None
+    edges = sorted(set(edges or []))
+    index, parts = PassageIndex(), []
+    for low, high in zip([None, *edges], [*edges, None]):
+        above = F.lit(True) if low is None else F.col("doc_id") > low
+        parts.append(index.add(docs.where(above & (F.col("doc_id") <= high) if high is not None
+                                          else above | F.col("doc_id").isNull())))
+    return reduce(DataFrame.union, parts)

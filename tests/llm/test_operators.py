@@ -453,3 +453,12 @@ def test_repeated_passages_equal_brute_force(spark, batches):
     assert [found[i] for i in range(len(texts))] == without_repeats_by_hand(texts)
     assert [size for size, _ in index.levels] == {1: [], 4: [2, 1]}[batches]
     assert repeats.PassageIndex().add(docs.where("false")).count() == 0
+
+
+def test_repeated_passages_of_a_table_in_batches(spark):
+    passage = made_up_text(77, 40)
+    texts = [f"{made_up_text(seed % 5, 30)} {passage[seed:seed + 150]} {seed}" for seed in range(12)]
+    docs = documents(spark, texts).union(documents(spark, texts[:1]).withColumn("doc_id", F.lit(None).cast("long")))
+    found = {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in repeats.remove_repeats(docs, 3).collect()}
+    assert [found[i] for i in [*range(len(texts)), None]] == without_repeats_by_hand([*texts, texts[0]])
+    assert repeats.remove_repeats(docs.where("false"), 3).count() == 0
