@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from datataller.session import fresh_path
+from datataller.session import Scratch
 
 SLICE_BYTES = 2 << 20
 
@@ -35,34 +35,6 @@ def with_row_keys(docs: DataFrame, name: str) -> DataFrame:
     return stored(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), name)
 
 
-class Scratch:
-    """Intermediate tables of one run, for steps that would fill the disk if
-    they kept them all to the end."""
-
-    def __init__(self):
-        self.tables: list[tuple[DataFrame, str]] = []
-
-    def store(self, df: DataFrame, name: str) -> DataFrame:
-        """As :func:`stored`."""
-        path = fresh_path(df.sparkSession, name)
-        df.write.parquet(path)
-        found = df.sparkSession.read.schema(df.schema).parquet(path)
-        self.tables.append((found, path))
-        return found
-
-    def drop(self, *done: DataFrame) -> None:
-        """Delete tables stored here that nothing will read again, and ask the
-        driver's JVM to collect what still owns their shuffle files."""
-        for table, path in self.tables:
-            if any(table is other for other in done):
-                jvm, conf = table.sparkSession._jvm, table.sparkSession._jsc.hadoopConfiguration()
-                folder = jvm.org.apache.hadoop.fs.Path(path)
-                folder.getFileSystem(conf).delete(folder, True)
-        self.tables = [entry for entry in self.tables if not any(entry[0] is other for other in done)]
-        for spark in {table.sparkSession for table in done}:
-            spark.sparkContext._jvm.System.gc()
-
-
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each slice holds about ``limit`` bytes of text

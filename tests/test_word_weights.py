@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from datataller.operators import joins
+from datataller.operators import joins, word_weights
 from datataller.operators.joins import join_with_frequent_apart
 from datataller.operators.word_weights import fit_word_weights, word_probabilities
 from datataller.plans.churn import customer_words
@@ -38,6 +38,21 @@ def test_weights_reach_the_optimum(spark):
         fit_word_weights(df.where("label = 1"))
 
 
+def test_weights_do_not_pass_through_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(word_weights, "JOINT", 3, raising=False)
+    rng = random.Random(2)
+    rows = [(sorted({"all", *rng.choices([f"w{k}" for k in range(6)], k=2)}), int(rng.random() < 0.4)) for _ in range(20)]
+    weights = fit_word_weights(spark.createDataFrame([*rows, ([], 1)], "words array<string>, label int"))
+    assert weights.inputFiles()
+    found = {r.word: r.weight for r in weights.collect()}
+    slopes = dict(found) | {None: 0.0}
+    for words, label in [*rows, ([], 1)]:
+        off = 1 / (1 + np.exp(-sum(found[w] for w in [*words, None]))) - label
+        for word in [*words, None]:
+            slopes[word] += off
+    assert max(map(abs, slopes.values())) < 1e-6
+
+
 def test_repeats_and_case_of_messages_do_not_matter(spark):
     rows = [(1, "Hola hola QUE tal"), (1, "hola"), (1, None), (2, "a !"), (None, "nadie")]
     found = customer_words(spark.createDataFrame(rows, "customer_id long, message string"))
