@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from datataller.functions.text import TOKEN_PATTERN, tokens
 from datataller.operators.bayes import NaiveBayesModel, naive_bayes_fit, naive_bayes_predict
+from datataller.operators.joins import join_with_frequent_apart
 from datataller.operators.ranking import top_k_per_group
 from datataller.operators.split import train_test_split
 from datataller.operators.text import term_counts, term_counts_frozen, tokenize, vocabulary_from_counts
@@ -136,15 +137,17 @@ def fit_message_model(df: DataFrame, alpha: float = 1.0) -> MessageModel:
     lab = labelled(df).select(ID, LABEL)
     split = train_test_split(lab, ID, TEST_SIZE, SEED)
     # Token counts feed the vocabulary, the fit and every prediction, so they
-    # are kept (memory, then disk) instead of re-tokenising each time.
-    all_counts = term_counts(df, ID, TEXT).persist(StorageLevel.MEMORY_AND_DISK)
+    # are kept (memory, then disk) instead of re-tokenising each time.  They are
+    # dealt by message, so that joins and sums by message leave them in place.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    all_counts = term_counts(df.select(ID, TEXT).repartition(parts, ID), ID, TEXT).persist(StorageLevel.MEMORY_AND_DISK)
     lab_counts = all_counts.join(lab.select(ID), ID, "left_semi")
     vocab = vocabulary_from_counts(lab_counts).persist(StorageLevel.MEMORY_AND_DISK)
-    counts = all_counts.join(vocab.select("term"), "term", "left_semi")
+    counts = (join_with_frequent_apart(all_counts, vocab.select("term"), "term").select(ID, "term", "n")
+              .repartition(parts, ID).persist(StorageLevel.MEMORY_AND_DISK))
     train = split.where(~F.col("is_test")).select(ID, LABEL)
-    train_counts = all_counts.join(train.select(ID), ID, "left_semi")
-    model = naive_bayes_fit(train, train_counts, vocab, ID, LABEL, alpha)
-    return MessageModel(split, vocab, counts, model, (all_counts, vocab))
+    model = naive_bayes_fit(train, counts, vocab, ID, LABEL, alpha)
+    return MessageModel(split, vocab, counts, model, (all_counts, vocab, counts, model.term_stats))
 
 
 def route_messages(fitted: MessageModel, docs: DataFrame) -> DataFrame:

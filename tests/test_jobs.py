@@ -41,6 +41,14 @@ def test_saved_model_routes_like_the_fitted_one(spark, data_root, scratch):
     assert 0 < spark.read.parquet(f"{scratch}/model/accuracy").first()["accuracy"] <= 1
 
 
+def test_counts_of_a_message_stay_together(spark):
+    rows = [(i, f"palabra{i % 7} otra{i % 5} tercera cuarta", "ab"[i % 2] if i % 3 else None) for i in range(60)]
+    fitted = messages.fit_message_model(spark.createDataFrame(rows, "message_id long, message string, category string"))
+    places = fitted.counts.select("message_id", F.spark_partition_id()).distinct()
+    assert places.count() == 60 and fitted.counts.count() == 240
+    fitted.release()
+
+
 def test_charsets(spark):
     rows = [("windows-1252", "“50 €” – ñ"), ("iso-8859-15", "50 € Œ é"), ("utf-8", "ñ €"), ("iso-8859-1", "ñ")]
     df = spark.createDataFrame([(name, text.encode(name), text) for name, text in rows], "cs string, body binary, text string")
