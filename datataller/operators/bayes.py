@@ -47,13 +47,15 @@ class NaiveBayesModel:
 def naive_bayes_fit(labels: DataFrame, counts: DataFrame, vocab: DataFrame,
                     id_col: str, label_col: str, alpha: float = 1.0) -> NaiveBayesModel:
     """Fit on training documents ``labels`` (id, label) and their term counts
-    ``counts`` (id, term, n); terms outside ``vocab`` are ignored."""
+    ``counts`` (id, term, n); other documents in ``counts`` and terms outside
+    ``vocab`` are ignored."""
     vocab_size = vocab.count()
     docs = labels.select(F.col(id_col), F.col(label_col).alias("label"))
     priors = docs.groupBy("label").agg(F.count(F.lit(1)).alias("docs"))
-    in_vocab = counts.join(vocab.select("term"), "term", "left_semi")
-    term_stats = (in_vocab.join(docs, id_col, "inner")
-                  .groupBy("label", "term").agg(F.sum("n").alias("count")))
+    # The sums are far fewer than the counts, so terms are looked up after adding up.
+    term_stats = (counts.join(docs, id_col, "inner")
+                  .groupBy("label", "term").agg(F.sum("n").alias("count"))
+                  .join(vocab.select("term"), "term", "left_semi").select("label", "term", "count").cache())
     tokens = term_stats.groupBy("label").agg(F.sum("count").alias("tokens"))
     total_docs = F.sum("docs").over(Window.partitionBy())
     classes = (priors.join(tokens, "label", "left")

@@ -42,6 +42,7 @@ def test_naive_bayes_priors_are_unsmoothed(spark):
     vocab = vocabulary(train, "id", "text")
     assert vocab.count() == 6
     model = naive_bayes_fit(train, counts, vocab, "id", "label")
+    assert model.term_stats.storageLevel.useMemory  # added up once for all predictions
     new = spark.createDataFrame([(10, "pago urgente"), (11, "zzz"), (12, "señal recibo")], "id long, text string")
     new_counts = term_counts(new, "id", "text").join(vocab.select("term"), "term", "left_semi")
     pred = {r.id: r for r in naive_bayes_predict(new, new_counts, model, "id").collect()}
