@@ -462,3 +462,18 @@ def test_repeated_passages_of_a_table_in_batches(spark):
     found = {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in repeats.remove_repeats(docs, 3).collect()}
     assert [found[i] for i in [*range(len(texts)), None]] == without_repeats_by_hand([*texts, texts[0]])
     assert repeats.remove_repeats(docs.where("false"), 3).count() == 0
+
+
+def test_passage_sections_are_computed_once_for_each_batch(spark, monkeypatch):
+    computed, compute = [], repeats._sections_of
+    monkeypatch.setattr(repeats, "_sections_of", lambda texts: computed.append(texts) or compute(texts))
+    texts = [made_up_text(seed % 4, 30) for seed in range(9)]
+    found = {r.doc_id: r.n_removed for r in repeats.remove_repeats(documents(spark, texts), 3).collect()}
+    assert [found[i] for i in range(9)] == [removed for _, removed, _ in without_repeats_by_hand(texts)]
+    assert len(computed) == 3
+
+
+def test_later_batches_ignore_a_batch_that_is_not_remembered(spark):
+    docs, index = documents(spark, [made_up_text(1, 30)] * 3), repeats.PassageIndex()
+    removed = [index.add(docs.where(f"doc_id = {i}"), remember=i > 0).first().n_removed for i in range(3)]
+    assert removed == [0, 0, len(made_up_text(1, 30).encode())]
