@@ -473,6 +473,28 @@ def test_passage_sections_are_computed_once_for_each_batch(spark, monkeypatch):
     assert len(computed) == 3
 
 
+def test_common_passages_in_small_pieces_and_groups(spark, monkeypatch):
+    for name, value in {"PIECE": 60, "GROUP": 64, "COMMON": 2, "SLICE_BYTES": 3000}.items():
+        monkeypatch.setattr(repeats, name, value)
+    common, rng, texts = made_up_text(77, 12), random.Random(3), []
+    for seed in range(60):
+        words = made_up_text(seed % 45, 40).split()
+        cut = rng.randrange(30)
+        texts.append(" ".join(words[:cut]) + common[:rng.randint(50, len(common))] + " ".join(words[cut:]))
+    docs = documents(spark, texts)
+    found = {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in repeats.remove_repeats(docs.union(docs), 3).collect()}
+    assert [found[i] for i in range(len(texts))] == without_repeats_by_hand(texts)
+
+
+def test_passage_index_keeps_many_sections_in_a_row(spark):
+    index = repeats.PassageIndex()
+    docs = documents(spark, [made_up_text(seed, 200) for seed in range(40)]).coalesce(1)
+    assert index.add(docs).count() == 40
+    assert index.last[1].count() == 1
+    index.add(docs.withColumn("doc_id", F.col("doc_id") + 40))
+    assert [level.count() for _, level in index.levels] == [1]
+
+
 def test_later_batches_ignore_a_batch_that_is_not_remembered(spark):
     docs, index = documents(spark, [made_up_text(1, 30)] * 3), repeats.PassageIndex()
     removed = [index.add(docs.where(f"doc_id = {i}"), remember=i > 0).first().n_removed for i in range(3)]
